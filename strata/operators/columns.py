@@ -36,3 +36,15 @@ def prefix_columns(df: DataFrame, prefix: str, names: list[str]) -> DataFrame:
 def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Replace existing columns in their own position and append new ones, in order."""
     return df.withColumns(dict(exprs))
+
+
+def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Stack row sets whose columns differ in order (and, by default, letter case).
+
+    Columns are matched by name -- case-insensitively unless the session is
+    case-sensitive -- and take the first input's names.  Repeats are kept (UNION ALL).
+    """
+    out = first
+    for other in others:
+        out = out.unionByName(other)
+    return out

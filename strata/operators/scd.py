@@ -120,3 +120,43 @@ def replace_keys(history: DataFrame, rebuilt: DataFrame, keys: Sequence[str]) ->
     """Swap the versions of the rebuilt keys into an existing history."""
     untouched = history.join(rebuilt.select(*keys).distinct(), list(keys), "left_anti")
     return untouched.unionByName(rebuilt.select(*history.columns))
+
+
+def attach_stored(
+    incoming: DataFrame, stored: DataFrame, key: str, carried: Sequence[str], prefix: str = "old_"
+) -> DataFrame:
+    """Each incoming row with the stored row of its key (columns renamed with ``prefix``).
+
+    A left equi-join: every incoming row appears once (stored keys are unique); no stored
+    row gives NULLs.  The stored key itself is carried as ``prefix + key``.
+    """
+    side = stored.select(*[F.col(c).alias(prefix + c) for c in [key, *[c for c in carried if c != key]]])
+    return incoming.join(side, incoming[key] == side[prefix + key], "left")
+
+
+def split_new_existing(joined: DataFrame, stored_key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows joined to the stored dimension into (new, existing) by the looked-up key."""
+    return joined.where(F.col(stored_key).isNull()), joined.where(F.col(stored_key).isNotNull())
+
+
+def stamp_audit_times(
+    stored: DataFrame,
+    incoming_keys: DataFrame,
+    key: str,
+    run_ts: dt.datetime,
+    created: str = "create_date",
+    updated: str = "update_date",
+) -> DataFrame:
+    """Audit times after a run, one row per key stored or incoming.
+
+    New keys get ``created`` = ``updated`` = ``run_ts``; matched keys keep ``created``
+    and take ``updated`` = ``run_ts``, changed or not; stored-only keys keep both.
+    """
+    ts = F.lit(run_ts).cast("timestamp")
+    arriving = incoming_keys.select(key).distinct().withColumn("__arrived", F.lit(True))
+    both = stored.select(key, created, updated).join(arriving, key, "full")
+    return both.select(
+        key,
+        F.coalesce(F.col(created), ts).alias(created),
+        F.when(F.col("__arrived"), ts).otherwise(F.col(updated)).alias(updated),
+    )

@@ -43,6 +43,13 @@ def _silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.orders(feeds.read_feed(spark, source_dir, feeds.ORDERS))
 
 
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer feed as stored, read with the files' own schema."""
+    from strata.sources.tables import read_parquet
+
+    return read_parquet(spark, feeds.feed_path(source_dir, feeds.CUSTOMERS))
+
+
 # --- customers -------------------------------------------------------------------------
 
 

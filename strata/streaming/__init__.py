@@ -9,7 +9,7 @@ from strata.streaming.changes import (
     stream_view,
 )
 from strata.streaming.files import append_to_parquet, stream_parquet_files
-from strata.streaming.ingest import IngestTarget, bronze_row_counts, ingest, read_bronze, start_ingest
+from strata.streaming.ingest import IngestTarget, bronze_row_counts, declare_schema, ingest, read_bronze, start_ingest
 
 __all__ = [
     "ChangeTable",
@@ -22,6 +22,7 @@ __all__ = [
     "stream_parquet_files",
     "IngestTarget",
     "bronze_row_counts",
+    "declare_schema",
     "ingest",
     "read_bronze",
     "start_ingest",
