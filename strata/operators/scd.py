@@ -97,7 +97,8 @@ def scd2_history(
     Output: ``keys``, ``tracked``, ``valid_from``, ``valid_to``, ``current``.
     One shuffle on the keys; both windows share its sort.
     """
-    one = one_change_per_sequence(changes, keys, sequence, tie_order)
+    order = list(tie_order) or [F.col(c).asc_nulls_last() for c in tracked]
+    one = one_change_per_sequence(changes, keys, sequence, order)
     by_seq = Window.partitionBy(*keys).orderBy(sequence)
     same_as_previous = F.lag(F.col(sequence)).over(by_seq).isNotNull()
     for c in tracked:
