@@ -40,29 +40,51 @@ def max_key_value(dim: DataFrame | None, key: str) -> int:
 
 
 def assign_dense_keys(
-    df: DataFrame, order: Sequence[str | Column], key: str, start: int | Column = 0
+    df: DataFrame,
+    order: Sequence[str | Column],
+    key: str,
+    start: int | Column = 0,
+    group: Sequence[str] = (),
 ) -> DataFrame:
     """Append ``key`` = ``start`` + rank of the row in ``order`` (1, 2, ... without gaps).
 
     ``order`` (column names, ascending, or sort expressions) must identify rows uniquely
-    (e.g. the natural key after deduplication) for the keys to be repeatable.  The result keeps the input columns and appends
-    ``key`` last.
+    (e.g. the natural key after deduplication) for the keys to be repeatable.  With
+    ``group``, numbering restarts at ``start`` + 1 in every group (NULL is a group), like
+    ``row_number()`` over a window partitioned by ``group`` -- but a large group is
+    spread over many tasks by the range partitioning instead of landing in one.  The
+    result keeps the input columns and appends ``key`` last.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order])
-        .withColumn(_ID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    sort = [F.col(g).asc_nulls_last() for g in group]
+    sort += [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    tagged = df.orderBy(*sort).withColumn(_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(_ID), _POSITION_BITS)
     position = F.col(_ID).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    counts = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFF))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        tagged.withColumn(_PART, part)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(key, (start_col + F.col(_OFF) + position + F.lit(1)).cast("bigint"))
-        .drop(_ID, _PART, _OFF)
+    if not group:
+        counts = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n"))
+        before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFF))
+        return (
+            tagged.withColumn(_PART, part)
+            .join(F.broadcast(offsets), _PART)
+            .withColumn(key, (start_col + F.col(_OFF) + position + F.lit(1)).cast("bigint"))
+            .drop(_ID, _PART, _OFF)
+        )
+    # Rows of one group are contiguous inside a partition: a row's number is the count of
+    # the group's rows in earlier partitions plus its distance from the group's first row
+    # in its own partition.  The statistics hold one row per (partition, group).
+    names = [f"__strata_g{i}" for i in range(len(group))]
+    stats = tagged.groupBy(part.alias(_PART), *[F.col(g).alias(n) for g, n in zip(group, names)]).agg(
+        F.count(F.lit(1)).alias("n"), F.min(_ID).alias("__strata_first")
     )
+    before = Window.partitionBy(*names).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(_PART, *names, "__strata_first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_OFF))
+    tagged = tagged.withColumn(_PART, part)
+    cond = tagged[_PART] == offsets[_PART]
+    for g, n in zip(group, names):
+        cond = cond & tagged[g].eqNullSafe(offsets[n])
+    joined = tagged.join(offsets, cond).drop(offsets[_PART])
+    number = start_col + F.col(_OFF) + (F.col(_ID) - F.col("__strata_first")) + F.lit(1)
+    return joined.withColumn(key, number.cast("bigint")).drop(_ID, _PART, _OFF, "__strata_first", *names)

@@ -1,36 +1,67 @@
-"""Ranking transforms over a window, meant for ``DataFrame.transform``.
+"""Ranking transforms within groups, meant for ``DataFrame.transform``.
 
-All ranks share one window specification, so stacking them costs one shuffle, one
-sort and one ``Window`` node.  The row number adds a tie-break so it is repeatable;
-the dense rank and the rank keep their ties, as ties are what they report.
+A window partitioned by a coarse column such as the order year sends each year to a
+single task, which does not scale when a year holds terabytes.  These transforms give
+the same numbers without that:
+
+* dense rank and rank depend only on a row's value and the counts of larger values in
+  its group, so they are computed on the distinct ``(group, value)`` pairs -- aggregated
+  partially before the shuffle, and bounded by the number of distinct values rather than
+  by the rows -- and joined back;
+* the row number needs a total order, so rows are range-partitioned on the full sort key
+  and numbered with per-partition offsets (see :func:`strata.operators.keys.assign_dense_keys`),
+  which spreads one large group over many tasks.
+
+Values are ordered descending with NULL last; NULL values tie with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.keys import assign_dense_keys
+
+_N = "__strata_n"
+
 
-def _order(by: str, tie_break: Sequence[str]) -> list[Column]:
-    return [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]]
+def _value_ranks(df: DataFrame, partition: Sequence[str], by: str) -> DataFrame:
+    """Rank and dense rank of each distinct value within its group."""
+    values = df.groupBy(*partition, by).agg(F.count(F.lit(1)).alias(_N))
+    w = Window.partitionBy(*partition).orderBy(F.col(by).desc_nulls_last())
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    return values.select(
+        *partition,
+        by,
+        F.row_number().over(w).alias("__strata_dense"),
+        (F.coalesce(F.sum(_N).over(earlier), F.lit(0)) + 1).alias("__strata_rank"),
+    )
+
+
+def _attach(df: DataFrame, ranks: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    side = ranks.select(*[F.col(k).alias(f"__strata_k{i}") for i, k in enumerate(keys)], F.col(column).alias(name))
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(side[f"__strata_k{i}"])
+        cond = c if cond is None else cond & c
+    joined = df.join(side, cond, "left")
+    return joined.select(*df.columns, F.col(name).cast("int").alias(name))
 
 
 def dense_rank_by(
     partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "flag"
 ) -> Callable[[DataFrame], DataFrame]:
     """Dense rank (no gaps after ties) by ``by`` descending, NULLs last."""
-    window = Window.partitionBy(*partition).orderBy(*_order(by, ()))
-    return lambda df: df.withColumn(name, F.dense_rank().over(window))
+    return lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_dense", name)
 
 
 def rank_by(
     partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "rank_flag"
 ) -> Callable[[DataFrame], DataFrame]:
     """Rank (gaps after ties) by ``by`` descending, NULLs last and tied with each other."""
-    window = Window.partitionBy(*partition).orderBy(*_order(by, ()))
-    return lambda df: df.withColumn(name, F.rank().over(window))
+    return lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_rank", name)
 
 
 def row_number_by(
@@ -40,5 +71,10 @@ def row_number_by(
     name: str = "row_number",
 ) -> Callable[[DataFrame], DataFrame]:
     """Position 1, 2, 3 by ``by`` descending, NULLs last, ties broken by ``tie_break``."""
-    window = Window.partitionBy(*partition).orderBy(*_order(by, tie_break))
-    return lambda df: df.withColumn(name, F.row_number().over(window))
+    order = [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]]
+
+    def apply(df: DataFrame) -> DataFrame:
+        numbered = assign_dense_keys(df, order, name, 0, group=list(partition))
+        return numbered.withColumn(name, F.col(name).cast("int"))
+
+    return apply
