@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.times import quarter_start_after
-from strata.operators.dedup import ORDER_LINE_KEY, dedup_order_lines, latest_per_key, latest_version_order
+from strata.operators.dedup import (
+    ORDER_LINE_KEY,
+    dedup_order_lines,
+    latest_per_key,
+    latest_version_order,
+    order_line_order,
+)
+from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import PRODUCT_RULES, all_rules_pass
 from strata.operators.scd import current_versions, scd1_upsert, scd2_history
 from strata.sources.feeds import PRODUCT_TRACKED, product_tie_order
@@ -153,6 +160,72 @@ def replay_star(
         load_fact(spark, lake, silver_orders.where(rows), read_table(spark, dim_name), known_products)
 
 
+# --- one-pass rebuild ---------------------------------------------------------------
+
+
+def _load_of(schedule: Schedule) -> F.Column:
+    """The scheduled load that takes a row: the first load up to ``initial_through``,
+    then one load per delivery."""
+    return F.greatest(F.col("batch_id"), F.lit(schedule.initial_through))
+
+
+def _load_ts(load: F.Column) -> F.Column:
+    """Start of the quarter after delivery ``load`` (the load's run time), as a UTC timestamp."""
+    return F.add_months(F.lit("2021-01-01").cast("date"), load * 3).cast("timestamp")
+
+
+def rebuild_customer_dimension(silver_customers: DataFrame, schedule: Schedule) -> DataFrame:
+    """The customer dimension after every scheduled load, computed in one pass.
+
+    Equal to replaying the loads: a customer's key follows the order of (first load that
+    carried it, customer_id); its attributes are those of its latest row in the last load
+    that carried it; ``create_date`` and ``update_date`` are the run times of those two
+    loads.  One deduplication shuffle, one small aggregate and one numbering, instead
+    of one full merge per delivery -- the way to rebuild the table from history.
+    """
+    rows = silver_customers.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
+    picked = latest_per_key(rows, ["customer_id"], [F.col("__load").desc(), *latest_version_order()])
+    first = rows.groupBy(F.col("customer_id").alias("__cid")).agg(F.min("__load").alias("__first"))
+    joined = picked.join(first, picked["customer_id"] == first["__cid"]).drop("__cid")
+    keyed = assign_dense_keys(joined, ["__first", "customer_id"], CUSTOMER_SK, 0)
+    attrs = [c for c in silver_customers.columns if c != "customer_id"]
+    return keyed.select(
+        CUSTOMER_SK,
+        "customer_id",
+        *attrs,
+        _load_ts(F.col("__first")).alias("create_date"),
+        _load_ts(F.col("__load")).alias("update_date"),
+    )
+
+
+def rebuild_fact(
+    silver_orders: DataFrame, customer_dim: DataFrame, product_changes: DataFrame, schedule: Schedule
+) -> DataFrame:
+    """The order fact after every scheduled load, computed in one pass.
+
+    Each (order_id, customer_id, product_id) keeps its row from the last load that
+    carried it (chosen within that load as a load would choose it); its keys are those
+    known at that load: the customer's key when the customer was created in the
+    dimension at or before that load's run, the product id once a rule-passing row of
+    the product has been delivered.
+    """
+    lines = silver_orders.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
+    picked = latest_per_key(lines, ORDER_LINE_KEY, [F.col("__load").desc(), *order_line_order()])
+    cust = customer_dim.select(
+        F.col("customer_id").alias("__cid"), F.col(CUSTOMER_SK).alias("__ck"), F.col("create_date").alias("__created")
+    )
+    passing = product_changes.where(all_rules_pass(PRODUCT_RULES) & (F.col("batch_id") <= schedule.last))
+    prod = passing.groupBy(F.col("product_id").alias("__pid")).agg(F.min(_load_of(schedule)).alias("__pfirst"))
+    fact = picked.join(cust, picked["customer_id"] == cust["__cid"], "left").join(
+        prod, picked["product_id"] == prod["__pid"], "left"
+    )
+    return fact.select(
+        *silver_orders.columns,
+        F.when(F.col("__created") <= _load_ts(F.col("__load")), F.col("__ck")).alias(CUSTOMER_SK),
+        F.when(F.col("__pfirst") <= F.col("__load"), F.col("product_id")).alias(PRODUCT_SK),
+    )
+
+
 def gold_tables(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
     """The stored gold tables, read by name."""
     return {n: read_table(spark, lake.table("gold", n)) for n in (CUSTOMER_DIM, PRODUCT_DIM, FACT) if table_exists(spark, lake.table("gold", n))}

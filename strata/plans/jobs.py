@@ -318,9 +318,18 @@ def dim_customers_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
 
 
+def _rebuilt_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The customer dimension and the order fact after every scheduled load, rebuilt in one pass."""
+    use_utc(spark)
+    schedule = gold.Schedule()
+    dim = gold.rebuild_customer_dimension(_silver_customers(spark, source_dir), schedule)
+    fact = gold.rebuild_fact(_silver_orders(spark, source_dir), dim, feeds.product_changes(spark, source_dir), schedule)
+    return dim, fact
+
+
 def dim_customers_per_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of the finished dimension per mail domain, largest first."""
-    dim = dim_customers_scd1(spark, source_dir)
+    dim, _ = _rebuilt_star(spark, source_dir)
     counts = dim.groupBy("domain").agg(F.count(F.lit(1)).alias("customers"))
     return reports.positioned(counts, "customers")
 
@@ -339,21 +348,17 @@ def fact_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and revenue by year, mail domain and brand over the finished star."""
-    lake = _replayed_star(spark, source_dir, "star_revenue")
-    history = scd2_apply_changes(spark, source_dir)
-    fact = read_table(spark, lake.table("gold", gold.FACT))
-    dim = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
-    return reports.star_revenue(fact, dim, history)
+    dim, fact = _rebuilt_star(spark, source_dir)
+    return reports.star_revenue(fact, dim, scd2_apply_changes(spark, source_dir))
 
 
 def fact_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows lacking a customer or product key."""
-    lake = _replayed_star(spark, source_dir, "fact_orphan_orders")
-    return reports.orphan_fact_rows(read_table(spark, lake.table("gold", gold.FACT)))
+    _, fact = _rebuilt_star(spark, source_dir)
+    return reports.orphan_fact_rows(fact)
 
 
 def product_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with the product version and price valid at its order time."""
-    lake = _replayed_star(spark, source_dir, "product_price_as_of")
-    fact = read_table(spark, lake.table("gold", gold.FACT))
+    _, fact = _rebuilt_star(spark, source_dir)
     return reports.price_as_of_order(fact, scd2_apply_changes(spark, source_dir))
