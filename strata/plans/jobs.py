@@ -272,7 +272,8 @@ def window_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def window_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three ranking transforms stacked on silver orders."""
-    df = _silver_orders(spark, source_dir).transform(dense_rank_by()).transform(rank_by()).transform(row_number_by())
+    # The row number materialises its input once; the two ranks then read that copy.
+    df = _silver_orders(spark, source_dir).transform(row_number_by()).transform(dense_rank_by()).transform(rank_by())
     return df.select(*ORDER_RANK_COLUMNS, "flag", "rank_flag", "row_number")
 
 
