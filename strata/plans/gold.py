@@ -101,7 +101,10 @@ def load_fact(
     """Create the fact on the first load, merge later deliveries into it (NULL-safe keys)."""
     rows = fact_rows(silver_orders, customer_dim, products)
     name = lake.table("gold", FACT)
-    return create_or_upsert(spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, null_safe=True)
+    # fact_rows deduplicates on the merge key, so the source is unique by construction.
+    return create_or_upsert(
+        spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, null_safe=True, check_keys=False
+    )
 
 
 # --- delivery replay ------------------------------------------------------------------

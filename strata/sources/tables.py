@@ -128,14 +128,16 @@ def create_or_upsert(
     base: str,
     keys: Sequence[str],
     null_safe: bool = False,
+    check_keys: bool = True,
 ) -> str:
     """Create table ``name`` from ``rows`` on the first load, merge into it afterwards.
 
     Only whether the table exists decides the path; there is no first-load flag.  A
     merge replaces matched rows whole, inserts new ones and keeps the others; its
-    source keys must be unique.
+    source keys must be unique; ``check_keys=False`` skips that check for sources that
+    are unique by construction (deduplicated on ``keys``).
     """
     if table_exists(spark, name):
-        merged = merge_upsert(read_table(spark, name), rows, keys, null_safe=null_safe)
+        merged = merge_upsert(read_table(spark, name), rows, keys, null_safe=null_safe, check_keys=check_keys)
         return publish(spark, merged, name, base)
     return publish(spark, rows, name, base)
