@@ -26,7 +26,7 @@ from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import PRODUCT_RULES, all_rules_pass
 from strata.operators.scd import current_versions, scd1_upsert, scd2_history
 from strata.sources.feeds import PRODUCT_TRACKED, product_tie_order
-from strata.sources.tables import Lakehouse, create_or_upsert, publish, read_table, table_exists
+from strata.sources.tables import Lakehouse, merge_partitions, publish, read_table, table_exists
 
 CUSTOMER_DIM = "dimcustomers"
 PRODUCT_DIM = "dim_products"
@@ -98,15 +98,27 @@ def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataF
 def load_fact(
     spark: SparkSession, lake: Lakehouse, silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame
 ) -> str:
-    """Create the fact on the first load, merge later deliveries into it (NULL-safe keys)."""
+    """Create the fact on the first load, merge later deliveries into it (NULL-safe keys).
+
+    The fact is partitioned by order ``Year``: a delivery rewrites only the years it
+    carries rows for, plus any year holding a line it replaces.
+    """
     rows = fact_rows(silver_orders, customer_dim, products)
     name = lake.table("gold", FACT)
     # fact_rows deduplicates on the merge key, so the source is unique by construction.
-    return create_or_upsert(
-        spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, null_safe=True, check_keys=False
+    return merge_partitions(
+        spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, "Year", null_safe=True, check_keys=False
     )
 
 
+def read_fact(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """The stored fact, with ``Year`` back in its place before the dimension keys."""
+    fact = read_table(spark, lake.table("gold", FACT))
+    cols = [c for c in fact.columns if c != "Year"]
+    at = cols.index(CUSTOMER_SK)
+    return fact.select(*cols[:at], "Year", *cols[at:])
+
+
 # --- delivery replay ------------------------------------------------------------------
 
 

@@ -338,13 +338,13 @@ def dim_customers_per_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_orders_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after its first load."""
     lake = _replayed_star(spark, source_dir, "fact_orders_initial", through=gold.Schedule().initial_through)
-    return read_table(spark, lake.table("gold", gold.FACT))
+    return gold.read_fact(spark, lake)
 
 
 def fact_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after merging every later delivery."""
     lake = _replayed_star(spark, source_dir, "fact_orders_upsert")
-    return read_table(spark, lake.table("gold", gold.FACT))
+    return gold.read_fact(spark, lake)
 
 
 def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import merge_upsert
+from strata.operators.merge import check_unique_keys, key_condition, merge_upsert
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -121,6 +122,101 @@ def publish(spark: SparkSession, df: DataFrame, name: str, base: str) -> str:
     return path
 
 
+# --- partitioned tables ---------------------------------------------------------------
+#
+# A partitioned table keeps each partition's location in the catalog.  A rewrite writes
+# the new contents of the partitions it touches as one new version folder, then repoints
+# each touched partition to it -- or unregisters a partition left without rows.  Untouched
+# partitions are neither read nor written, and no file is deleted.  Partition values are
+# integers (or NULL), e.g. an order year.
+
+
+def _partition_spec(column: str, value: int | None) -> str:
+    return f"`{column}`=NULL" if value is None else f"`{column}`={int(value)}"
+
+
+def _partition_folder(version: str, column: str, value: int | None) -> str:
+    return f"{version}/{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else int(value)}"
+
+
+def registered_partitions(spark: SparkSession, name: str) -> set[int | None]:
+    """The partition values a partitioned table currently has."""
+    values: set[int | None] = set()
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        raw = row[0].split("=", 1)[1]
+        values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else int(raw))
+    return values
+
+
+def create_partitioned(spark: SparkSession, name: str, base: str, schema: T.StructType, column: str) -> None:
+    """Register an empty external Parquet table partitioned by ``column`` (placed last)."""
+    fields = [f for f in schema.fields if f.name != column] + [schema[column]]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{base}'")
+
+
+def publish_partitions(
+    spark: SparkSession, rows: DataFrame, name: str, base: str, column: str, touched: set[int | None] | None = None
+) -> str:
+    """Make ``rows`` the complete contents of the ``touched`` partitions of table ``name``.
+
+    ``rows`` may read the table's current partitions: the new version is written in full
+    first, and only then are the touched partitions repointed, added or unregistered.
+    ``touched`` defaults to the partitions present in ``rows``.
+    """
+    version = new_version_path(base)
+    rows.write.mode("errorifexists").partitionBy(column).parquet(version)
+    written = {r[0] for r in spark.read.schema(rows.schema).parquet(version).select(column).distinct().collect()}
+    current = registered_partitions(spark, name)
+    for value in (touched or set()) | written:
+        spec = _partition_spec(column, value)
+        if value in written:
+            folder = _partition_folder(version, column, value)
+            if value in current:
+                spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}'")
+            else:
+                spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec}) LOCATION '{folder}'")
+        elif value in current:
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})")
+    spark.catalog.refreshTable(name)
+    return version
+
+
+def merge_partitions(
+    spark: SparkSession,
+    source: DataFrame,
+    name: str,
+    base: str,
+    keys: Sequence[str],
+    column: str,
+    null_safe: bool = False,
+    check_keys: bool = True,
+) -> str:
+    """Create or merge into a table partitioned by ``column``, rewriting only touched partitions.
+
+    The touched partitions are those the source rows fall in plus those holding rows
+    whose key the source replaces (a key may move between partitions).  Finding the
+    latter reads only the key and partition columns of the table; the rewrite reads and
+    writes only the touched partitions.
+    """
+    if not table_exists(spark, name):
+        create_partitioned(spark, name, base, source.schema, column)
+        return publish_partitions(spark, source, name, base, column)
+    if check_keys:
+        check_unique_keys(source, keys)
+    target = read_table(spark, name)
+    src_keys = source.select(*keys)
+    holding = target.select(*keys, column).join(src_keys, key_condition(target, src_keys, keys, null_safe), "left_semi")
+    touched = {r[0] for r in source.select(column).union(holding.select(column)).distinct().collect()}
+    present = [v for v in touched if v is not None]
+    in_touched = F.col(column).isin(present) if present else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col(column).isNull()
+    existing = target.where(in_touched)
+    merged = merge_upsert(existing, source.select(*target.columns), keys, null_safe=null_safe, check_keys=False)
+    return publish_partitions(spark, merged, name, base, column, touched)
+
+
 def create_or_upsert(
     spark: SparkSession,
     rows: DataFrame,

@@ -36,7 +36,7 @@ def test_rebuilt_dimension_equals_replayed(spark, replayed):
 
 def test_rebuilt_fact_equals_replayed(spark, replayed):
     lake, customers, orders, changes = replayed
-    stored = read_table(spark, lake.table("gold", gold.FACT))
+    stored = gold.read_fact(spark, lake)
     dim = gold.rebuild_customer_dimension(customers, gold.Schedule())
     rebuilt = gold.rebuild_fact(orders, dim, changes, gold.Schedule())
     assert rebuilt.columns == stored.columns
@@ -52,9 +52,8 @@ def test_dimension_keys_are_dense_and_unique(spark, replayed):
 
 def test_rerunning_a_delivery_changes_nothing(spark, replayed):
     lake, customers, orders, changes = replayed
-    name = lake.table("gold", gold.FACT)
-    before = _rows(read_table(spark, name))
+    before = _rows(gold.read_fact(spark, lake))
     rows = orders.where(F.col("batch_id") == 16)
     dim = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
     gold.load_fact(spark, lake, rows, dim, gold.product_keys(changes))
-    assert _rows(read_table(spark, name)) == before
+    assert _rows(gold.read_fact(spark, lake)) == before

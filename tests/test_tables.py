@@ -58,3 +58,23 @@ def test_create_then_upsert_by_existence(spark, scratch_dir):
     create_or_upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string"), name, base, ["id"])
     create_or_upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "id long, v string"), name, base, ["id"])
     assert sorted(read_table(spark, name).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_partition_merge_moves_keys_and_unregisters_empty_partitions(spark, scratch_dir):
+    from strata.sources.tables import merge_partitions, registered_partitions
+
+    lake = Lakehouse(scratch_dir, "pm_")
+    lake.create_layers(spark, ["gold"])
+    name, base = lake.table("gold", "f"), lake.path("gold", "f")
+    schema = "k long, v string, Year int"
+    first = spark.createDataFrame([(1, "a", 2021), (2, "b", 2022), (3, "c", None), (None, "n", 2022)], schema)
+    merge_partitions(spark, first, name, base, ["k"], "Year", null_safe=True)
+    assert registered_partitions(spark, name) == {2021, 2022, None}
+    untouched = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    # key 1 moves from 2021 (which is left empty) to 2023; the NULL key is replaced in place
+    second = spark.createDataFrame([(1, "a2", 2023), (None, "n2", 2022)], schema)
+    merge_partitions(spark, second, name, base, ["k"], "Year", null_safe=True)
+    assert registered_partitions(spark, name) == {2022, 2023, None}
+    got = sorted(read_table(spark, name).collect(), key=str)
+    assert got == sorted([(1, "a2", 2023), (2, "b", 2022), (3, "c", None), (None, "n2", 2022)], key=str)
+    assert untouched  # partitions were registered by the first load
