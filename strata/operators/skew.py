@@ -1,0 +1,43 @@
+"""Finding and splitting hot keys.
+
+A key that holds a large share of the rows would make any per-key window or sort run in
+one task.  :func:`split_hot_keys` counts rows per key (partial aggregation, so the count
+itself is cheap), picks the keys above a row threshold, and splits the input into the
+rows of hot keys and the rest, so each part can take the plan that suits it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Above this many rows a key is treated as hot: a single task can sort a few million
+# rows comfortably, not a share of a table at full scale.
+HOT_KEY_ROWS = 2_000_000
+# At most this many hot keys are tracked individually (each has more than
+# HOT_KEY_ROWS rows, so the list stays small relative to the data).
+MAX_HOT_KEYS = 1_000
+
+
+def split_hot_keys(
+    df: DataFrame, keys: Sequence[str], threshold: int = HOT_KEY_ROWS, cap: int = MAX_HOT_KEYS
+) -> tuple[DataFrame | None, DataFrame]:
+    """Split ``df`` into (rows of hot keys or None, rows of the other keys).
+
+    When more than ``cap`` keys are hot, every row counts as hot.  The hot-key list is
+    at most ``cap`` rows, so it is broadcast for the split.
+    """
+    counts = df.groupBy(*keys).count().where(F.col("count") > threshold)
+    hot = counts.orderBy(F.col("count").desc()).limit(cap + 1).drop("count").collect()
+    if not hot:
+        return None, df
+    if len(hot) > cap:
+        return df, df.limit(0)
+    hot_keys = F.broadcast(df.sparkSession.createDataFrame(hot, counts.drop("count").schema))
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(hot_keys[k])
+        cond = c if cond is None else cond & c
+    return df.join(hot_keys, cond, "left_semi"), df.join(hot_keys, cond, "left_anti")

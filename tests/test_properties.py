@@ -76,3 +76,19 @@ def test_history_independent_of_batch_split_and_order(spark, changes, rnd):
             expected.append((k, v, t, end, end is None))
     got = [(r.product_id, r.v, r.valid_from, r.valid_to, r.is_current) for r in whole.collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.integers(0, 6), st.sampled_from(["a", "b", None])), min_size=1, max_size=15)
+)
+def test_hot_key_history_path_equals_window_path(spark, changes):
+    seen = {}
+    for k, t, v in changes:
+        seen.setdefault((k, t), v)
+    rows = [(k, v, _t(t)) for (k, t), v in seen.items()]
+    df = spark.createDataFrame(rows, "product_id long, v string, updated_at timestamp")
+    by_window = scd2_history(df, ["product_id"], "updated_at", ["v"])
+    # a threshold of 0 rows makes every key hot, forcing the distributed path
+    by_numbering = scd2_history(df, ["product_id"], "updated_at", ["v"], hot_key_rows=0)
+    assert sorted(by_window.collect(), key=str) == sorted(by_numbering.collect(), key=str)
