@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from strata.functions.times import order_year, parse_order_time
 from strata.sources.rescue import RESCUED
 from strata.sources.tables import Lakehouse, overwrite_folder, read_path, register_external
 
+log = logging.getLogger(__name__)
+
 
 def customers(bronze: DataFrame) -> DataFrame:
     """Customers with ``domain`` and ``fullname``; name parts and rescued data dropped."""
@@ -46,13 +50,19 @@ def discount_function_name(lake: Lakehouse) -> str:
 
 
 def publish_silver(spark: SparkSession, lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace silver table ``name`` in full, register it if missing, and read it back by path."""
+    """Replace silver table ``name`` in full, register it if missing, and read it back by path.
+
+    The stored row count is reported in the log (a count over Parquet reads only file
+    metadata).
+    """
     path = lake.path("silver", name)
     overwrite_folder(rows, path)
     table = lake.table("silver", name)
     register_external(spark, table, path)
     spark.catalog.refreshTable(table)
-    return read_path(spark, path)
+    stored = read_path(spark, path)
+    log.info("%s holds %d rows", table, stored.count())
+    return stored
 
 
 def build_all(spark: SparkSession, lake: Lakehouse, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
