@@ -1,8 +1,10 @@
 """Ranking transforms within groups, meant for ``DataFrame.transform``.
 
 A window partitioned by a coarse column such as the order year sends each year to a
-single task, which does not scale when a year holds terabytes.  These transforms give
-the same numbers without that:
+single task, which does not scale when a year holds terabytes.  Each transform first
+counts rows per group (a partial aggregate): groups of ordinary size are ranked with a
+plain window, and groups above a row threshold (see :mod:`strata.operators.skew`) take
+a distributed path that gives the same numbers:
 
 * dense rank and rank depend only on a row's value and the counts of larger values in
   its group, so they are computed on the distinct ``(group, value)`` pairs -- aggregated
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import assign_dense_keys
+from strata.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
 _N = "__strata_n"
 
@@ -50,18 +53,48 @@ def _attach(df: DataFrame, ranks: DataFrame, keys: Sequence[str], column: str, n
     return joined.select(*df.columns, F.col(name).cast("int").alias(name))
 
 
+def _split_by_group_size(
+    partition: Sequence[str],
+    threshold: int | None,
+    by_window: Callable[[DataFrame], DataFrame],
+    spread: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame], DataFrame]:
+    def apply(df: DataFrame) -> DataFrame:
+        hot, cold = split_hot_keys(df, list(partition), HOT_KEY_ROWS if threshold is None else threshold)
+        out = by_window(cold)
+        return out if hot is None else out.unionByName(spread(hot))
+
+    return apply
+
+
+def _window(partition: Sequence[str], order) -> Window:
+    return Window.partitionBy(*partition).orderBy(*order)
+
+
 def dense_rank_by(
-    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "flag"
+    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "flag", hot_group_rows: int | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """Dense rank (no gaps after ties) by ``by`` descending, NULLs last."""
-    return lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_dense", name)
+    w = _window(partition, [F.col(by).desc_nulls_last()])
+    return _split_by_group_size(
+        partition,
+        hot_group_rows,
+        lambda df: df.withColumn(name, F.dense_rank().over(w)),
+        lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_dense", name),
+    )
 
 
 def rank_by(
-    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "rank_flag"
+    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "rank_flag", hot_group_rows: int | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """Rank (gaps after ties) by ``by`` descending, NULLs last and tied with each other."""
-    return lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_rank", name)
+    w = _window(partition, [F.col(by).desc_nulls_last()])
+    return _split_by_group_size(
+        partition,
+        hot_group_rows,
+        lambda df: df.withColumn(name, F.rank().over(w)),
+        lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_rank", name),
+    )
 
 
 def row_number_by(
@@ -69,12 +102,14 @@ def row_number_by(
     by: str = "total_amount",
     tie_break: Sequence[str] = ("order_id", "line_no", "updated_at", "batch_id"),
     name: str = "row_number",
+    hot_group_rows: int | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Position 1, 2, 3 by ``by`` descending, NULLs last, ties broken by ``tie_break``."""
     order = [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]]
+    w = _window(partition, order)
 
-    def apply(df: DataFrame) -> DataFrame:
+    def spread(df: DataFrame) -> DataFrame:
         numbered = assign_dense_keys(df, order, name, 0, group=list(partition))
         return numbered.withColumn(name, F.col(name).cast("int"))
 
-    return apply
+    return _split_by_group_size(partition, hot_group_rows, lambda df: df.withColumn(name, F.row_number().over(w)), spread)

@@ -20,9 +20,18 @@ def test_ranks_match_brute_force(spark, rows, parts):
     data = [(i, y, a) for i, (y, a) in enumerate(rows)]
     df = spark.createDataFrame(data, "order_id long, Year int, total_amount double").repartition(parts)
     df = df.withColumn("line_no", F.lit(1)).withColumn("updated_at", F.lit(None).cast("timestamp")).withColumn("batch_id", F.lit(1))
-    out = df.transform(dense_rank_by()).transform(rank_by()).transform(row_number_by()).collect()
-    got = {r.order_id: (r.flag, r.rank_flag, r.row_number) for r in out}
-
+    # hot_group_rows=0 makes every year a hot group, so the distributed path is checked too
+    for hot in (None, 0):
+        out = (
+            df.transform(dense_rank_by(hot_group_rows=hot))
+            .transform(rank_by(hot_group_rows=hot))
+            .transform(row_number_by(hot_group_rows=hot))
+            .collect()
+        )
+        _check_ranks({r.order_id: (r.flag, r.rank_flag, r.row_number) for r in out}, data)
+
+
+def _check_ranks(got, data):
     def key(a):  # descending, NULL last
         return (a is None, -(a or 0.0))
 
