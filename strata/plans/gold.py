@@ -8,7 +8,6 @@ depends only on whether the table exists.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,12 +238,3 @@ def rebuild_fact(
         F.when(F.col("__created") <= _load_ts(F.col("__load")), F.col("__ck")).alias(CUSTOMER_SK),
         F.when(F.col("__pfirst") <= F.col("__load"), F.col("product_id")).alias(PRODUCT_SK),
     )
-
-
-def gold_tables(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
-    """The stored gold tables, read by name."""
-    return {n: read_table(spark, lake.table("gold", n)) for n in (CUSTOMER_DIM, PRODUCT_DIM, FACT) if table_exists(spark, lake.table("gold", n))}
-
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

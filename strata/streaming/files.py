@@ -44,10 +44,3 @@ def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str, name: str |
     query = writer.start()
     query.awaitTermination()
     return query
-
-
-def run_available(query_writer) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter`` with ``availableNow`` and wait for it to finish."""
-    query = query_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query

@@ -3,11 +3,9 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
-from strata.operators.quality import PRODUCT_RULES
-from strata.sources.tables import Lakehouse, read_table
-from strata.streaming import ChangeTable, IngestTarget, ingest, read_bronze, stage_stream
+from strata.sources.tables import Lakehouse
+from strata.streaming import ChangeTable, IngestTarget, ingest, read_bronze
 from strata.streaming.files import append_to_parquet, stream_parquet_files
 from strata.plans.lakehouse import ProductHistoryFlow
 from strata.sources.feeds import PRODUCT_CHANGE_SCHEMA
