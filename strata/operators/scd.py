@@ -106,12 +106,16 @@ def scd2_history(
     from strata.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
     order = list(tie_order) or [F.col(c).asc_nulls_last() for c in tracked]
-    one = one_change_per_sequence(changes, keys, sequence, order).select(*keys, *tracked, sequence)
-    hot, cold = split_hot_keys(one, keys, HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows)
+
+    def one(part: DataFrame) -> DataFrame:
+        return one_change_per_sequence(part, keys, sequence, order).select(*keys, *tracked, sequence)
+
+    # Raw change rows per key bound the deduplicated ones, and are cheaper to count.
+    hot, cold = split_hot_keys(changes, keys, HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows)
     names = (valid_from, valid_to, current)
-    history = _history_by_window(cold, keys, sequence, tracked, *names)
+    history = _history_by_window(one(cold), keys, sequence, tracked, *names)
     if hot is not None:
-        history = history.unionByName(_history_by_numbering(hot, keys, sequence, tracked, *names))
+        history = history.unionByName(_history_by_numbering(one(hot), keys, sequence, tracked, *names))
     return history
 
 
