@@ -358,6 +358,28 @@ def fact_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orphan_fact_rows(fact)
 
 
+def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines and revenue by order year and sales region over the finished star."""
+    dim, fact = _rebuilt_star(spark, source_dir)
+    return reports.region_revenue(fact, dim, feeds.read_feed(spark, source_dir, feeds.REGIONS))
+
+
+CUSTOMER_TRACKED = ["email", "phone", "segment", "region_id", "city", "address", "signup_date", "domain", "fullname"]
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A type 2 history of customer records: a version wherever a delivered attribute changes.
+
+    Complements the type 1 dimension, which keeps only the latest attributes: here a
+    customer's earlier mail address, segment or region stay visible with their validity.
+    """
+    from strata.operators.scd import scd2_history
+
+    rows = _silver_customers(spark, source_dir)
+    tie = [F.col("batch_id").desc(), *[F.col(c).asc_nulls_last() for c in CUSTOMER_TRACKED]]
+    return scd2_history(rows, ["customer_id"], "updated_at", CUSTOMER_TRACKED, tie)
+
+
 def product_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact row with the product version and price valid at its order time."""
     _, fact = _rebuilt_star(spark, source_dir)

@@ -337,3 +337,44 @@ FROM (SELECT * FROM fact WHERE product_id IS NOT NULL AND order_date IS NOT NULL
 LEFT JOIN history h ON f.product_id = h.product_id AND h.valid_from <= f.order_date
                    AND (h.valid_to IS NULL OR f.order_date < h.valid_to)
 """
+
+REVENUE_BY_YEAR_REGION = f"""
+WITH {FACT_CTE.replace("{last_load}", "16")}
+SELECT f."Year", c.region_id, r.region_name, count(*) AS order_lines,
+       CAST(sum(CAST(f.total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM fact f
+LEFT JOIN customer_dim c ON f."DimCustomerKey" = c."DimCustomerKey"
+LEFT JOIN regions r ON c.region_id = r.region_id
+GROUP BY 1, 2, 3
+"""
+
+_CUSTOMER_TRACKED = "email, phone, segment, region_id, city, address, signup_date, domain, fullname"
+
+CUSTOMER_HISTORY = f"""
+WITH silver AS (
+  SELECT customer_id, email, phone, segment, region_id, city, address, signup_date, updated_at, batch_id,
+         {_DOMAIN} AS domain, first_name || ' ' || last_name AS fullname
+  FROM shopper_feed
+),
+one_change AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY batch_id DESC, {_CUSTOMER_TRACKED}) AS rn
+    FROM silver)
+  WHERE rn = 1
+),
+marked AS (
+  SELECT *, lag(updated_at) OVER w AS prev_ts,
+         (lag(email) OVER w IS NOT DISTINCT FROM email AND lag(phone) OVER w IS NOT DISTINCT FROM phone
+          AND lag(segment) OVER w IS NOT DISTINCT FROM segment AND lag(region_id) OVER w IS NOT DISTINCT FROM region_id
+          AND lag(city) OVER w IS NOT DISTINCT FROM city AND lag(address) OVER w IS NOT DISTINCT FROM address
+          AND lag(signup_date) OVER w IS NOT DISTINCT FROM signup_date AND lag(domain) OVER w IS NOT DISTINCT FROM domain
+          AND lag(fullname) OVER w IS NOT DISTINCT FROM fullname) AS same
+  FROM one_change
+  WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)
+),
+versions AS (SELECT * FROM marked WHERE prev_ts IS NULL OR NOT same)
+SELECT customer_id, {_CUSTOMER_TRACKED}, CAST(updated_at AS TIMESTAMP) AS valid_from,
+       CAST(lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS TIMESTAMP) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
+FROM versions
+"""

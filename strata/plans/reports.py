@@ -50,6 +50,25 @@ def star_revenue(fact: DataFrame, customer_dim: DataFrame, product_versions: Dat
     )
 
 
+def region_revenue(fact: DataFrame, customer_dim: DataFrame, regions: DataFrame) -> DataFrame:
+    """Order lines and revenue by order year and the customer's sales region.
+
+    Fact rows reach their region through the customer key; a NULL or unknown customer key,
+    a customer without a region and a region id missing from ``regions`` all give a NULL
+    region name (the id is kept when known).  ``regions`` is a short fixed list.
+    """
+    cust = customer_dim.select(F.col(CUSTOMER_SK).alias("__ck"), "region_id")
+    names = regions.select(F.col("region_id").alias("__rid"), "region_name")
+    joined = (
+        fact.select("Year", CUSTOMER_SK, "total_amount")
+        .join(cust, F.col(CUSTOMER_SK) == F.col("__ck"), "left")
+        .join(names, F.col("region_id") == F.col("__rid"), "left")
+    )
+    return joined.groupBy("Year", "region_id", "region_name").agg(
+        F.count(F.lit(1)).alias("order_lines"), exact_sum(F.col("total_amount")).alias("revenue")
+    )
+
+
 def orphan_fact_rows(fact: DataFrame) -> DataFrame:
     """Fact rows lacking a customer or a product key, and which is missing."""
     return fact.where(F.col(CUSTOMER_SK).isNull() | F.col(PRODUCT_SK).isNull()).select(

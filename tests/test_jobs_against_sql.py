@@ -45,6 +45,8 @@ CASES = [
     (jobs.star_revenue, ref.REVENUE_BY_YEAR_DOMAIN_BRAND),
     (jobs.fact_orphan_orders, ref.ORPHAN_FACT_ROWS),
     (jobs.product_price_as_of, ref.PRICE_AT_ORDER_TIME),
+    (jobs.region_revenue, ref.REVENUE_BY_YEAR_REGION),
+    (jobs.customer_history, ref.CUSTOMER_HISTORY),
 ]
 
 
