@@ -57,3 +57,36 @@ def test_rerunning_a_delivery_changes_nothing(spark, replayed):
     dim = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
     gold.load_fact(spark, lake, rows, dim, gold.product_keys(changes))
     assert _rows(gold.read_fact(spark, lake)) == before
+
+
+def test_rerunning_a_customer_load_moves_only_update_date(spark, replayed):
+    import datetime as dt
+
+    lake, customers, _, _ = replayed
+    name = lake.table("gold", gold.CUSTOMER_DIM)
+    before = {r.customer_id: r.asDict() for r in read_table(spark, name).collect()}
+    later = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    gold.load_customer_dimension(spark, lake, customers.where(F.col("batch_id") == 16), later)
+    after = {r.customer_id: r.asDict() for r in read_table(spark, name).collect()}
+    assert after.keys() == before.keys()
+    delivered = {r.customer_id for r in customers.where(F.col("batch_id") == 16).select("customer_id").collect()}
+    for cid, row in after.items():
+        old = dict(before[cid])
+        if cid in delivered:
+            assert row["update_date"] == dt.datetime(2025, 6, 1)
+            old["update_date"] = row["update_date"]
+        assert row == old
+
+
+def test_product_history_has_one_open_version_and_no_gaps(spark):
+    from strata.plans import jobs
+
+    history = jobs.scd2_apply_changes(spark, data_dir("sf0.01"))
+    rows = sorted(history.collect(), key=lambda r: (r.product_id, r.valid_from))
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r.product_id, []).append(r)
+    for versions in by_key.values():
+        assert sum(v.is_current for v in versions) == 1 and versions[-1].is_current
+        for a, b in zip(versions, versions[1:]):
+            assert a.valid_to == b.valid_from and a.valid_from < b.valid_from
