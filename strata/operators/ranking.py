@@ -109,7 +109,7 @@ def row_number_by(
     w = _window(partition, order)
 
     def spread(df: DataFrame) -> DataFrame:
-        numbered = assign_dense_keys(df, order, name, 0, group=list(partition))
+        numbered = assign_dense_keys(df, order, name, 0, group=list(partition), single_task_rows=None)
         return numbered.withColumn(name, F.col(name).cast("int"))
 
     return _split_by_group_size(partition, hot_group_rows, lambda df: df.withColumn(name, F.row_number().over(w)), spread)

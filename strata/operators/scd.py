@@ -145,7 +145,7 @@ def _neighbour_join(df: DataFrame, side: DataFrame, keys, number: str) -> DataFr
 def _history_by_numbering(
     one: DataFrame, keys, sequence: str, tracked, valid_from: str, valid_to: str, current: str
 ) -> DataFrame:
-    numbered = assign_dense_keys(one, [F.col(sequence).asc()], "__n", 0, group=list(keys))
+    numbered = assign_dense_keys(one, [F.col(sequence).asc()], "__n", 0, group=list(keys), single_task_rows=None)
     previous = numbered.select(
         *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(keys)],
         (F.col("__n") + 1).alias("__nb_n"),
@@ -157,7 +157,7 @@ def _history_by_numbering(
     for c in tracked:
         same = same & F.col(f"__nb_{c}").eqNullSafe(F.col(c))
     versions = marked.where(~same).select(*keys, *tracked, sequence)
-    vnum = assign_dense_keys(versions, [F.col(sequence).asc()], "__v", 0, group=list(keys))
+    vnum = assign_dense_keys(versions, [F.col(sequence).asc()], "__v", 0, group=list(keys), single_task_rows=None)
     following = vnum.select(
         *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(keys)],
         (F.col("__v") - 1).alias("__nb_n"),

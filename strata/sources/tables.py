@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.merge import check_unique_keys, key_condition, merge_upsert
+from strata.session import ensure_checkpoint_dir
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -148,6 +149,16 @@ def registered_partitions(spark: SparkSession, name: str) -> set[int | None]:
     return values
 
 
+def _written_partitions(spark: SparkSession, schema: T.StructType, version: str, column: str) -> set[int | None]:
+    """Partition values that received files in a write, from the file listing alone."""
+    values: set[int | None] = set()
+    marker = f"/{column}="
+    for path in spark.read.schema(schema).parquet(version).inputFiles():
+        raw = path[path.rindex(marker) + len(marker) :].split("/", 1)[0]
+        values.add(None if raw == "__HIVE_DEFAULT_PARTITION__" else int(raw))
+    return values
+
+
 def create_partitioned(spark: SparkSession, name: str, base: str, schema: T.StructType, column: str) -> None:
     """Register an empty external Parquet table partitioned by ``column`` (placed last)."""
     fields = [f for f in schema.fields if f.name != column] + [schema[column]]
@@ -166,7 +177,7 @@ def publish_partitions(
     """
     version = new_version_path(base)
     rows.write.mode("errorifexists").partitionBy(column).parquet(version)
-    written = {r[0] for r in spark.read.schema(rows.schema).parquet(version).select(column).distinct().collect()}
+    written = _written_partitions(spark, rows.schema, version, column)
     current = registered_partitions(spark, name)
     for value in (touched or set()) | written:
         spec = _partition_spec(column, value)
@@ -199,6 +210,9 @@ def merge_partitions(
     latter reads only the key and partition columns of the table; the rewrite reads and
     writes only the touched partitions.
     """
+    ensure_checkpoint_dir(spark)
+    # The source feeds several passes below; materialise it once so all see the same rows.
+    source = source.checkpoint(eager=True)
     if not table_exists(spark, name):
         create_partitioned(spark, name, base, source.schema, column)
         return publish_partitions(spark, source, name, base, column)

@@ -79,8 +79,9 @@ def test_ranks_on_ties_and_nulls(spark):
 def test_dense_keys_independent_of_partitioning(spark):
     for parts in (1, 3, 7):
         df = spark.createDataFrame([(30,), (10,), (20,)], "id long").repartition(parts)
-        got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", 7).collect()}
-        assert got == {10: 8, 20: 9, 30: 10}
+        for limit in (None, 10):
+            got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", 7, single_task_rows=limit).collect()}
+            assert got == {10: 8, 20: 9, 30: 10}
 
 
 def test_max_key_of_empty_and_missing_dimension(spark):

@@ -47,8 +47,9 @@ def _check_ranks(got, data):
 @given(st.sets(st.integers(-50, 50), min_size=0, max_size=30), st.integers(1, 6), st.integers(0, 9))
 def test_dense_keys_are_ranks_whatever_the_partitioning(spark, ids, parts, start):
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(parts)
-    got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", start).collect()}
-    assert got == {i: start + n + 1 for n, i in enumerate(sorted(ids))}
+    for limit in (None, 1_000_000):  # distributed and single-task numbering
+        got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", start, single_task_rows=limit).collect()}
+        assert got == {i: start + n + 1 for n, i in enumerate(sorted(ids))}
 
 
 def _t(n):
