@@ -358,6 +358,12 @@ def fact_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.orphan_fact_rows(fact)
 
 
+def delivery_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order delivery: lines, exact repeats, unchanged re-sends, late lines, unreadable times."""
+    use_utc(spark)
+    return reports.delivery_quality(feeds.read_feed(spark, source_dir, feeds.ORDERS))
+
+
 def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and revenue by order year and sales region over the finished star."""
     dim, fact = _rebuilt_star(spark, source_dir)

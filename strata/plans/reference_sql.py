@@ -378,3 +378,21 @@ SELECT customer_id, {_CUSTOMER_TRACKED}, CAST(updated_at AS TIMESTAMP) AS valid_
        lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) IS NULL AS is_current
 FROM versions
 """
+
+ORDER_DELIVERY_QUALITY = f"""
+WITH copies AS (
+  SELECT {_ORDER_COLUMNS.replace(", batch_id", "")}, batch_id, count(*) AS n
+  FROM order_feed GROUP BY ALL
+),
+firsts AS (
+  SELECT *, min(batch_id) OVER (PARTITION BY {_ORDER_COLUMNS.replace(", batch_id", "")}) AS first_batch,
+         CAST({_ORDER_TS} AS TIMESTAMP) AS ts
+  FROM copies
+)
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(n - 1) AS BIGINT) AS repeated_in_delivery,
+       CAST(sum(CASE WHEN first_batch < batch_id THEN n ELSE 0 END) AS BIGINT) AS resent_unchanged,
+       CAST(sum(CASE WHEN ts < TIMESTAMP '2021-01-01' + to_months(3 * (batch_id - 1)) THEN n ELSE 0 END) AS BIGINT)
+         AS late_lines,
+       CAST(sum(CASE WHEN ts IS NULL THEN n ELSE 0 END) AS BIGINT) AS unreadable_order_time
+FROM firsts GROUP BY batch_id
+"""

@@ -69,6 +69,41 @@ def region_revenue(fact: DataFrame, customer_dim: DataFrame, regions: DataFrame)
     )
 
 
+def delivery_quality(order_lines: DataFrame, first_year: int = 2021) -> DataFrame:
+    """Per delivery of order lines: how much of it is repeated, re-sent, late or unreadable.
+
+    * ``repeated_in_delivery``: rows beyond the first of an exact repeat inside the delivery;
+    * ``resent_unchanged``: rows whose content (every column but ``batch_id``) was already
+      delivered by an earlier delivery;
+    * ``late_lines``: rows whose order time falls before the delivery's own quarter
+      (delivery 1 is the first quarter of ``first_year``);
+    * ``unreadable_order_time``: rows whose order time is missing or not a time.
+
+    Aggregates only: exact-content groups are counted map-side first, and the content
+    comparison is an equi-join on the distinct (content, delivery) pairs.
+    """
+    from strata.functions.times import parse_order_time
+
+    content = [c for c in order_lines.columns if c != "batch_id"]
+    per_copy = order_lines.groupBy(*content, "batch_id").agg(F.count(F.lit(1)).alias("__n"))
+    first = per_copy.groupBy(*content).agg(F.min("batch_id").alias("__first"))
+    first = first.select(*[F.col(c).alias(f"__c{i}") for i, c in enumerate(content)], "__first")
+    cond = None
+    for i, c in enumerate(content):
+        cc = per_copy[c].eqNullSafe(first[f"__c{i}"])
+        cond = cc if cond is None else cond & cc
+    marked = per_copy.join(first, cond).select(*content, "batch_id", "__n", "__first")
+    ts = parse_order_time("order_date")
+    quarter_start = F.add_months(F.lit(f"{first_year}-01-01").cast("date"), (F.col("batch_id") - 1) * 3).cast("timestamp")
+    return marked.groupBy("batch_id").agg(
+        F.sum("__n").alias("lines"),
+        F.sum(F.col("__n") - 1).alias("repeated_in_delivery"),
+        F.sum(F.when(F.col("__first") < F.col("batch_id"), F.col("__n")).otherwise(0)).alias("resent_unchanged"),
+        F.sum(F.when(ts < quarter_start, F.col("__n")).otherwise(0)).alias("late_lines"),
+        F.sum(F.when(ts.isNull(), F.col("__n")).otherwise(0)).alias("unreadable_order_time"),
+    )
+
+
 def orphan_fact_rows(fact: DataFrame) -> DataFrame:
     """Fact rows lacking a customer or a product key, and which is missing."""
     return fact.where(F.col(CUSTOMER_SK).isNull() | F.col(PRODUCT_SK).isNull()).select(

@@ -47,6 +47,7 @@ CASES = [
     (jobs.product_price_as_of, ref.PRICE_AT_ORDER_TIME),
     (jobs.region_revenue, ref.REVENUE_BY_YEAR_REGION),
     (jobs.customer_history, ref.CUSTOMER_HISTORY),
+    (jobs.delivery_quality, ref.ORDER_DELIVERY_QUALITY),
 ]
 
 
