@@ -78,20 +78,23 @@ def product_keys(history_or_changes: DataFrame) -> DataFrame:
 # --- order fact -----------------------------------------------------------------------
 
 
-def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
-    """One fact row per order line key with both dimension keys looked up.
-
-    Order lines are deduplicated on (order_id, customer_id, product_id) first, then the
-    customer key and the product key are attached by two left lookups: each dimension
-    side holds one row per natural key, so no line is lost or multiplied, and an unknown
-    or NULL id gives a NULL key.  The natural ids stay beside the keys.  Spark picks a
-    broadcast only when the measured dimension size allows it, else a sort-merge join
-    whose hot keys are split by adaptive skew handling.
+def lookup_keys(lines: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach the customer key and the product key to order lines by two left lookups.
+
+    Each dimension side holds one row per natural key, so no line is lost or multiplied,
+    and an unknown or NULL id gives a NULL key; the natural ids stay beside the keys.
+    Spark picks a broadcast only when the measured dimension size allows it, else a
+    sort-merge join whose hot keys (the guest account, NULL ids) are split by adaptive
+    skew handling.
     """
-    lines = dedup_order_lines(silver_orders)
     cust = customer_dim.select(F.col("customer_id").alias("__cust_id"), CUSTOMER_SK)
-    fact = lines.join(cust, lines["customer_id"] == cust["__cust_id"], "left").drop("__cust_id")
-    return fact.join(products, fact["product_id"] == products[PRODUCT_SK], "left")
+    keyed = lines.join(cust, lines["customer_id"] == cust["__cust_id"], "left").drop("__cust_id")
+    return keyed.join(products, keyed["product_id"] == products[PRODUCT_SK], "left")
+
+
+def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
+    """One fact row per order line key (deduplicated first) with both dimension keys."""
+    return lookup_keys(dedup_order_lines(silver_orders), customer_dim, products)
 
 
 def load_fact(

@@ -223,6 +223,24 @@ def current_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- orders ----------------------------------------------------------------------------
 
 
+def star_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its customer key and product key looked up.
+
+    The customer dimension keys every delivered customer id 1, 2, 3 in id order; the
+    product dimension holds each product with a rule-passing row, once however many
+    versions it has.
+    """
+    from strata.operators.keys import assign_dense_keys
+
+    ids = feeds.read_feed(spark, source_dir, feeds.CUSTOMERS).select("customer_id").distinct()
+    customers = assign_dense_keys(ids, ["customer_id"], gold.CUSTOMER_SK, 0)
+    products = gold.product_keys(feeds.product_changes(spark, source_dir))
+    lines = feeds.read_feed(spark, source_dir, feeds.ORDERS).select(
+        "order_id", "line_no", "updated_at", "batch_id", "customer_id", "product_id"
+    )
+    return gold.lookup_keys(lines, customers, products)
+
+
 def dedup_composite_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One order line per (order, customer, product), the latest and largest."""
     return dedup_order_lines(feeds.read_feed(spark, source_dir, feeds.ORDERS))

@@ -396,3 +396,19 @@ SELECT batch_id, CAST(sum(n) AS BIGINT) AS lines, CAST(sum(n - 1) AS BIGINT) AS
        CAST(sum(CASE WHEN ts IS NULL THEN n ELSE 0 END) AS BIGINT) AS unreadable_order_time
 FROM firsts GROUP BY batch_id
 """
+
+ORDER_LINES_WITH_KEYS = f"""
+WITH {PRODUCT_CHANGES_CTE},
+customer_keys AS (
+  SELECT customer_id, CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS sk
+  FROM (SELECT DISTINCT customer_id FROM shopper_feed)
+),
+product_keys AS (
+  SELECT DISTINCT product_id FROM product_changes WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+)
+SELECT o.order_id, o.line_no, o.updated_at, o.batch_id, o.customer_id, o.product_id,
+       c.sk AS "DimCustomerKey", p.product_id AS dim_product_id
+FROM order_feed o
+LEFT JOIN customer_keys c ON o.customer_id = c.customer_id
+LEFT JOIN product_keys p ON o.product_id = p.product_id
+"""

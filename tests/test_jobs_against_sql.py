@@ -48,6 +48,7 @@ CASES = [
     (jobs.region_revenue, ref.REVENUE_BY_YEAR_REGION),
     (jobs.customer_history, ref.CUSTOMER_HISTORY),
     (jobs.delivery_quality, ref.ORDER_DELIVERY_QUALITY),
+    (jobs.star_key_lookup, ref.ORDER_LINES_WITH_KEYS),
 ]
 
 
