@@ -99,3 +99,39 @@ def assign_dense_keys(
     joined = tagged.join(offsets, cond).drop(offsets[_PART])
     number = start_col + F.col(_OFF) + (F.col(_ID) - F.col("__strata_first")) + F.lit(1)
     return joined.withColumn(key, number.cast("bigint")).drop(_ID, _PART, _OFF, "__strata_first", *names)
+
+
+def running_total_before(
+    df: DataFrame, order: Sequence[str | Column], weight: str, key: str, group: Sequence[str] = ()
+) -> DataFrame:
+    """Append ``key`` = the sum of ``weight`` over the rows before this one in ``order``.
+
+    The sum restarts in every ``group`` (NULL is a group); the first row gets 0.  Rows are
+    range-partitioned on the full sort key, so a large group spans many partitions: each
+    partition sums its own rows (a window over one range partition, bounded by its
+    size), and per-(partition, group) totals -- one row each -- become the offsets.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    sort = [F.col(g).asc_nulls_last() for g in group]
+    sort += [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    tagged = (
+        df.orderBy(*sort)
+        .withColumn(_ID, F.monotonically_increasing_id())
+        .withColumn(_PART, F.shiftright(F.col(_ID), _POSITION_BITS))
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy(_PART, *group).orderBy(_ID).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("__strata_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
+    names = [f"__strata_g{i}" for i in range(len(group))]
+    stats = tagged.groupBy(F.col(_PART).alias("__strata_p"), *[F.col(g).alias(n) for g, n in zip(group, names)]).agg(
+        F.sum(weight).alias("__strata_w")
+    )
+    before = Window.partitionBy(*names).orderBy("__strata_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select("__strata_p", *names, F.coalesce(F.sum("__strata_w").over(before), F.lit(0)).alias(_OFF))
+    cond = tagged[_PART] == offsets["__strata_p"]
+    for g, n in zip(group, names):
+        cond = cond & tagged[g].eqNullSafe(offsets[n])
+    joined = tagged.join(offsets, cond)
+    return joined.withColumn(key, (F.col(_OFF) + F.col("__strata_local")).cast("bigint")).drop(
+        _ID, _PART, _OFF, "__strata_local", "__strata_p", *names
+    )

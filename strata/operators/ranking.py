@@ -8,8 +8,8 @@ a distributed path that gives the same numbers:
 
 * dense rank and rank depend only on a row's value and the counts of larger values in
   its group, so they are computed on the distinct ``(group, value)`` pairs -- aggregated
-  partially before the shuffle, and bounded by the number of distinct values rather than
-  by the rows -- and joined back;
+  partially before the shuffle -- by a distributed numbering and running total, and
+  joined back;
 * the row number needs a total order, so rows are range-partitioned on the full sort key
   and numbered with per-partition offsets (see :func:`strata.operators.keys.assign_dense_keys`),
   which spreads one large group over many tasks.
@@ -24,23 +24,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import assign_dense_keys
+from strata.operators.keys import assign_dense_keys, running_total_before
 from strata.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
 _N = "__strata_n"
 
 
 def _value_ranks(df: DataFrame, partition: Sequence[str], by: str) -> DataFrame:
-    """Rank and dense rank of each distinct value within its group."""
+    """Rank and dense rank of each distinct value within its (hot) group.
+
+    The distinct values of one group can be many, so they are numbered with the
+    distributed numbering and running total rather than a window over the group.
+    """
     values = df.groupBy(*partition, by).agg(F.count(F.lit(1)).alias(_N))
-    w = Window.partitionBy(*partition).orderBy(F.col(by).desc_nulls_last())
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    return values.select(
-        *partition,
-        by,
-        F.row_number().over(w).alias("__strata_dense"),
-        (F.coalesce(F.sum(_N).over(earlier), F.lit(0)) + 1).alias("__strata_rank"),
-    )
+    order = [F.col(by).desc_nulls_last()]
+    dense = assign_dense_keys(values, order, "__strata_dense", 0, group=list(partition), single_task_rows=None)
+    ranked = running_total_before(dense, order, _N, "__strata_before", group=list(partition))
+    return ranked.select(*partition, by, "__strata_dense", (F.col("__strata_before") + 1).alias("__strata_rank"))
 
 
 def _attach(df: DataFrame, ranks: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

@@ -102,3 +102,18 @@ def test_hot_key_history_path_equals_window_path(spark, changes):
     # a threshold of 0 rows makes every key hot, forcing the distributed path
     by_numbering = scd2_history(df, ["product_id"], "updated_at", ["v"], hot_key_rows=0)
     assert sorted(by_window.collect(), key=str) == sorted(by_numbering.collect(), key=str)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(1, 9)), min_size=1, max_size=30),
+    st.integers(1, 5),
+)
+def test_running_total_matches_brute_force(spark, rows, parts):
+    from strata.operators.keys import running_total_before
+
+    data = [(i, g, w) for i, (g, w) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g int, w long").repartition(parts)
+    got = {r.id: r.before for r in running_total_before(df, ["id"], "w", "before", group=["g"]).collect()}
+    for i, g, _ in data:
+        assert got[i] == sum(w for j, h, w in data if h == g and j < i)
