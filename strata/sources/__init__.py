@@ -4,8 +4,10 @@ from strata.sources.rescue import RESCUED, fit_to_schema, widen_schema
 from strata.sources.tables import (
     Lakehouse,
     create_or_upsert,
+    merge_partitions,
     overwrite_folder,
     publish,
+    publish_partitions,
     read_parquet,
     read_path,
     read_table,
@@ -21,8 +23,10 @@ __all__ = [
     "widen_schema",
     "Lakehouse",
     "create_or_upsert",
+    "merge_partitions",
     "overwrite_folder",
     "publish",
+    "publish_partitions",
     "read_parquet",
     "read_path",
     "read_table",
