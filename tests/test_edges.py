@@ -73,3 +73,14 @@ def test_split_hot_keys_threshold_null_key_and_cap(spark):
     # more hot keys than the cap: every row counts as hot, nothing is lost
     every, rest = split_hot_keys(df, ["k"], threshold=0, cap=1)
     assert every.count() == len(rows) and rest.count() == 0
+
+
+def test_positions_break_count_ties_by_domain_with_null_last(spark):
+    from strata.plans.reports import positioned
+
+    counts = spark.createDataFrame(
+        [("b.example", 3), (None, 3), ("A.example", 3), ("c.example", 9), ("a.example ", 1)],
+        "domain string, total_customers long",
+    )
+    got = [(r.position, r.domain) for r in positioned(counts, "total_customers").orderBy("position").collect()]
+    assert got == [(1, "c.example"), (2, "A.example"), (3, "b.example"), (4, None), (5, "a.example ")]
