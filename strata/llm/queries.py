@@ -3,11 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm.minhash import NearDuplicates, near_duplicate_components
+from strata.llm.quality_model import fit_quality_network, score_quality
+from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document, on shingles of four words."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     return near_duplicate_components(docs, NearDuplicates(shingle_words=4))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document by a network that never sees the labels of a held-out third.
+
+    A document is held out when the CRC-32 of its doc_id, written as text, leaves 1 modulo 3.
+    """
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    weights = fit_quality_network(docs, labels.where(~held_out))
+    return score_quality(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule statistics and verdict of every document; documents labelled good are the trusted ones."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    trusted = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1")
+    return apply_quality_rules(docs, ngram_ratios(docs, trusted))
