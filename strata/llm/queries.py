@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.minhash import NearDuplicates, near_duplicate_components
+from strata.llm.mixing import mix_sources
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
 
@@ -35,3 +36,9 @@ def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     trusted = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1")
     return apply_quality_rules(docs, ngram_ratios(docs, trusted))
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words that the mix of sources takes from every document."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return mix_sources(docs).drop("source")
