@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.minhash import NearDuplicates, near_duplicate_components
 from strata.llm.mixing import mix_sources
+from strata.llm.packing import pack_documents
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
 
 
+def default_tokenizer() -> str:
+    """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document, on shingles of four words."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
@@ -42,3 +50,9 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that the mix of sources takes from every document."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     return mix_sources(docs).drop("source")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens beside similar ones."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return pack_documents(docs, default_tokenizer())
