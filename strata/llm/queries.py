@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.llm.minhash import NearDuplicates, near_duplicate_components
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_documents
+from strata.llm.passages import remove_repeated_passages
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
 
@@ -56,3 +57,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens beside similar ones."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     return pack_documents(docs, default_tokenizer())
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words each document loses with its repeated passages, and a digest of those it keeps."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
