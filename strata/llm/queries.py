@@ -13,6 +13,7 @@ from strata.llm.packing import pack_documents
 from strata.llm.passages import remove_repeated_passages
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
+from strata.llm.spots import fingerprint_documents
 
 
 def default_tokenizer() -> str:
@@ -65,3 +66,17 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def spot_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how well it survives an edit of the last third."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return fingerprint_documents(docs).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )

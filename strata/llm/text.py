@@ -91,13 +91,16 @@ def row_groups(offsets: np.ndarray, most: int = GROUP_BYTES) -> Iterator[tuple[i
         first = last
 
 
-def words_of(column: pa.Array) -> Iterator[Words]:
-    """Find the words of a string column, group of rows by group of rows."""
+def words_of(column: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Iterator[Words]:
+    """Find the words of a string column, group of rows by group of rows.
+
+    ``word_bytes`` marks the 256 byte values that words consist of.
+    """
     data, offsets = string_buffers(column)
     for first, last in row_groups(offsets):
         part = data[offsets[first] : offsets[last]]
         begins = offsets[first : last + 1] - offsets[first]
-        inside = _IS_WORD[part]
+        inside = word_bytes[part]
         edge = np.ones(len(part) + 1, dtype=bool)
         edge[1:-1] = inside[1:] != inside[:-1]
         edge[begins] = True
