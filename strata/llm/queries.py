@@ -11,6 +11,7 @@ from strata.llm.minhash import NearDuplicates, near_duplicate_components
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_documents
 from strata.llm.passages import remove_repeated_passages
+from strata.llm.privacy import find_personal_data, write_spans
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
 from strata.llm.spots import fingerprint_documents
@@ -80,3 +81,19 @@ def spot_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places, with the terms that reveal it."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
+    found = find_personal_data(docs)
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_email"),
+        count(1).alias("n_ip"),
+        count(2).alias("n_card"),
+        count(3).alias("n_phone"),
+        F.sha2(write_spans("base_spans"), 256).alias("base_sha256"),
+        write_spans("spans").alias("spans"),
+    )
