@@ -21,6 +21,9 @@ _IS_SYMBOL = np.zeros(256, dtype=np.int64)
 _IS_SYMBOL[list(b"#*$%&|<>")] = 1
 
 
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """Settings of the rules."""
@@ -108,56 +111,62 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _measure(text: pa.Array, ratios: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """One row of statistics for each text: the columns of ``STATISTICS``, then the mean ratio."""
+    out = [np.zeros((0, len(STATISTICS) + 1))]
+    for words in words_of(text):
+        _, offsets = string_buffers(text.slice(words.first_row, len(words)))
+        data, rows = words.data, words.rows
+        hashes = word_hashes(words, fold_case=False)
+        # Code points begin at bytes that do not continue a character; white space is ASCII.
+        begun = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        chars = np.concatenate([[0], np.cumsum(begun[words.ends] - begun[words.starts])])
+        symbols = np.concatenate([[0], np.cumsum(_IS_SYMBOL[data])])
+        found = np.concatenate([[0.0], np.cumsum(ratios[_buckets(data, rules)])])
+        begins, ends = (np.minimum(x, len(found) - 1) for x in _inner(offsets, rules))
+        whole = data.tobytes()
+        lines = [_repeated_lines(whole[s:e]) for s, e in zip(offsets[:-1], offsets[1:])]
+        repeats = [_repeated_words(hashes[s:e], rules.repeat_window) for s, e in zip(rows[:-1], rows[1:])]
+        ratio = (found[ends] - found[begins]) / np.maximum(1, ends - begins)
+        out.append(np.column_stack([np.diff(rows), np.diff(chars[rows]), np.diff(symbols[offsets]), lines, repeats, ratio]))
+    return np.concatenate(out)
+
+
+def _verdict(table: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts fail the plain rules, and which pass everything."""
+    words, repeated, ratio = table[:, 0], table[:, 4], table[:, 5]
+    failed = (words < rules.least_words) | (100 * repeated > rules.most_repeat_percent * words)
+    return failed, ~failed & (ratio >= rules.least_ratio)
+
+
 def apply_quality_rules(docs: DataFrame, ratios: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
     """Statistics and verdict for every row of ``docs`` (doc_id, text), each read whole.
 
-    Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``,
-    ``base_failed`` (too few words, or too many in repeated windows), ``ratio`` (mean
-    log-likelihood ratio, 0 for texts shorter than an n-gram) and ``kept``.  A null text is empty.
+    Returns ``doc_id``, the columns of ``STATISTICS``, ``base_failed`` (too few words, or too many in
+    repeated windows), ``kept`` and ``ratio`` (mean log-likelihood ratio, 0 for texts shorter than an
+    n-gram).  A null text is empty.
     """
+    names = ["doc_id", *STATISTICS, "base_failed", "kept", "ratio"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [np.zeros((0, 6))]
-            for words in words_of(batch.column(1)):
-                _, offsets = string_buffers(batch.column(1).slice(words.first_row, len(words)))
-                data, rows = words.data, words.rows
-                hashes = word_hashes(words, fold_case=False)
-                # Code points begin at bytes that do not continue a character; white space is ASCII.
-                begun = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                chars = np.concatenate([[0], np.cumsum(begun[words.ends] - begun[words.starts])])
-                symbols = np.concatenate([[0], np.cumsum(_IS_SYMBOL[data])])
-                found = np.concatenate([[0.0], np.cumsum(ratios[_buckets(data, rules)])])
-                begins, ends = _inner(offsets, rules)
-                begins, ends = np.minimum(begins, len(found) - 1), np.minimum(ends, len(found) - 1)
-                text = data.tobytes()
-                lines = [_repeated_lines(text[s:e]) for s, e in zip(offsets[:-1], offsets[1:])]
-                repeats = [_repeated_words(hashes[s:e], rules.repeat_window) for s, e in zip(rows[:-1], rows[1:])]
-                out.append(
-                    np.column_stack(
-                        [
-                            np.diff(rows),
-                            np.diff(chars[rows]),
-                            np.diff(symbols[offsets]),
-                            lines,
-                            repeats,
-                            (found[ends] - found[begins]) / np.maximum(1, ends - begins),
-                        ]
-                    )
-                )
-            table = np.concatenate(out)
-            whole = [pa.array(table[:, k].astype(np.int64)) for k in range(5)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *whole, pa.array(table[:, 5])], names=names)
-
-    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"]
-    schema = ", ".join(f"{n} {'double' if n == 'ratio' else 'long'}" for n in names)
+            table = _measure(batch.column(1), ratios, rules)
+            counts = [pa.array(table[:, k].astype(np.int64)) for k in range(len(STATISTICS))]
+            verdict = map(pa.array, _verdict(table, rules))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, *verdict, pa.array(table[:, -1])], names=names)
+
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    failed = (F.col("n_words") < rules.least_words) | (
-        100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
-    )
-    return (
-        known.mapInArrow(run, schema)
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("ratio") >= rules.least_ratio))
-        .select(*names[:-1], "base_failed", "kept", "ratio")
-    )
+    counts = ", ".join(f"{n} long" for n in STATISTICS)
+    return known.mapInArrow(run, f"doc_id long, {counts}, base_failed boolean, kept boolean, ratio double")
+
+
+def keep_good_documents(docs: DataFrame, ratios: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that pass all quality rules, with all their columns."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, kept = _verdict(_measure(batch.column(at), ratios, rules), rules)
+            yield batch.filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)
