@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,24 +17,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only a local session without that
-    setting gets a fresh folder of its own, which then also becomes the checkpoint
-    folder; a cluster session without the setting is an error, because a machine-local
-    folder is not visible to executors and does not survive them.
+    The folder comes from ``spark.checkpoint.dir``.  A session without that setting uses a
+    folder below the warehouse, which all executors reach as well.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="strata-run-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+        spark.conf.set(CHECKPOINT_CONF, configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -51,5 +41,4 @@ def fresh_namespace(purpose: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, placing checkpoints in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "checkpoints"))
+    shared_dir(spark)
