@@ -7,12 +7,14 @@ threshold.  The steps, each a distributed job:
    minima of that set.  Equal sets collapse to one node, so exact copies cost nothing further.
 2. Groups of minima (bands) are bucket keys.  Two sets at the threshold share a bucket with a
    probability of ``1 - (1 - t**rows)**bands``, above 0.9999999 with the defaults at t = 0.8.
-3. Inside a bucket, packed signatures estimate the similarity of members that are not yet in
-   one component.  First each node proposes only its likeliest partner; proposals are confirmed
-   on the full sets and merged into components.  After a few such rounds nearly all links are
-   implied, and a last round tests every remaining pair across components.  Large buckets are
-   split into pairs of blocks, so that no task holds more than two blocks.
-4. Components come from alternating large-star and small-star steps.
+3. Inside a bucket, packed signatures estimate all similarities.  Members that may be linked, also by
+   way of others, form a cluster; only one edge for each member leaves the bucket.
+4. A cluster's full sets meet and every pair in it is compared exactly, as one matrix product over
+   the shingles that members share.  Again one edge for each linked member is enough.
+5. Clusters and components come from alternating large-star and small-star steps.
+
+Buckets and clusters above ``block`` members are split into pairs of blocks, so that no task holds more
+than two blocks of one.
 """
 
 from __future__ import annotations
@@ -40,7 +42,6 @@ class NearDuplicates:
     bands: int = 32
     band_rows: int = 4
     block: int = 4096
-    proposal_rounds: int = 2
     #: Standard deviations below the threshold at which a signature still counts as a candidate.
     slack: float = 4.2
 
@@ -116,76 +117,114 @@ def _complete_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
         yield pa.Table.from_batches(held)
 
 
-def _pairs_in_buckets(settings: NearDuplicates, best_only: bool):
-    """Propose pairs of one bucket whose signatures agree and whose components differ.
+def _groups(table: pa.Table, keys: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the two sides to compare in each run of equal ``keys`` (the last two: blocks)."""
+    columns = [table.column(k).to_numpy() for k in keys]
+    change = np.ones(table.num_rows + 1, dtype=bool)
+    change[1:-1] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    cuts, side, (*_, low, high) = np.flatnonzero(change), table.column("side").to_numpy(), columns
+    for s, e in zip(cuts[:-1], cuts[1:]):
+        rows = np.arange(s, e)
+        first = rows[side[s:e] == low[s]]
+        second = rows[side[s:e] == high[s]]
+        if len(first) and len(second) and e - s > 1:
+            yield first, second
 
-    ``best_only``: one partner for each member, the likeliest; otherwise every such pair.
+
+def _spanning_edges(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tie the nodes that a matrix of links connects to the least of them.
+
+    ``near[i, j]`` links ``left[i]`` to ``right[j]``; the two sides may be the same nodes.
     """
-    least, half = settings.least_agreement(), settings.minima // 64
+    seen = np.zeros(len(left), dtype=bool)
+    for start in np.flatnonzero((near & (left[:, None] != right[None, :])).any(axis=1)):
+        if seen[start]:
+            continue
+        fresh, reached = np.array([start]), np.zeros(len(right), dtype=bool)
+        own = np.zeros(len(left), dtype=bool)
+        while len(fresh):
+            own[fresh] = True
+            new = near[fresh].any(axis=0) & ~reached
+            reached |= new
+            fresh = np.flatnonzero(near[:, new].any(axis=1) & ~own)
+        seen |= own
+        nodes = np.unique(np.concatenate([left[own], right[reached]]))
+        yield nodes[1:], np.full(len(nodes) - 1, nodes[0])
+
 
-    def compare(low: np.ndarray, high: np.ndarray, comps, nodes, signs, out) -> None:
-        if not len(low) or not len(high):
-            return
-        for at in range(0, len(low), 256):
-            rows = low[at : at + 256]
-            differ = signs[rows][:, None, :] ^ signs[high][None, :, :]
-            agree = settings.minima - np.bitwise_count(differ[..., :half] | differ[..., half:]).sum(axis=2, dtype=np.int64)
-            agree[comps[rows][:, None] == comps[high][None, :]] = -1
-            if best_only:
-                for found, own, other in ((agree, rows, high), (agree.T, high, rows)):
-                    top = found.argmax(axis=1)
-                    score = found[np.arange(len(own)), top]
-                    good = score >= least
-                    out.append((nodes[own[good]], nodes[other[top[good]]], score[good]))
-            else:
-                x, y = np.nonzero(agree >= least)
-                out.append((nodes[rows[x]], nodes[high[y]], agree[x, y]))
+def _edge_batch(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def _likely_edges(settings: NearDuplicates):
+    """Edges (a, b) between members of a bucket whose signatures agree well enough."""
+    least, half = settings.least_agreement(), settings.minima // 64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete_runs(batches, ["key", "low", "high"]):
-            columns = {n: table.column(n).to_numpy() for n in ("key", "low", "high", "side", "component", "node")}
-            raw = table.column("signature").combine_chunks()
-            raw = raw.chunk(0) if isinstance(raw, pa.ChunkedArray) else raw
-            signs = np.frombuffer(b"".join(raw.to_pylist()), np.uint64).reshape(table.num_rows, -1)
-            change = np.ones(table.num_rows + 1, dtype=bool)
-            change[1:-1] = False
-            for name in ("key", "low", "high"):
-                change[1:-1] |= columns[name][1:] != columns[name][:-1]
-            cuts, out = np.flatnonzero(change), []
-            comps, nodes, side = columns["component"], columns["node"], columns["side"]
-            for s, e in zip(cuts[:-1], cuts[1:]):
-                if e - s < 2 or (comps[s:e] == comps[s]).all():
-                    continue
-                members = np.arange(s, e)
-                if columns["low"][s] == columns["high"][s]:
-                    compare(members, members, comps, nodes, signs, out)
-                else:
-                    own = side[s:e] == columns["low"][s]
-                    compare(members[own], members[~own], comps, nodes, signs, out)
-            if out:
-                a, b, score = (np.concatenate(x) for x in zip(*out))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(score)], names=["a", "b", "score"])
+            nodes, found = table.column("node").to_numpy(), []
+            signs = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+            for first, second in _groups(table, ["key", "low", "high"]):
+                near = np.empty((len(first), len(second)), dtype=bool)
+                for at in range(0, len(first), 64):
+                    differ = signs[first[at : at + 64]][:, None, :] ^ signs[second][None, :, :]
+                    differ = np.bitwise_count(differ[..., :half] | differ[..., half:]).sum(axis=2, dtype=np.int64)
+                    near[at : at + 64] = settings.minima - differ >= least
+                found.extend(_spanning_edges(near, nodes[first], nodes[second]))
+            yield _edge_batch(found)
 
     return run
 
 
-def _confirm(settings: NearDuplicates):
-    """Keep the pairs whose full shingle sets are similar enough."""
+def _shared_sizes(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets of one list with all of another."""
+    out = np.zeros((len(first), len(second)), dtype=np.int64)
+    both = first + second
+    owner = np.repeat(np.arange(len(both)), [len(s) for s in both])
+    _, column, often = np.unique(np.concatenate(both), return_inverse=True, return_counts=True)
+    shared = often[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        s, e = np.searchsorted(column, [start, start + 2048])
+        holds = np.zeros((len(both), 2048), dtype=np.float32)
+        holds[owner[s:e], column[s:e] - start] = 1
+        out += (holds[: len(first)] @ holds[len(first) :].T).astype(np.int64)
+    return out
+
+
+def _true_edges(settings: NearDuplicates):
+    """Edges (a, b) between members of a cluster whose full sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            sides = (shingle_sets(batch.column(n), settings.shingle_words) for n in ("text_a", "text_b"))
-            for left, right in zip(*sides):
-                merged = np.concatenate([left, right])
-                merged.sort()
-                shared = int((merged[1:] == merged[:-1]).sum())
-                keep.append(100 * shared >= settings.similarity_percent * (len(merged) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for table in _complete_runs(batches, ["cluster", "low", "high"]):
+            nodes, found = table.column("node").to_numpy(), []
+            texts = table.column("text")
+            for first, second in _groups(table, ["cluster", "low", "high"]):
+                sides = [
+                    [s for chunk in texts.take(pa.array(rows)).chunks for s in shingle_sets(chunk, settings.shingle_words)]
+                    for rows in (first, second)
+                ]
+                shared = _shared_sizes(*sides)
+                sizes = [np.array([len(s) for s in side]) for side in sides]
+                union = sizes[0][:, None] + sizes[1][None, :] - shared
+                found.extend(_spanning_edges(100 * shared >= settings.similarity_percent * union, nodes[first], nodes[second]))
+            yield _edge_batch(found)
 
     return run
 
 
+def _in_blocks(rows: DataFrame, key: str, content: str, settings: NearDuplicates) -> DataFrame:
+    """Bring together every two blocks of each group; ``rows`` has ``key``, its size ``n``, and ``node``."""
+    blocks = F.ceil(F.col("n") / settings.block).cast("int")
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    low, high = F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")
+    return rows.select(key, low, high, "side", "node", content).repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
+
+
 def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Each document's component under the near-duplicate links.
 
@@ -202,33 +241,27 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = known.mapInArrow(_signatures(settings), schema).checkpoint()
 
+    # Exact copies: the least doc_id of each different set stands for all of them.
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    leaders = full.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("node"))
-    copies = full.select("k1", "k2", "n_shingles", "doc_id").join(leaders, ["k1", "k2", "n_shingles"])
-    same = copies.where("doc_id > node").select("doc_id", "node").distinct().checkpoint()
-
-    nodes = full.join(same.select("doc_id").distinct(), "doc_id", "left_anti")
-    banded = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(shared, "key").distinct()
-    members = members.join(nodes.select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"]), "node")
-    members = members.checkpoint()
-    texts = known.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id").checkpoint()
-
-    links = same.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).limit(0)
-    components = None
-    for best_only in [True] * settings.proposal_rounds + [False]:
-        pairs = _propose(members, components, settings, best_only).checkpoint()
-        found = (
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirm(settings), "a long, b long")
-        )
-        links = links.unionByName(found).checkpoint()
-        components = connected_components(links)
-
-    whole = connected_components(links.unionByName(same.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))))
+    leaders = full.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("b"))
+    copies = full.select("k1", "k2", "n_shingles", F.col("doc_id").alias("a")).join(leaders, ["k1", "k2", "n_shingles"])
+    same = copies.where("a > b").select("a", "b").distinct().checkpoint()
+    nodes = full.join(same.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    nodes = nodes.withColumnRenamed("doc_id", "node")
+
+    banded = nodes.select("node", F.explode("keys").alias("key")).distinct()
+    buckets = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(buckets, "key").join(nodes.select("node", "signature").dropDuplicates(["node"]), "node")
+    likely = _in_blocks(members, "key", "signature", settings).mapInArrow(_likely_edges(settings), "a long, b long")
+
+    clusters = connected_components(likely).withColumnRenamed("component", "cluster")
+    clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
+    clusters = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
+    texts = known.withColumnRenamed("doc_id", "node")
+    held = _in_blocks(clusters.join(texts, "node"), "cluster", "text", settings)
+    links = held.mapInArrow(_true_edges(settings), "a long, b long")
+
+    whole = connected_components(links.unionByName(same))
     out = sets.select("doc_id", "n_shingles").join(whole, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
     return out.select(
@@ -239,34 +272,6 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     )
 
 
-def _propose(members: DataFrame, components: DataFrame | None, settings: NearDuplicates, best_only: bool) -> DataFrame:
-    """Pairs (a < b) worth comparing in full, over all buckets."""
-    if components is None:
-        rows = members.withColumn("component", F.col("node"))
-    else:
-        rows = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    blocks = F.ceil(F.col("n") / settings.block).cast("int")
-    side = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    rows = rows.withColumn("side", side).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.select(
-        "key",
-        F.least("side", "other").alias("low"),
-        F.greatest("side", "other").alias("high"),
-        "side",
-        "component",
-        "node",
-        "signature",
-    )
-    found = (
-        rows.repartition("key", "low", "high")
-        .sortWithinPartitions("key", "low", "high")
-        .mapInArrow(_pairs_in_buckets(settings, best_only), "a long, b long, score long")
-    )
-    if best_only:
-        found = found.groupBy("a").agg(F.max_by("b", F.struct("score", "b")).alias("b"))
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-
-
 def keep_one_per_component(docs: DataFrame, settings: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``docs`` with one document of every near-duplicate component: the one with the least doc_id.
 
