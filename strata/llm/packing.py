@@ -10,6 +10,7 @@ fill a window: they form sequences whose lengths are powers of two, which need n
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -37,32 +38,47 @@ class Packing:
 
 
 #: Words whose token ids a Python worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
+_PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 @lru_cache(maxsize=1)
 def _word_encoder(path: str) -> Callable[[bytes], bytes]:
     """Token ids (unsigned 16 or 32 bits) of a text, put together word by word.
 
-    Holds for tokenizers that drop white space, as their tokens never span two words.  The
-    memory of words lives as long as the Python worker and serves all its tasks.
+    Holds for tokenizers that drop white space, as their tokens never span two words.  Words that
+    differ only in what the tokenizer ignores (case) or splits off (punctuation after letters) share
+    their work; a sample word tells whether it does.  The memory of words lives as long as the Python
+    worker and serves all its tasks.
     """
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     kind = _id_type(tokenizer.get_vocab_size())
+    plain = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    folds, splits = plain("Word") == plain("word"), plain("word.,") == plain("word") + plain(".,")
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     known: dict[bytes, bytes] = {}
 
+    def learn(words: set[bytes]) -> None:
+        parts = {w: m.groups() for w in words if (m := _PUNCTUATED.fullmatch(w))} if splits else {}
+        whole = words.difference(parts).union(*parts.values()) if parts else words
+        missing = [w for w in whole if w not in known]
+        found = tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
+        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(missing, found))
+        known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
+
     def encode(text: bytes) -> bytes:
-        words = text.split()
-        missing = list(set(words).difference(known))
+        # Lower-casing bytes changes A-Z only.  It must not turn ordinary text into a special token.
+        lowered = text.lower() if folds else text
+        words = (text if any(token in lowered for token in special) else lowered).split()
+        missing = set(words).difference(known)
         if missing:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-                missing = list(set(words))
-            found = tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(missing, found))
+                missing = set(words)
+            learn(missing)
         return b"".join(map(known.__getitem__, words))
 
     return encode

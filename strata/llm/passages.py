@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.fm_index import FMIndex, repeated_windows
-from strata.llm.text import shingle_hashes, word_hashes, words_of
+from strata.llm.text import Words, range_hashes, shingle_hashes, word_hashes, words_of
 from strata.session import ensure_checkpoint_dir
 
 
@@ -39,20 +39,31 @@ class RepeatedPassages:
     shard_segments: int = 8192
 
 
-def _segments(hashes: np.ndarray, settings: RepeatedPassages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of a document's segments."""
-    if len(hashes) < settings.window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = shingle_hashes(hashes, settings.anchor)
-    span = settings.window - settings.anchor + 1
+def _segments(words: Words, hashes: np.ndarray, settings: RepeatedPassages) -> tuple[np.ndarray, ...]:
+    """Row, anchor, first window, number of windows and content hash of all segments of some rows."""
+    nothing = np.zeros(0, np.int64)
     windows = len(hashes) - settings.window + 1
-    least, place = grams[:windows].copy(), np.arange(windows)
-    for k in range(1, span):
-        better = grams[k : k + windows] < least
-        least[better] = grams[k : k + windows][better]
-        place[better] = np.flatnonzero(better) + k
-    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-    return least[first], first, np.diff(np.append(first, windows))
+    if windows < 1:
+        return (nothing,) * 5
+    # Keys hold a gram's hash above its place, so the least key is the leftmost least gram.  Only a
+    # single text of over 2**24 words leaves fewer bits to the hash.
+    bits = np.uint64(max(24, len(hashes).bit_length()))
+    grams = shingle_hashes(hashes, settings.anchor)
+    keys = grams >> bits << bits | np.arange(len(grams), dtype=np.uint64)
+    span, done = settings.window - settings.anchor + 1, 1
+    while 2 * done <= span:
+        keys, done = np.minimum(keys[:-done], keys[done:]), 2 * done
+    keys = np.minimum(keys[:windows], keys[span - done : span - done + windows])
+    row = np.repeat(np.arange(len(words)), np.diff(words.rows))[:windows]
+    at = np.flatnonzero(np.arange(windows) + settings.window <= words.rows[row + 1])
+    if not len(at):
+        return (nothing,) * 5
+    row, keys = row[at], keys[at]
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]))
+    counts, row, start = np.diff(np.append(first, len(at))), row[first], at[first]
+    place = (keys[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    content = range_hashes(hashes, start, start + counts + settings.window - 1)
+    return row, grams[place].view(np.int64), start - words.rows[row], counts, content.view(np.int64)
 
 
 def _list_segments(settings: RepeatedPassages):
@@ -62,18 +73,8 @@ def _list_segments(settings: RepeatedPassages):
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for words in words_of(batch.column(1)):
-                hashes, out = word_hashes(words, fold_case=False), []
-                for row in range(len(words)):
-                    own = hashes[words.rows[row] : words.rows[row + 1]]
-                    anchors, first, windows = _segments(own, settings)
-                    if not len(first):
-                        continue
-                    # A segment's content: its words' hashes weighed by place, from running sums.
-                    whole = shingle_hashes(own, settings.window)
-                    content = whole[first] ^ whole[first + windows - 1] * np.uint64(3) ^ windows.astype(np.uint64)
-                    out.append((np.full(len(first), keys[words.first_row + row]), anchors.view(np.int64), first, windows, content.view(np.int64)))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=names)
+                row, *rest = _segments(words, word_hashes(words, fold_case=False), settings)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys[words.first_row + row], *rest)], names=names)
 
     return run
 

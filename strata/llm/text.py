@@ -141,6 +141,16 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def range_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash runs of words of any length from the words' hashes."""
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64)
+    up, down = _powers(max(BLOCK_BYTES, 1 << len(hashes).bit_length()))
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Each row's distinct word shingles as sorted hashes, A-Z read as a-z."""
     for words in words_of(column):
