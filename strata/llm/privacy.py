@@ -139,11 +139,10 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
     everything = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_LETTERS}]{{3,}}"), F.lit(0)))
     wanted = together.select("term").distinct()
     counts = found.select(F.explode(everything).alias("term")).join(wanted, "term", "left_semi").groupBy("term").count()
-    total = found.select(F.count("*").alias("total"))
-    share = F.log(F.col("both") * F.col("total") / (F.greatest("both", "count") * F.col("with_value")))
-    content = F.log(F.col("total") / F.col("with_value"))
-    rated = together.join(counts, "term").crossJoin(total)
-    rated = rated.where(F.col("total") > F.col("with_value")).withColumn("disclosure", share / content)
+    total = F.lit(found.count())
+    share = F.log(F.col("both") * total / (F.greatest("both", "count") * F.col("with_value")))
+    content = F.log(total / F.col("with_value"))
+    rated = together.join(counts, "term").where(total > F.col("with_value")).withColumn("disclosure", share / content)
     return rated.where(F.col("disclosure") >= settings.threshold).select("value", "term", "disclosure")
 
 

@@ -106,7 +106,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     moves once.
     """
     spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 8 * partitions
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     cuts = rows.agg(F.percentile_approx("key", [k / blocks for k in range(1, blocks)] or [0.5], 10000)).first()[0] or []
@@ -121,7 +122,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     placed = hosted.withColumn("place", F.explode(places)).where("place.block IS NOT NULL")
     return (
         placed.select("place.block", "place.guest", "key", "doc_id", "text")
-        .repartition(blocks, "block")
+        .repartition(partitions, "block")
         .sortWithinPartitions("block", "guest", F.desc("key"), "text")
     )
 
