@@ -164,8 +164,10 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
         .withColumn("words", F.least("end", (F.col("block") + 1) * per) - F.greatest("begin", F.col("block") * per))
     )
     whole = ["doc_id", "source", "size", "source_size", "target"]
+    # The schedule grows with the corpus, but Spark takes it for small, as it comes from a few chunk numbers.
+    slots = slot_schedule(targets, plan).select("source_no", "block").hint("merge")
     taken = (
-        pieces.join(slot_schedule(targets, plan).select("source_no", "block"), ["source_no", "block"])
+        pieces.join(slots, ["source_no", "block"])
         .groupBy("source_no", "first_word")
         .agg(F.sum("words").alias("taken"))
     )
