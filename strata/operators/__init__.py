@@ -14,7 +14,7 @@ from strata.operators.dedup import dedup_order_lines, latest_per_key, latest_ver
 from strata.operators.keys import assign_dense_keys, max_key, max_key_value, running_total_before
 from strata.operators.merge import DuplicateKeyError, check_unique_keys, merge_upsert
 from strata.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_failure_counts
-from strata.operators.ranking import dense_rank_by, rank_by, row_number_by
+from strata.operators.ranking import dense_rank_by, group_ranks, rank_by, row_number_by
 from strata.operators.scd import (
     attach_stored,
     current_versions,
@@ -49,6 +49,7 @@ __all__ = [
     "expect_all_or_drop",
     "rule_failure_counts",
     "dense_rank_by",
+    "group_ranks",
     "rank_by",
     "row_number_by",
     "attach_stored",

@@ -22,8 +22,6 @@ _ID = "__strata_mid"
 _PART = "__strata_part"
 _OFF = "__strata_off"
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-# Up to this many rows, numbering runs in one task (one window) rather than distributed.
-SINGLE_TASK_ROWS = 1_000_000
 
 
 def max_key(dim: DataFrame | None, key: str) -> DataFrame:
@@ -47,7 +45,6 @@ def assign_dense_keys(
     key: str,
     start: int | Column = 0,
     group: Sequence[str] = (),
-    single_task_rows: int | None = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Append ``key`` = ``start`` + rank of the row in ``order`` (1, 2, ... without gaps).
 
@@ -57,18 +54,10 @@ def assign_dense_keys(
     ``row_number()`` over a window partitioned by ``group`` -- but a large group is
     spread over many tasks by the range partitioning instead of landing in one.  The
     result keeps the input columns and appends ``key`` last.
-
-    Inputs of at most ``single_task_rows`` rows (counted first) are numbered by one
-    ``row_number()`` window instead, which is cheaper when only a few keys are new;
-    ``None`` always takes the distributed path.
     """
     sort = [F.col(g).asc_nulls_last() for g in group]
     sort += [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if single_task_rows and df.count() <= single_task_rows:
-        # Few rows: one task numbers them all (the count bounds what it holds).
-        window = Window.partitionBy(*group).orderBy(*sort[len(group):]) if group else Window.orderBy(*sort)
-        return df.withColumn(key, (start_col + F.row_number().over(window)).cast("bigint"))
     ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*sort).withColumn(_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col(_ID), _POSITION_BITS)

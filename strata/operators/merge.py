@@ -49,10 +49,11 @@ def merge_upsert(
     Matched target rows are replaced whole by their source row, new source rows are
     inserted and target-only rows are kept.  With ``null_safe`` a NULL key part matches
     a NULL; without it a key with a NULL part never matches, so such source rows are
-    always inserted.  Result columns follow the target's order.
+    always inserted.  Result columns follow the target's order; columns new in the source come
+    last.  A column that one side lacks is NULL in its rows.
     """
     if check_keys:
         check_unique_keys(source, keys)
     src_keys = source.select(*keys)
     kept = target.join(src_keys, key_condition(target, src_keys, keys, null_safe), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return kept.unionByName(source, allowMissingColumns=True)

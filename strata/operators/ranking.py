@@ -1,18 +1,10 @@
 """Ranking transforms within groups, meant for ``DataFrame.transform``.
 
-A window partitioned by a coarse column such as the order year sends each year to a
-single task, which does not scale when a year holds terabytes.  Each transform first
-counts rows per group (a partial aggregate): groups of ordinary size are ranked with a
-plain window, and groups above a row threshold (see :mod:`strata.operators.skew`) take
-a distributed path that gives the same numbers:
-
-* dense rank and rank depend only on a row's value and the counts of larger values in
-  its group, so they are computed on the distinct ``(group, value)`` pairs -- aggregated
-  partially before the shuffle -- by a distributed numbering and running total, and
-  joined back;
-* the row number needs a total order, so rows are range-partitioned on the full sort key
-  and numbered with per-partition offsets (see :func:`strata.operators.keys.assign_dense_keys`),
-  which spreads one large group over many tasks.
+A window partitioned by a coarse column such as the order year sends each year to a single
+task.  Here rows are dealt out by ranges of (group, value) instead, so a large group spans many
+tasks and equal values stay together.  Each range ranks its own rows; the counts of the ranges
+before it in the same group, one row per range and group, are added.  All ranks come from this one
+pass, whatever the size of a group.
 
 Values are ordered descending with NULL last; NULL values tie with each other.
 """
@@ -20,96 +12,78 @@ Values are ordered descending with NULL last; NULL values tie with each other.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.keys import assign_dense_keys, running_total_before
-from strata.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from strata.session import ensure_checkpoint_dir
 
-_N = "__strata_n"
+_RANGE = "__strata_range"
+TIE_BREAK = ("order_id", "line_no", "updated_at", "batch_id")
 
 
-def _value_ranks(df: DataFrame, partition: Sequence[str], by: str) -> DataFrame:
-    """Rank and dense rank of each distinct value within its (hot) group.
+def group_ranks(
+    partition: Sequence[str] = ("Year",),
+    by: str = "total_amount",
+    tie_break: Sequence[str] = TIE_BREAK,
+    dense: str | None = "flag",
+    rank: str | None = "rank_flag",
+    number: str | None = "row_number",
+) -> Callable[[DataFrame], DataFrame]:
+    """Dense rank, rank and row number by ``by`` descending, under the given names (None: left out).
 
-    The distinct values of one group can be many, so they are numbered with the
-    distributed numbering and running total rather than a window over the group.
+    The row number breaks ties by ``tie_break``, ascending.
     """
-    values = df.groupBy(*partition, by).agg(F.count(F.lit(1)).alias(_N))
-    order = [F.col(by).desc_nulls_last()]
-    dense = assign_dense_keys(values, order, "__strata_dense", 0, group=list(partition), single_task_rows=None)
-    ranked = running_total_before(dense, order, _N, "__strata_before", group=list(partition))
-    return ranked.select(*partition, by, "__strata_dense", (F.col("__strata_before") + 1).alias("__strata_rank"))
-
-
-def _attach(df: DataFrame, ranks: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    side = ranks.select(*[F.col(k).alias(f"__strata_k{i}") for i, k in enumerate(keys)], F.col(column).alias(name))
-    cond = None
-    for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(side[f"__strata_k{i}"])
-        cond = c if cond is None else cond & c
-    joined = df.join(side, cond, "left")
-    return joined.select(*df.columns, F.col(name).cast("int").alias(name))
-
-
-def _split_by_group_size(
-    partition: Sequence[str],
-    threshold: int | None,
-    by_window: Callable[[DataFrame], DataFrame],
-    spread: Callable[[DataFrame], DataFrame],
-) -> Callable[[DataFrame], DataFrame]:
+
     def apply(df: DataFrame) -> DataFrame:
-        hot, cold = split_hot_keys(df, list(partition), HOT_KEY_ROWS if threshold is None else threshold)
-        out = by_window(cold)
-        return out if hot is None else out.unionByName(spread(hot))
+        ensure_checkpoint_dir(df.sparkSession)
+        value = F.col(by).desc_nulls_last()
+        ranges = df.repartitionByRange(*[F.col(p).asc_nulls_last() for p in partition], value)
+        # Kept, as sampling anew could draw other ranges.
+        ranges = ranges.withColumn(_RANGE, F.spark_partition_id()).checkpoint()
+        sizes = ranges.groupBy(_RANGE, *partition, by).agg(F.count("*").alias("n")).groupBy(_RANGE, *partition)
+        before = Window.partitionBy(*partition).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        total = lambda name: F.coalesce(F.sum(name).over(before), F.lit(0))
+        offsets = sizes.agg(F.sum("n").alias("rows"), F.count("*").alias("values")).select(
+            *[F.col(c).alias(f"__strata_{i}") for i, c in enumerate((_RANGE, *partition))],
+            total("rows").alias("__strata_rows"),
+            total("values").alias("__strata_values"),
+        )
+        own = Window.partitionBy(_RANGE, *partition)
+        ranked = {
+            dense: F.dense_rank().over(own.orderBy(value)) + F.col("__strata_values"),
+            rank: F.rank().over(own.orderBy(value)) + F.col("__strata_rows"),
+            number: F.row_number().over(own.orderBy(value, *[F.col(c).asc_nulls_last() for c in tie_break]))
+            + F.col("__strata_rows"),
+        }
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__strata_{i}")) for i, c in enumerate((_RANGE, *partition))])
+        ranked = {name: column.cast("int") for name, column in ranked.items() if name}
+        return ranges.join(offsets, same).withColumns(ranked).select(*df.columns, *ranked)
 
     return apply
 
 
-def _window(partition: Sequence[str], order) -> Window:
-    return Window.partitionBy(*partition).orderBy(*order)
-
-
 def dense_rank_by(
-    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "flag", hot_group_rows: int | None = None
+    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "flag"
 ) -> Callable[[DataFrame], DataFrame]:
     """Dense rank (no gaps after ties) by ``by`` descending, NULLs last."""
-    w = _window(partition, [F.col(by).desc_nulls_last()])
-    return _split_by_group_size(
-        partition,
-        hot_group_rows,
-        lambda df: df.withColumn(name, F.dense_rank().over(w)),
-        lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_dense", name),
-    )
+    return group_ranks(partition, by, (), dense=name, rank=None, number=None)
 
 
 def rank_by(
-    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "rank_flag", hot_group_rows: int | None = None
+    partition: Sequence[str] = ("Year",), by: str = "total_amount", name: str = "rank_flag"
 ) -> Callable[[DataFrame], DataFrame]:
     """Rank (gaps after ties) by ``by`` descending, NULLs last and tied with each other."""
-    w = _window(partition, [F.col(by).desc_nulls_last()])
-    return _split_by_group_size(
-        partition,
-        hot_group_rows,
-        lambda df: df.withColumn(name, F.rank().over(w)),
-        lambda df: _attach(df, _value_ranks(df, partition, by), [*partition, by], "__strata_rank", name),
-    )
+    return group_ranks(partition, by, (), dense=None, rank=name, number=None)
 
 
 def row_number_by(
     partition: Sequence[str] = ("Year",),
     by: str = "total_amount",
-    tie_break: Sequence[str] = ("order_id", "line_no", "updated_at", "batch_id"),
+    tie_break: Sequence[str] = TIE_BREAK,
     name: str = "row_number",
-    hot_group_rows: int | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """Position 1, 2, 3 by ``by`` descending, NULLs last, ties broken by ``tie_break``."""
-    order = [F.col(by).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]]
-    w = _window(partition, order)
-
-    def spread(df: DataFrame) -> DataFrame:
-        numbered = assign_dense_keys(df, order, name, 0, group=list(partition), single_task_rows=None)
-        return numbered.withColumn(name, F.col(name).cast("int"))
-
-    return _split_by_group_size(partition, hot_group_rows, lambda df: df.withColumn(name, F.row_number().over(w)), spread)
+    return group_ranks(partition, by, tie_break, dense=None, rank=None, number=name)

@@ -8,7 +8,10 @@ depends only on whether the table exists.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +47,8 @@ def load_customer_dimension(
     name = lake.table("gold", CUSTOMER_DIM)
     incoming = latest_per_key(silver_rows, ["customer_id"], latest_version_order())
     stored = read_table(spark, name) if table_exists(spark, name) else None
+    if stored is not None:
+        incoming = without_superseded(incoming, stored, ["customer_id"])
     dim = scd1_upsert(incoming, stored, "customer_id", CUSTOMER_SK, run_ts)
     return publish(spark, dim, name, lake.path("gold", CUSTOMER_DIM))
 
@@ -97,6 +102,20 @@ def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataF
     return lookup_keys(dedup_order_lines(silver_orders), customer_dim, products)
 
 
+def without_superseded(rows: DataFrame, stored: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Incoming rows, less those whose key is stored from a later delivery already.
+
+    A row that repeats its key's stored delivery keeps the stored values of the ``keep`` columns, so
+    loading a delivery again changes nothing.
+    """
+    old = stored.select(*[F.col(k).alias(f"__{k}") for k in (*keys, "batch_id", *keep)])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    joined = rows.join(old, same, "left").where("__batch_id IS NULL OR __batch_id <= batch_id")
+    again = F.coalesce(F.col("__batch_id") == F.col("batch_id"), F.lit(False))
+    kept = {k: F.when(again, F.col(f"__{k}")).otherwise(F.col(k)) for k in keep}
+    return joined.withColumns(kept).select(rows.columns) if keep else joined.select(rows.columns)
+
+
 def load_fact(
     spark: SparkSession, lake: Lakehouse, silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame
 ) -> str:
@@ -107,6 +126,8 @@ def load_fact(
     """
     rows = fact_rows(silver_orders, customer_dim, products)
     name = lake.table("gold", FACT)
+    if table_exists(spark, name):
+        rows = without_superseded(rows, read_table(spark, name), ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
     # fact_rows deduplicates on the merge key, so the source is unique by construction.
     return merge_partitions(
         spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, "Year", null_safe=True, check_keys=False
@@ -137,6 +158,13 @@ class Schedule:
         first = (F.col("batch_id") <= self.initial_through, self.initial_through)
         return [first] + [(F.col("batch_id") == b, b) for b in range(self.initial_through + 1, self.last + 1)]
 
+    def loads(self, deliveries: Iterable[int]) -> list[tuple[int, list[int]]]:
+        """The loads for the deliveries at hand: the last delivery of each load, and those it takes."""
+        known = sorted(deliveries)
+        first = [b for b in known if b <= self.initial_through]
+        later = [(b, [b]) for b in known if b > self.initial_through]
+        return ([(self.initial_through, first)] if first else []) + later
+
     def run_ts(self, delivery: int) -> dt.datetime:
         return quarter_start_after(delivery)
 

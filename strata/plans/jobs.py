@@ -19,7 +19,7 @@ from strata.operators.columns import drop_columns, rename_columns, select_alias
 from strata.operators.conform import conform
 from strata.operators.dedup import dedup_order_lines, latest_per_key, latest_version_order
 from strata.operators.quality import PRODUCT_RULES, expect_all_or_drop, rule_failure_counts
-from strata.operators.ranking import dense_rank_by, rank_by, row_number_by
+from strata.operators.ranking import dense_rank_by, group_ranks, rank_by, row_number_by
 from strata.plans import gold, reports, silver
 from strata.session import fresh_dir, fresh_namespace, use_utc
 from strata.sources import feeds
@@ -272,25 +272,25 @@ def count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def window_dense_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with their dense rank by amount within the order year."""
-    df = _silver_orders(spark, source_dir).transform(dense_rank_by())
+    df = _silver_orders(spark, source_dir).select(*ORDER_RANK_COLUMNS).transform(dense_rank_by())
     return df.select(*ORDER_RANK_COLUMNS, "flag")
 
 
 def window_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with their rank by amount within the order year."""
-    df = _silver_orders(spark, source_dir).transform(rank_by())
+    df = _silver_orders(spark, source_dir).select(*ORDER_RANK_COLUMNS).transform(rank_by())
     return df.select(*ORDER_RANK_COLUMNS, "rank_flag")
 
 
 def window_row_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines numbered by amount within the order year, ties broken."""
-    df = _silver_orders(spark, source_dir).transform(row_number_by(name="row_flag"))
+    df = _silver_orders(spark, source_dir).select(*ORDER_RANK_COLUMNS).transform(row_number_by(name="row_flag"))
     return df.select(*ORDER_RANK_COLUMNS, "row_flag")
 
 
 def window_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three ranking transforms stacked on silver orders."""
-    df = _silver_orders(spark, source_dir).transform(dense_rank_by()).transform(rank_by()).transform(row_number_by())
+    """All three ranks of silver orders by amount within the order year, in one pass."""
+    df = _silver_orders(spark, source_dir).select(*ORDER_RANK_COLUMNS).transform(group_ranks())
     return df.select(*ORDER_RANK_COLUMNS, "flag", "rank_flag", "row_number")
 
 

@@ -11,7 +11,7 @@ from strata.functions.catalog import define_discount_function, discount_call
 from strata.functions.text import email_domain, full_name
 from strata.functions.times import order_year, parse_order_time
 from strata.sources.rescue import RESCUED
-from strata.sources.tables import Lakehouse, overwrite_folder, read_path, register_external
+from strata.sources.tables import Lakehouse, publish, read_path
 
 log = logging.getLogger(__name__)
 
@@ -50,17 +50,15 @@ def discount_function_name(lake: Lakehouse) -> str:
 
 
 def publish_silver(spark: SparkSession, lake: Lakehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Replace silver table ``name`` in full, register it if missing, and read it back by path.
+    """Publish the next version of silver table ``name`` and read it back.
+
+    The version before stays intact until the new one is complete; new columns show up by name.
 
     The stored row count is reported in the log (a count over Parquet reads only file
     metadata).
     """
-    path = lake.path("silver", name)
-    overwrite_folder(rows, path)
     table = lake.table("silver", name)
-    register_external(spark, table, path)
-    spark.catalog.refreshTable(table)
-    stored = read_path(spark, path)
+    stored = read_path(spark, publish(spark, rows, table, lake.path("silver", name)))
     log.info("%s holds %d rows", table, stored.count())
     return stored
 

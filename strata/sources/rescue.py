@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 RESCUED = "_rescued_data"
 
 # Text that reads as a decimal number: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -31,17 +31,24 @@ def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
         return col
     if isinstance(source, T.StringType) and isinstance(target, _NUMERIC):
         return text_to_number(col, target)
-    return col.try_cast(target)
+    value = col.try_cast(target)
+    if isinstance(source, (T.StringType, T.ArrayType, T.MapType, T.StructType)):
+        return value
+    # A cast can lose a part (3.7 to 3, a time of day): the value fits only if casting back restores it.
+    return F.when(value.try_cast(source) == col, value)
 
 
 def widen_schema(bronze: T.StructType | None, landed: T.StructType) -> T.StructType:
-    """The bronze schema after a landing: known columns keep their type, new ones are appended."""
+    """The bronze schema after a landing: known columns keep their type, new ones are appended.
+
+    Names that differ only in case are one column, as they are for Spark.
+    """
     if bronze is None:
         fields = [f for f in landed.fields if f.name != RESCUED]
         return T.StructType([*fields, T.StructField(RESCUED, T.StringType(), True)])
-    known = {f.name for f in bronze.fields}
+    known = {f.name.lower() for f in bronze.fields}
     data = [f for f in bronze.fields if f.name != RESCUED]
-    added = [T.StructField(f.name, f.dataType, True) for f in landed.fields if f.name not in known]
+    added = [T.StructField(f.name, f.dataType, True) for f in landed.fields if f.name.lower() not in known]
     return T.StructType([*data, *added, T.StructField(RESCUED, T.StringType(), True)])
 
 
@@ -51,19 +58,20 @@ def fit_to_schema(df: DataFrame, bronze: T.StructType) -> DataFrame:
     Columns absent from ``df`` become NULL.  For each converted column, a non-NULL value
     that converts to NULL is recorded in ``_rescued_data`` as its text exactly as sent.
     """
-    landed = {f.name: f.dataType for f in df.schema.fields}
+    landed = {f.name.lower(): f.dataType for f in df.schema.fields}
     out: list[Column] = []
     rescued: list[Column] = []
     for field in bronze.fields:
         if field.name == RESCUED:
             continue
-        if field.name not in landed:
+        sent = landed.get(field.name.lower())
+        if sent is None:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         src = F.col(field.name)
-        value = convert(src, landed[field.name], field.dataType)
+        value = convert(src, sent, field.dataType)
         out.append(value.alias(field.name))
-        if landed[field.name] != field.dataType:
+        if sent != field.dataType:
             lost = src.isNotNull() & value.isNull()
             rescued.append(F.when(lost, src.cast("string")).alias(field.name))
     if rescued:

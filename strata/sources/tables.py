@@ -106,6 +106,15 @@ def new_version_path(base: str) -> str:
     return f"{base}/v-{uuid.uuid4().hex[:16]}"
 
 
+def widen_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    """Add the columns of ``schema`` that catalog table ``name`` does not have yet."""
+    known = {f.name.lower() for f in read_table(spark, name).schema.fields}
+    added = [f for f in schema.fields if f.name.lower() not in known]
+    if added:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, base: str) -> str:
     """Write ``df`` as the next version of table ``name`` kept under folder ``base``.
 
@@ -116,6 +125,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, base: str) -> str:
     path = new_version_path(base)
     df.write.mode("errorifexists").parquet(path)
     if table_exists(spark, name):
+        widen_table(spark, name, df.schema)
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
@@ -218,6 +228,7 @@ def merge_partitions(
         return publish_partitions(spark, source, name, base, column)
     if check_keys:
         check_unique_keys(source, keys)
+    widen_table(spark, name, source.schema)
     target = read_table(spark, name)
     src_keys = source.select(*keys)
     holding = target.select(*keys, column).join(src_keys, key_condition(target, src_keys, keys, null_safe), "left_semi")
@@ -227,7 +238,7 @@ def merge_partitions(
     if None in touched:
         in_touched = in_touched | F.col(column).isNull()
     existing = target.where(in_touched)
-    merged = merge_upsert(existing, source.select(*target.columns), keys, null_safe=null_safe, check_keys=False)
+    merged = merge_upsert(existing, source, keys, null_safe=null_safe, check_keys=False)
     return publish_partitions(spark, merged, name, base, column, touched)
 
 

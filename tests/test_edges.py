@@ -84,3 +84,19 @@ def test_positions_break_count_ties_by_domain_with_null_last(spark):
     )
     got = [(r.position, r.domain) for r in positioned(counts, "total_customers").orderBy("position").collect()]
     assert got == [(1, "c.example"), (2, "A.example"), (3, "b.example"), (4, None), (5, "a.example ")]
+
+
+def test_values_that_a_cast_would_change_are_rescued(spark):
+    from pyspark.sql import types as T
+
+    from strata.sources.rescue import RESCUED, fit_to_schema, widen_schema
+
+    bronze = widen_schema(None, T.StructType.fromDDL("n int, day date, price double"))
+    landed = spark.sql(
+        "SELECT 3.7D AS n, timestamp'2024-01-02 10:00:00' AS day, '12.5\\n' AS Price "
+        "UNION ALL SELECT 3D, timestamp'2024-01-02 00:00:00', '12.5'"
+    )
+    assert widen_schema(bronze, landed.schema) == bronze
+    lost, kept = fit_to_schema(landed, bronze).orderBy("n").collect()
+    assert (lost.n, lost.day, lost.price) == (None, None, None) and all(k in lost[RESCUED] for k in ("3.7", "10:00", "12.5"))
+    assert (kept.n, str(kept.day), kept.price, kept[RESCUED]) == (3, "2024-01-02", 12.5, None)

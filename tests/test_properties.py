@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from strata.operators import assign_dense_keys, dense_rank_by, rank_by, row_number_by, scd2_history
+from strata.operators import assign_dense_keys, dense_rank_by, group_ranks, rank_by, row_number_by, scd2_history
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -20,14 +20,8 @@ def test_ranks_match_brute_force(spark, rows, parts):
     data = [(i, y, a) for i, (y, a) in enumerate(rows)]
     df = spark.createDataFrame(data, "order_id long, Year int, total_amount double").repartition(parts)
     df = df.withColumn("line_no", F.lit(1)).withColumn("updated_at", F.lit(None).cast("timestamp")).withColumn("batch_id", F.lit(1))
-    # hot_group_rows=0 makes every year a hot group, so the distributed path is checked too
-    for hot in (None, 0):
-        out = (
-            df.transform(dense_rank_by(hot_group_rows=hot))
-            .transform(rank_by(hot_group_rows=hot))
-            .transform(row_number_by(hot_group_rows=hot))
-            .collect()
-        )
+    stacked = df.transform(dense_rank_by()).transform(rank_by()).transform(row_number_by())
+    for out in (stacked.collect(), df.transform(group_ranks()).collect()):
         _check_ranks({r.order_id: (r.flag, r.rank_flag, r.row_number) for r in out}, data)
 
 
@@ -47,9 +41,8 @@ def _check_ranks(got, data):
 @given(st.sets(st.integers(-50, 50), min_size=0, max_size=30), st.integers(1, 6), st.integers(0, 9))
 def test_dense_keys_are_ranks_whatever_the_partitioning(spark, ids, parts, start):
     df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(parts)
-    for limit in (None, 1_000_000):  # distributed and single-task numbering
-        got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", start, single_task_rows=limit).collect()}
-        assert got == {i: start + n + 1 for n, i in enumerate(sorted(ids))}
+    got = {r.id: r.k for r in assign_dense_keys(df, ["id"], "k", start).collect()}
+    assert got == {i: start + n + 1 for n, i in enumerate(sorted(ids))}
 
 
 def _t(n):
