@@ -243,6 +243,12 @@ def rebuild_customer_dimension(silver_customers: DataFrame, schedule: Schedule)
     )
 
 
+def finished_lines(silver_orders: DataFrame, schedule: Schedule) -> DataFrame:
+    """The order lines that the fact holds after every scheduled load, with their load in ``__load``."""
+    lines = silver_orders.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
+    return latest_per_key(lines, ORDER_LINE_KEY, [F.col("__load").desc(), *order_line_order()])
+
+
 def rebuild_fact(
     silver_orders: DataFrame, customer_dim: DataFrame, product_changes: DataFrame, schedule: Schedule
 ) -> DataFrame:
@@ -254,8 +260,7 @@ def rebuild_fact(
     dimension at or before that load's run, the product id once a rule-passing row of
     the product has been delivered.
     """
-    lines = silver_orders.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
-    picked = latest_per_key(lines, ORDER_LINE_KEY, [F.col("__load").desc(), *order_line_order()])
+    picked = finished_lines(silver_orders, schedule)
     cust = customer_dim.select(
         F.col("customer_id").alias("__cid"), F.col(CUSTOMER_SK).alias("__ck"), F.col("create_date").alias("__created")
     )

@@ -405,6 +405,6 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each fact row with the product version and price valid at its order time."""
-    _, fact = _rebuilt_star(spark, source_dir)
-    return reports.price_as_of_order(fact, scd2_apply_changes(spark, source_dir))
+    """Each line of the finished fact with the product version and price valid at its order time."""
+    lines = gold.finished_lines(_silver_orders(spark, source_dir), gold.Schedule())
+    return reports.price_as_of_order(lines, scd2_apply_changes(spark, source_dir))
