@@ -8,7 +8,7 @@ depends only on whether the table exists.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -142,6 +142,53 @@ def read_fact(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return fact.select(*cols[:at], "Year", *cols[at:])
 
 
+def repair_fact_keys(spark: SparkSession, lake: Lakehouse, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
+    """Fill the fact's missing keys whose customer or product has arrived since; return the rows that gained one.
+
+    Keys already held stay.  The repaired rows are stored first, and then merged into the years that hold
+    them; a second repair finds nothing.
+    """
+    name, repairs = lake.table("gold", FACT), lake.table("gold", "fact_repairs")
+    fact = read_table(spark, name)
+    lacking = fact.where(F.col(CUSTOMER_SK).isNull() | F.col(PRODUCT_SK).isNull())
+    held = {k: F.col(f"__{k}") for k in (CUSTOMER_SK, PRODUCT_SK)}
+    found = lookup_keys(lacking.withColumnsRenamed({k: f"__{k}" for k in held}), customer_dim, products)
+    gained = {
+        "customer_repaired": held[CUSTOMER_SK].isNull() & F.col(CUSTOMER_SK).isNotNull(),
+        "product_repaired": held[PRODUCT_SK].isNull() & F.col(PRODUCT_SK).isNotNull(),
+    }
+    flagged = found.withColumns(gained).where("customer_repaired OR product_repaired")
+    repaired = flagged.withColumns({k: F.coalesce(old, k) for k, old in held.items()})
+    publish(spark, repaired.select(*fact.columns, *gained), repairs, lake.path("gold", "fact_repairs"))
+    stored = read_table(spark, repairs)
+    merge_partitions(
+        spark, stored.select(fact.columns), name, lake.path("gold", FACT), ORDER_LINE_KEY, "Year", null_safe=True, check_keys=False
+    )
+    return stored.select(*ORDER_LINE_KEY, CUSTOMER_SK, PRODUCT_SK, *gained)
+
+
+def fact_years(spark: SparkSession, lake: Lakehouse, delivery: int) -> DataFrame:
+    """Each order year the fact holds now: its rows, those of one delivery, and the files' folder."""
+    fact = read_table(spark, lake.table("gold", FACT))
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+    return fact.select("Year", "batch_id", folder.alias("folder")).groupBy("Year").agg(
+        F.count("*").alias("row_count"), F.count_if(F.col("batch_id") == delivery).alias("delivered"), F.max("folder").alias("folder")
+    )
+
+
+def rewritten_years(before: DataFrame, after: DataFrame, delivery: int) -> DataFrame:
+    """The order years that a merge wrote anew, told by their folders, with their rows before and after."""
+    old = before.select(F.col("Year").alias("__year"), F.col("row_count").alias("__rows"), F.col("folder").alias("__folder"))
+    both = after.join(old, F.col("Year").eqNullSafe(F.col("__year")), "full")
+    return both.where(~F.col("folder").eqNullSafe(F.col("__folder"))).select(
+        F.lit(delivery).alias("batch_id"),
+        F.coalesce("Year", "__year").alias("Year"),
+        F.coalesce("__rows", F.lit(0)).alias("rows_before"),
+        F.coalesce("row_count", F.lit(0)).alias("rows_after"),
+        F.coalesce("delivered", F.lit(0)).alias("rows_merged"),
+    )
+
+
 # --- delivery replay ------------------------------------------------------------------
 
 
@@ -188,12 +235,13 @@ def replay_star(
     product_changes: DataFrame,
     schedule: Schedule,
     through: int | None = None,
+    after_load: Callable[[int], None] | None = None,
 ) -> None:
     """Load the customer dimension and the order fact delivery by delivery.
 
     For each run the customer dimension is loaded first; the fact then looks up keys in
     the dimension as it stands after that run, and product keys among products known up
-    to that delivery.
+    to that delivery.  ``after_load`` is called with each delivery once it is loaded.
     """
     lake.create_layers(spark, ["gold"])
     dim_name = lake.table("gold", CUSTOMER_DIM)
@@ -203,6 +251,8 @@ def replay_star(
         load_customer_dimension(spark, lake, silver_customers.where(rows), schedule.run_ts(delivery))
         known_products = product_keys(product_changes.where(F.col("batch_id") <= delivery))
         load_fact(spark, lake, silver_orders.where(rows), read_table(spark, dim_name), known_products)
+        if after_load is not None:
+            after_load(delivery)
 
 
 # --- one-pass rebuild ---------------------------------------------------------------

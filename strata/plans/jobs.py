@@ -8,6 +8,9 @@ runs never see each other's tables.  Every job works on whole feeds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,7 +305,13 @@ def top_orders_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- gold ------------------------------------------------------------------------------
 
 
-def _replayed_star(spark: SparkSession, source_dir: str, purpose: str, through: int | None = None) -> Lakehouse:
+def _replayed_star(
+    spark: SparkSession,
+    source_dir: str,
+    purpose: str,
+    through: int | None = None,
+    after_load: Callable[[Lakehouse, int], None] | None = None,
+) -> Lakehouse:
     use_utc(spark)
     lake = _lakehouse(spark, purpose)
     gold.replay_star(
@@ -313,6 +322,7 @@ def _replayed_star(spark: SparkSession, source_dir: str, purpose: str, through:
         feeds.product_changes(spark, source_dir),
         gold.Schedule(),
         through=through,
+        after_load=partial(after_load, lake) if after_load else None,
     )
     return lake
 
@@ -406,5 +416,46 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_price_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line of the finished fact with the product version and price valid at its order time."""
-    lines = gold.finished_lines(_silver_orders(spark, source_dir), gold.Schedule())
-    return reports.price_as_of_order(lines, scd2_apply_changes(spark, source_dir))
+    return reports.price_as_of_order(_finished_lines(spark, source_dir), scd2_apply_changes(spark, source_dir))
+
+
+def fact_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that gain a key because their customer or product arrived after the order."""
+    lake = _replayed_star(spark, source_dir, "fact_key_repair")
+    customers = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
+    return gold.repair_fact_keys(spark, lake, customers, gold.product_keys(feeds.product_changes(spark, source_dir)))
+
+
+def fact_partitions_touched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order years that each delivery's fact merge rewrote, with their rows before and after."""
+    states: dict[int, DataFrame] = {}
+
+    def remember(lake: Lakehouse, delivery: int) -> None:
+        states[delivery] = gold.fact_years(spark, lake, delivery).checkpoint()
+
+    _replayed_star(spark, source_dir, "fact_partitions", after_load=remember)
+    loads = sorted(states)
+    changes = [gold.rewritten_years(states[a], states[b], b) for a, b in zip(loads, loads[1:])]
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _finished_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order lines of the finished fact; reports that use no dimension key need no lookups."""
+    return gold.finished_lines(_silver_orders(spark, source_dir), gold.Schedule())
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each starting quarter order again in later quarters."""
+    return reports.customer_retention(_finished_lines(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than chance."""
+    return reports.products_bought_together(_finished_lines(spark, source_dir))
+
+
+def rejected_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values the source systems sent that the layers drop, blank out or set aside."""
+    use_utc(spark)
+    names = (feeds.ORDERS, feeds.PRODUCTS, feeds.PRODUCTS_V2, feeds.CUSTOMERS)
+    return reports.rejected_values(*[feeds.read_feed(spark, source_dir, name) for name in names])

@@ -412,3 +412,89 @@ FROM order_feed o
 LEFT JOIN customer_keys c ON o.customer_id = c.customer_id
 LEFT JOIN product_keys p ON o.product_id = p.product_id
 """
+
+_FINISHED_FACT = FACT_CTE.replace("{last_load}", "16")
+
+REPAIRED_FACT_KEYS = f"""
+WITH {_FINISHED_FACT}
+SELECT f.order_id, f.customer_id, f.product_id, k.sk AS "DimCustomerKey", p.product_id AS dim_product_id,
+       f."DimCustomerKey" IS NULL AND k.sk IS NOT NULL AS customer_repaired,
+       f.dim_product_id IS NULL AND p.product_id IS NOT NULL AS product_repaired
+FROM fact f
+LEFT JOIN customer_keys k ON f.customer_id = k.customer_id
+LEFT JOIN product_loads p ON f.product_id = p.product_id
+WHERE (f."DimCustomerKey" IS NULL AND k.sk IS NOT NULL) OR (f.dim_product_id IS NULL AND p.product_id IS NOT NULL)
+"""
+
+# A key's row of one load is in the fact until the next load that carries the key.
+FACT_YEARS_PER_MERGE = f"""
+WITH {SILVER_ORDERS_CTE},
+loaded AS (
+  SELECT *, lead(load) OVER (PARTITION BY order_id, customer_id, product_id ORDER BY load) AS replaced FROM (
+    SELECT *, {_LOAD} AS load,
+           row_number() OVER (PARTITION BY order_id, customer_id, product_id, {_LOAD}
+                              ORDER BY updated_at DESC, batch_id DESC, total_amount DESC NULLS LAST,
+                                       quantity DESC NULLS LAST, line_no) AS rn
+    FROM silver_orders)
+  WHERE rn = 1
+)
+SELECT CAST(b AS INTEGER) AS batch_id, "Year",
+       count(*) FILTER (load < b AND (replaced IS NULL OR replaced >= b)) AS rows_before,
+       count(*) FILTER (load <= b AND (replaced IS NULL OR replaced > b)) AS rows_after,
+       count(*) FILTER (load = b) AS rows_merged
+FROM loaded, range(9, 17) r(b)
+GROUP BY ALL
+HAVING count(*) FILTER (load = b OR replaced = b) > 0
+"""
+
+RETENTION_PER_COHORT = f"""
+WITH {_FINISHED_FACT},
+active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('quarter', order_date) AS DATE) AS quarter
+  FROM fact WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(quarter) AS cohort_quarter FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_quarter, count(*) AS cohort_size FROM cohorts GROUP BY cohort_quarter)
+SELECT cohort_quarter, CAST(date_diff('quarter', cohort_quarter, quarter) AS INTEGER) AS quarters_since,
+       count(*) AS customers, cohort_size, count(*) / cohort_size AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_quarter)
+GROUP BY cohort_quarter, quarter, cohort_size
+"""
+
+PRODUCT_PAIRS = f"""
+WITH {_FINISHED_FACT},
+items AS (SELECT DISTINCT order_id, product_id FROM fact WHERE product_id IS NOT NULL),
+each AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM items) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN each a ON product_a = a.product_id JOIN each b ON product_b = b.product_id
+"""
+
+REJECTED_SOURCE_VALUES = f"""
+WITH rejected AS (
+  SELECT 'orders' AS dataset, 'order_date' AS column_name, order_date AS value, batch_id
+  FROM order_feed WHERE order_date IS NOT NULL AND {_ORDER_TS} IS NULL
+  UNION ALL
+  SELECT 'products', 'price', price, batch_id FROM product_feed_v2
+  WHERE price IS NOT NULL AND NOT regexp_full_match(trim(price), '[+-]?[0-9]+([.][0-9]+)?')
+  UNION ALL
+  SELECT 'products', 'product_id', NULL, batch_id
+  FROM (SELECT product_id, batch_id FROM product_feed UNION ALL SELECT product_id, batch_id FROM product_feed_v2)
+  WHERE product_id IS NULL
+  UNION ALL
+  SELECT 'products', 'product_name', NULL, batch_id
+  FROM (SELECT product_name, batch_id FROM product_feed UNION ALL SELECT product_name, batch_id FROM product_feed_v2)
+  WHERE product_name IS NULL
+  UNION ALL
+  SELECT 'customers', 'signup_date', signup_date, batch_id FROM shopper_feed
+  WHERE signup_date IS NOT NULL AND (NOT regexp_full_match(signup_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                     OR try_strptime(signup_date, '%Y-%m-%d') IS NULL)
+)
+SELECT dataset, column_name, value, count(*) AS row_count, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
+FROM rejected GROUP BY ALL
+"""

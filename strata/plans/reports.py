@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from strata.functions.times import parse_order_time
 from strata.operators.asof import as_of_lookup
+from strata.operators.conform import conform_column
 from strata.operators.dedup import latest_per_key
 from strata.operators.keys import assign_dense_keys
 from strata.plans.gold import CUSTOMER_SK, PRODUCT_SK
+from strata.sources.rescue import text_to_number
 
 
 def count_per_domain(customers: DataFrame, name: str = "total_customers", counted: str = "customer_id") -> DataFrame:
@@ -82,8 +88,6 @@ def delivery_quality(order_lines: DataFrame, first_year: int = 2021) -> DataFram
     Aggregates only: exact-content groups are counted map-side first, and the content
     comparison is an equi-join on the distinct (content, delivery) pairs.
     """
-    from strata.functions.times import parse_order_time
-
     content = [c for c in order_lines.columns if c != "batch_id"]
     per_copy = order_lines.groupBy(*content, "batch_id").agg(F.count(F.lit(1)).alias("__n"))
     first = per_copy.groupBy(*content).agg(F.min("batch_id").alias("__first"))
@@ -149,3 +153,79 @@ def top_lines_per_year(silver_orders: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("Year", F.col("rank").cast("int").alias("rank"), "order_id", "line_no", "customer_id", "total_amount")
     )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Customers of each starting quarter who order again in later quarters.
+
+    A customer's cohort is the quarter of the earliest order.  A customer's quarters are gathered as a
+    set, which partial aggregation keeps short however often a customer orders.
+    """
+    ordered = fact.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    quarters = ordered.groupBy("customer_id").agg(
+        F.collect_set(F.trunc(F.col("order_date").cast("date"), "quarter")).alias("quarters")
+    )
+    active = quarters.select(F.array_min("quarters").alias("cohort_quarter"), F.explode("quarters").alias("quarter"))
+    since = (F.months_between("quarter", "cohort_quarter") / 3).cast("int")
+    counts = active.groupBy("cohort_quarter", since.alias("quarters_since")).agg(F.count("*").alias("customers"))
+    first = F.max(F.when(F.col("quarters_since") == 0, F.col("customers")))
+    sized = counts.withColumn("cohort_size", first.over(Window.partitionBy("cohort_quarter")))
+    return sized.withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than chance.
+
+    Pairs are formed inside one order, whose few lines bound them, and counted before the shuffle, so a
+    product in very many orders costs one row per partner and task.
+    """
+    orders = fact.where("product_id IS NOT NULL").groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("products")
+    )
+    later = lambda i: F.slice("products", i + 2, F.size("products"))
+    pairs = F.transform("products", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    together = (
+        orders.select(F.explode(F.flatten(pairs)).alias("pair"))
+        .groupBy(F.col("pair.a").alias("product_a"), F.col("pair.b").alias("product_b"))
+        .agg(F.count("*").alias("orders_together"))
+    )
+    each = orders.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    all_orders = orders.agg(F.count("*")).scalar()
+    return (
+        together.join(each.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(each.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b")
+        .withColumn("lift", F.col("orders_together") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    )
+
+
+def _rejections(rows: DataFrame, dataset: str, tests: dict[str, Column]) -> DataFrame:
+    """One row per value of ``rows`` that its column's test rejects."""
+    found = [
+        F.when(test, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for c, test in tests.items()
+    ]
+    each = rows.select("batch_id", F.explode(F.array_compact(F.array(*found))).alias("r"))
+    return each.select(F.lit(dataset).alias("dataset"), "r.column_name", "r.value", "batch_id")
+
+
+def rejected_values(orders: DataFrame, products: DataFrame, later_products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Values the sources sent that the layers drop, blank out or set aside, with the deliveries carrying them.
+
+    Rejected are order times and signup dates that are no such time or date, prices of the later product
+    layout that are no number, and missing product ids and names.  Each feed is scanned once.
+    """
+    unread = lambda c, value: F.col(c).isNotNull() & value.isNull()
+    missing = {c: F.col(c).isNull() for c in ("product_id", "product_name")}
+    date = conform_column(F.col("signup_date"), T.StringType(), T.DateType())
+    parts = [
+        _rejections(orders, "orders", {"order_date": unread("order_date", parse_order_time("order_date"))}),
+        _rejections(products, "products", missing),
+        _rejections(
+            later_products, "products", {**missing, "price": unread("price", text_to_number(F.col("price"), T.DoubleType()))}
+        ),
+        _rejections(customers, "customers", {"signup_date": unread("signup_date", date)}),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "column_name", "value").agg(
+        F.count("*").alias("row_count"), F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
+    )

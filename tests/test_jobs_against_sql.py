@@ -49,6 +49,11 @@ CASES = [
     (jobs.customer_history, ref.CUSTOMER_HISTORY),
     (jobs.delivery_quality, ref.ORDER_DELIVERY_QUALITY),
     (jobs.star_key_lookup, ref.ORDER_LINES_WITH_KEYS),
+    (jobs.fact_key_repair, ref.REPAIRED_FACT_KEYS),
+    (jobs.fact_partitions_touched, ref.FACT_YEARS_PER_MERGE),
+    (jobs.customer_retention, ref.RETENTION_PER_COHORT),
+    (jobs.products_bought_together, ref.PRODUCT_PAIRS),
+    (jobs.rejected_values, ref.REJECTED_SOURCE_VALUES),
 ]
 
 
