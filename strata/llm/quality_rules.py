@@ -79,7 +79,8 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qual
             [pa.array(used), pa.array(totals[0, used]), pa.array(totals[1, used])], names=["bucket", "corpus", "trusted"]
         )
 
-    chosen = trusted.select(F.col("doc_id").alias("__trusted")).where("__trusted IS NOT NULL").distinct()
+    # The list of trusted documents grows with the corpus, so it is never broadcast.
+    chosen = trusted.select(F.col("doc_id").alias("__trusted")).where("__trusted IS NOT NULL").distinct().hint("merge")
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("__trusted"), "left")
     marked = marked.select(F.col("text").cast("string"), F.col("__trusted").isNotNull().alias("good"))
     counts = marked.mapInArrow(count, "bucket long, corpus long, trusted long").groupBy("bucket").sum("corpus", "trusted")
