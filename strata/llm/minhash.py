@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.graph import connected_components
-from strata.llm.text import random_words, shingle_sets
+from strata.llm.text import map_texts, random_words, shingle_sets
 from strata.session import ensure_checkpoint_dir
 
 
@@ -239,7 +239,7 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     ensure_checkpoint_dir(docs.sparkSession)
     schema = "doc_id long, n_shingles long, k1 long, k2 long, signature binary, keys array<long>"
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = known.mapInArrow(_signatures(settings), schema).checkpoint()
+    sets = map_texts(known, _signatures(settings), schema).checkpoint()
 
     # Exact copies: the least doc_id of each different set stands for all of them.
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")

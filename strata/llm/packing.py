@@ -22,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import string_buffers
+from strata.llm.text import map_texts, string_buffers
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def token_rows(docs: DataFrame, tokenizer_file: str, settings: Packing = Packing
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ROW.types)] if rows else [pa.array([], t) for t in _ROW.types], schema=_ROW)
 
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return known.mapInArrow(run, "doc_id long, start long, length long, doc_tokens long, crc long, ids binary")
+    return map_texts(known, run, "doc_id long, start long, length long, doc_tokens long, crc long, ids binary")
 
 
 _ROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("crc", pa.int64()), ("ids", pa.binary())])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.fm_index import FMIndex, repeated_windows
-from strata.llm.text import Words, range_hashes, shingle_hashes, word_hashes, words_of
+from strata.llm.text import Words, map_texts, range_hashes, shingle_hashes, word_hashes, words_of
 from strata.session import ensure_checkpoint_dir
 
 
@@ -162,7 +162,7 @@ def find_repeated_passages(rows: DataFrame, settings: RepeatedPassages = Repeate
     ``rows`` has a number ``row`` for each text and the ``text``; equal numbers mean equal rows.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    listed = rows.mapInArrow(_list_segments(settings), "row long, anchor long, first long, windows long, content long")
+    listed = map_texts(rows, _list_segments(settings), "row long, anchor long, first long, windows long, content long")
     often = listed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     found = listed.join(often, "anchor").checkpoint()
     kinds = found.groupBy("anchor", "content", "windows").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.byte_network import Shape, chunks_of, initial_weights, score_documents, train
-from strata.llm.text import row_groups, string_buffers
+from strata.llm.text import map_texts, row_groups, string_buffers
 
 #: Labelled documents used for fitting at most.  More change held-out accuracy little, and the
 #: bound keeps what the driver holds independent of the corpus.
@@ -60,4 +60,4 @@ def score_quality(docs: DataFrame, weights: dict[str, np.ndarray], shape: Shape
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))], names=["doc_id", "score"])
 
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return known.mapInArrow(run, "doc_id long, score double")
+    return map_texts(known, run, "doc_id long, score double")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import row_groups, shingle_hashes, string_buffers, word_hashes, words_of
+from strata.llm.text import map_texts, row_groups, shingle_hashes, string_buffers, word_hashes, words_of
 
 _IS_SYMBOL = np.zeros(256, dtype=np.int64)
 _IS_SYMBOL[list(b"#*$%&|<>")] = 1
@@ -83,7 +83,7 @@ def ngram_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Qual
     chosen = trusted.select(F.col("doc_id").alias("__trusted")).where("__trusted IS NOT NULL").distinct().hint("merge")
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("__trusted"), "left")
     marked = marked.select(F.col("text").cast("string"), F.col("__trusted").isNotNull().alias("good"))
-    counts = marked.mapInArrow(count, "bucket long, corpus long, trusted long").groupBy("bucket").sum("corpus", "trusted")
+    counts = map_texts(marked, count, "bucket long, corpus long, trusted long").groupBy("bucket").sum("corpus", "trusted")
     totals = np.ones((2, size))
     for bucket, corpus, good in counts.collect():
         totals[:, bucket] += corpus, good
@@ -158,7 +158,7 @@ def apply_quality_rules(docs: DataFrame, ratios: np.ndarray, rules: QualityRules
 
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = ", ".join(f"{n} long" for n in STATISTICS)
-    return known.mapInArrow(run, f"doc_id long, {counts}, base_failed boolean, kept boolean, ratio double")
+    return map_texts(known, run, f"doc_id long, {counts}, base_failed boolean, kept boolean, ratio double")
 
 
 def keep_good_documents(docs: DataFrame, ratios: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -170,4 +170,4 @@ def keep_good_documents(docs: DataFrame, ratios: np.ndarray, rules: QualityRules
             _, kept = _verdict(_measure(batch.column(at), ratios, rules), rules)
             yield batch.filter(pa.array(kept))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)

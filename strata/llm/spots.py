@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import mix, random_words, word_hashes, words_of
+from strata.llm.text import map_texts, mix, random_words, word_hashes, words_of
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = """
@@ -172,4 +172,4 @@ def fingerprint_documents(docs: DataFrame, settings: SpotSettings = SpotSettings
         "doc_id long, n_chars long, edited_text string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
     )
-    return with_next_document(docs).mapInArrow(_describe(settings), schema)
+    return map_texts(with_next_document(docs), _describe(settings), schema)

@@ -7,22 +7,36 @@ document costs no Python objects and texts of any length are taken whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Texts are taken in groups of about so many bytes; a longer text is a group of its own.
 GROUP_BYTES = 4 << 20
 #: Words are hashed in blocks of so many bytes, which bounds the temporary arrays.
 BLOCK_BYTES = 1 << 19
+#: Rows go to Python in batches of about so many bytes, or one longer row.
+BATCH_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1
 
 
+def map_texts(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: object
+) -> DataFrame:
+    """``rows.mapInArrow(run, schema)`` in batches of about ``BATCH_BYTES``, for the rest of the session.
+
+    Spark's usual batches hold up to 64 MB of text, which both the JVM and Python keep several times.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(run, schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(33))
