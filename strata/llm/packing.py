@@ -38,7 +38,7 @@ class Packing:
 
 
 #: Words whose token ids a Python worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 
 

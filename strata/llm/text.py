@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Texts are taken in groups of about so many bytes; a longer text is a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 #: Words are hashed in blocks of so many bytes, which bounds the temporary arrays.
 BLOCK_BYTES = 1 << 19
 #: Rows go to Python in batches of about so many bytes, or one longer row.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1
 
