@@ -26,7 +26,7 @@ from strata.operators.ranking import dense_rank_by, group_ranks, rank_by, row_nu
 from strata.plans import gold, reports, silver
 from strata.session import fresh_dir, fresh_namespace, use_utc
 from strata.sources import feeds
-from strata.sources.tables import Lakehouse, read_table, save_as_table
+from strata.sources.tables import Lakehouse, read_table, record_failures, save_as_table
 
 FREE_MAIL_HOSTS = ["quickmail.example", "postbox.example", "webmail.example"]
 
@@ -190,12 +190,14 @@ def _silver_product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def expect_all_or_drop_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product rows passing both product rules; failures per rule are observed."""
-    from pyspark.sql import Observation
-
-    observation = Observation("product_rules")
-    kept = expect_all_or_drop(_silver_product_rows(spark, source_dir), PRODUCT_RULES, observation)
-    return kept.select("product_id", "product_name", "brand", "updated_at", "batch_id")
+    """Product rows passing both product rules; the table ``product_failures`` keeps what each rule rejected."""
+    rows = _silver_product_rows(spark, source_dir)
+    counts = {r.rule: r.failed_rows for r in rule_failure_counts(rows, PRODUCT_RULES).collect()}
+    lake = _lakehouse(spark, "expect_all_or_drop")
+    lake.create_layers(spark, ["silver"])
+    failures = {rule: counts[rule] for rule in PRODUCT_RULES}
+    record_failures(spark, failures, lake.table("silver", "product_failures"), lake.path("silver", "product_failures"))
+    return expect_all_or_drop(rows, PRODUCT_RULES).select("product_id", "product_name", "brand", "updated_at", "batch_id")
 
 
 def quality_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ failed run leaves the table as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +92,15 @@ def save_as_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
 
 
+def record_failures(spark: SparkSession, failures: Mapping[str, int], name: str, path: str) -> None:
+    """Add one run's rejected rows per quality rule to table ``name``: ``run, rule, failed_rows``."""
+    run = uuid.uuid4().hex[:16]
+    rows = [(run, rule, n) for rule, n in failures.items()]
+    spark.createDataFrame(rows, "run string, rule string, failed_rows long").coalesce(1).write.mode("append").parquet(path)
+    register_external(spark, name, path)
+    spark.catalog.refreshTable(name)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

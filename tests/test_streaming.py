@@ -86,4 +86,6 @@ def test_streamed_history_places_late_change(spark, scratch_dir):
     )
     assert got == [("A", 1, 2, False), ("A", 3, None, True), ("B", 2, 3, False)]
     assert flow.failures == {"rule1": 1, "rule2": 1}
+    stored = spark.read.table(f"{flow.stage_name}_failures").groupBy("rule").sum("failed_rows").collect()
+    assert dict(map(tuple, stored)) == flow.failures
     assert abs(flow.history().first().discounted_price - 0.9) < 1e-12
