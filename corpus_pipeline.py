@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.minhash import keep_one_per_component
 from strata.llm.mixing import apply_mix
-from strata.llm.packing import pack_documents
+from strata.llm.packing import Packing, pack_documents
 from strata.llm.privacy import remove_personal_data
 from strata.llm.quality_rules import keep_good_documents, ngram_ratios
 from strata.llm.queries import default_tokenizer
@@ -41,7 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Pack all tokens into sequences of at most 4096 beside similar documents."""
-    return pack_documents(docs, default_tokenizer())
+    # Python workers still hold memory from the earlier stages, so they remember fewer words.
+    return pack_documents(docs, default_tokenizer(), Packing(remembered_words=500_000))
 
 
 STAGES = [

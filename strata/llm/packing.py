@@ -35,15 +35,15 @@ class Packing:
     query_terms: int = 48
     saturation: float = 1.2
     length_weight: float = 0.75
+    #: Words whose token ids a Python worker remembers at most; beyond that it starts anew.
+    remembered_words: int = 1_000_000
 
 
-#: Words whose token ids a Python worker remembers at most; beyond that it starts anew.
-REMEMBERED_WORDS = 500_000
 _PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(path: str) -> Callable[[bytes], bytes]:
+def _word_encoder(path: str, remembered_words: int) -> Callable[[bytes], bytes]:
     """Token ids (unsigned 16 or 32 bits) of a text, put together word by word.
 
     Holds for tokenizers that drop white space, as their tokens never span two words.  Words that
@@ -75,7 +75,7 @@ def _word_encoder(path: str) -> Callable[[bytes], bytes]:
         words = (text if any(token in lowered for token in special) else lowered).split()
         missing = set(words).difference(known)
         if missing:
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > remembered_words:
                 known.clear()
                 missing = set(words)
             learn(missing)
@@ -100,7 +100,7 @@ def token_rows(docs: DataFrame, tokenizer_file: str, settings: Packing = Packing
         from tokenizers import Tokenizer
 
         kind = _id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
-        encode = _word_encoder(tokenizer_file)
+        encode = _word_encoder(tokenizer_file, settings.remembered_words)
         last = np.array([settings.end_of_text], kind).tobytes()
         for batch in batches:
             data, offsets = string_buffers(batch.column(1))
