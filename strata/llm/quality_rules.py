@@ -2,7 +2,8 @@
 
 Resemblance is the log-likelihood ratio of a text's hashed byte n-grams between two
 multinomials, one counted over trusted documents and one over the whole corpus, divided by the
-number of n-grams.  A text stays when the trusted distribution explains it at least as well.
+number of n-grams.  Both give every language the same weight.  A text stays when the trusted
+distribution explains it about as well.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text import map_texts, row_groups, shingle_hashes, string_buffers, word_hashes, words_of
+from strata.session import ensure_checkpoint_dir
 
+#: A task holds the counts of about so many strata at once.
+_HELD_STRATA = 32
 _IS_SYMBOL = np.zeros(256, dtype=np.int64)
 _IS_SYMBOL[list(b"#*$%&|<>")] = 1
 
@@ -30,7 +34,10 @@ class QualityRules:
 
     gram: int = 4
     bucket_bits: int = 16
-    least_ratio: float = 0.0
+    #: Below 0, as the corpus counts hold each text itself and the trusted ones mostly do not.
+    least_ratio: float = -0.03
+    #: Columns whose values have n-grams of their own; those that the documents lack are left out.
+    strata: tuple[str, ...] = ("lang",)
     least_words: int = 20
     repeat_window: int = 8
     most_repeat_percent: int = 30
@@ -50,46 +57,76 @@ def _inner(offsets: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, np.nda
     return offsets[:-1], np.maximum(offsets[1:] - rules.gram + 1, offsets[:-1])
 
 
-def ngram_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
-    """Log-likelihood ratio of each n-gram bucket: trusted documents against the whole corpus.
-
-    ``trusted`` lists the doc_ids of trusted documents.  Each task adds up its rows before the
-    shuffle; the result has one number per bucket, however large the corpus is.  Counts are
-    smoothed by one.  Without trusted documents all ratios are zero.
-    """
+def _count_buckets(rules: QualityRules):
+    """Occurrences of each n-gram bucket per stratum: in all rows, and in trusted ones."""
     size = 1 << rules.bucket_bits
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size), dtype=np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+
+        def listed() -> Iterator[pa.RecordBatch]:
+            for name, (rest, good) in totals.items():
+                used = np.flatnonzero(rest + good)
+                columns = [pa.array([name] * len(used), pa.string()), *map(pa.array, (used, (rest + good)[used], good[used]))]
+                yield pa.RecordBatch.from_arrays(columns, names=["stratum", "bucket", "corpus", "trusted"])
+            totals.clear()
+
         for batch in batches:
             data, offsets = string_buffers(batch.column(0))
-            good = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            good = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            strata = batch.column(2).dictionary_encode()
+            names, codes = strata.dictionary.to_pylist(), strata.indices.to_numpy()
             for first, last in row_groups(offsets):
                 found = _buckets(data[offsets[first] : offsets[last]], rules)
                 begins, ends = _inner(offsets[first : last + 1] - offsets[first], rules)
-                depth = np.zeros((2, len(found) + 1), dtype=np.int8)
-                begins, ends = np.minimum(begins, len(found)), np.minimum(ends, len(found))
-                for side, rows in ((0, slice(None)), (1, good[first:last])):
-                    np.add.at(depth[side], begins[rows], 1)
-                    np.add.at(depth[side], ends[rows], -1)
-                    inside = np.cumsum(depth[side][:-1], dtype=np.int8) > 0
-                    totals[side] += np.bincount(found[inside], minlength=size)
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array(totals[0, used]), pa.array(totals[1, used])], names=["bucket", "corpus", "trusted"]
-        )
-
-    # The list of trusted documents grows with the corpus, so it is never broadcast.
+                here, side = np.unique(codes[first:last], return_inverse=True)
+                side = 2 * side + good[first:last]
+                lengths = ends - begins
+                place = np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
+                counts = np.bincount(np.repeat(side, lengths) * size + found[place], minlength=2 * len(here) * size)
+                for code, both in zip(here, counts.reshape(-1, 2, size)):
+                    totals[names[code]] = totals.get(names[code], 0) + both
+            if len(totals) > _HELD_STRATA:
+                yield from listed()
+        yield from listed()
+
+    return run
+
+
+def ngram_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
+    """Log-likelihood ratio of each n-gram bucket: trusted documents against the whole corpus.
+
+    ``trusted`` lists the doc_ids of trusted documents.  Each stratum (language) weighs as much among
+    the trusted documents as in the corpus, so a language is not rated by how many of its documents
+    are trusted.  Its trusted counts are smoothed towards its share of the corpus: the fewer trusted
+    documents it has, the closer its ratios are to zero.  Copies of a text under several doc_ids
+    count once, and are trusted if one of them is.  The result has one number per bucket, however
+    large the corpus is.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    size = 1 << rules.bucket_bits
+    strata = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in rules.strata if c in docs.columns]
+    known = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.concat_ws("\n", *strata).alias("stratum"))
+    known = known.withColumn("content", F.xxhash64("text"))
+    # The lists of trusted and of different documents grow with the corpus, so they are never broadcast.
     chosen = trusted.select(F.col("doc_id").alias("__trusted")).where("__trusted IS NOT NULL").distinct().hint("merge")
-    marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("__trusted"), "left")
-    marked = marked.select(F.col("text").cast("string"), F.col("__trusted").isNotNull().alias("good"))
-    counts = map_texts(marked, count, "bucket long, corpus long, trusted long").groupBy("bucket").sum("corpus", "trusted")
-    totals = np.ones((2, size))
-    for bucket, corpus, good in counts.collect():
-        totals[:, bucket] += corpus, good
-    if totals[1].sum() == size:
-        return np.zeros(size)
-    return np.log(totals[1] / totals[1].sum()) - np.log(totals[0] / totals[0].sum())
+    marked = known.select("doc_id", "content").join(chosen, F.col("doc_id") == F.col("__trusted"), "left")
+    different = marked.groupBy("content").agg(
+        F.min("doc_id").alias("__first"), F.max(F.col("__trusted").isNotNull()).alias("good")
+    )
+    once = F.col("doc_id").eqNullSafe(F.col("__first")) & (known["content"] == different["content"])
+    texts = known.join(different.hint("merge"), once).select("text", "good", "stratum")
+    schema = "stratum string, bucket long, corpus long, trusted long"
+    counts = map_texts(texts, _count_buckets(rules), schema).groupBy("stratum", "bucket")
+    counts = counts.agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")).checkpoint()
+
+    whole = counts.groupBy("stratum").agg(F.sum("corpus").alias("all_corpus"), F.sum("trusted").alias("all_trusted"))
+    expected = (F.col("all_corpus") * F.col("trusted") + size * F.col("corpus")) / (F.col("all_trusted") + size)
+    sums = counts.join(whole, "stratum").groupBy("bucket").agg(F.sum("corpus"), F.sum(expected.cast("double")))
+    ratios = np.zeros(size)
+    for bucket, corpus, good in sums.collect():
+        ratios[bucket] = np.log(good / corpus)
+    return ratios
 
 
 def _repeated_words(hashes: np.ndarray, size: int) -> int:

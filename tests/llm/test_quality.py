@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from strata.llm import queries
 from strata.llm.quality_model import fit_quality_network, score_quality
 from strata.llm.quality_rules import apply_quality_rules, ngram_ratios
@@ -50,6 +53,28 @@ def test_rules_keep_good_documents_and_drop_bad_ones(spark):
     assert found.get((0, True), 0) < 0.1 * found[0, False]
 
 
+@pytest.mark.parametrize("left_out", [0, 75, 100])
+def test_languages_with_few_trusted_documents_are_kept(spark, left_out):
+    """Good documents stay, whether trusted or not and however few of their language are."""
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    labels = spark.read.parquet(data_dir("sf0.01") + "/labels.parquet").join(docs.select("doc_id", "lang"), "doc_id")
+    held_out = (F.col("doc_id") % 4 == 0) | ((F.col("lang") == "de") & (F.crc32(F.col("doc_id").cast("string")) % 100 < left_out))
+    ratios = ngram_ratios(docs, labels.where("quality = 1").where(~held_out))
+    rated = apply_quality_rules(docs, ratios).where("NOT base_failed").join(labels.withColumn("held_out", held_out), "doc_id")
+    good = rated.where("quality = 1").groupBy("lang", "held_out").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    assert len({r.lang for r in good}) == 4 and min(r.kept for r in good) > 0.9, good
+    assert rated.where("quality = 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.1
+
+
+def test_copies_count_once(spark):
+    texts = ["plain words of one kind", "other sentences, never trusted"]
+    rows = [(0, texts[0]), (1, texts[1]), (2, texts[0])]
+    few = spark.createDataFrame(rows, "doc_id long, text string")
+    many = spark.createDataFrame(rows + [(i, texts[1]) for i in range(10, 90)], "doc_id long, text string")
+    trusted = few.where("doc_id = 2")
+    assert (ngram_ratios(few, trusted) == ngram_ratios(many, trusted)).all() and ngram_ratios(few, trusted).any()
+
+
 def test_classifier_on_held_out_labels(spark):
     scores = queries.quality_scores(spark, data_dir("sf0.01"))
     labels = spark.read.parquet(data_dir("sf0.01") + "/labels.parquet")
