@@ -1,7 +1,8 @@
 """Pack documents into fixed token windows next to lexically similar ones.
 
-Documents are dealt to shards by a hash.  Each shard builds a BM25 inverted index over the token
-ids of its documents.  A seed document opens a window, its most telling terms query the index, and
+Documents are dealt to shards by lexical similarity, so that neighbours meet however many shards
+there are.  Each shard builds a BM25 inverted index over the token ids of its documents, with the
+term statistics of the whole corpus.  A seed document opens a window, its most telling terms query the index, and
 the best unused neighbours fill what is left; the last one is cut at the border and its rest opens
 the next window.  Every token lies in exactly one piece, and only a shard's last tokens fail to
 fill a window: they form sequences whose lengths are powers of two, which need no padding.
@@ -22,7 +23,9 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.lexical_shards import ShardTree, TermStatistics, document_vectors, term_directions
 from strata.llm.text import map_texts, string_buffers
+from strata.session import fresh_dir
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,8 @@ class Packing:
     window: int = 4096
     end_of_text: int = 2
     shard_documents: int = 2048
+    #: Documents for each shard in the sample that decides where shards begin and end.
+    sampled_documents: int = 32
     query_terms: int = 48
     saturation: float = 1.2
     length_weight: float = 0.75
@@ -126,9 +131,9 @@ def _crc(ids: np.ndarray) -> int:
 
 
 class LexicalIndex:
-    """BM25 over the token ids of one shard's documents."""
+    """BM25 over the token ids of one shard's documents, by default with their own term statistics."""
 
-    def __init__(self, documents: list[np.ndarray], settings: Packing):
+    def __init__(self, documents: list[np.ndarray], settings: Packing, corpus: TermStatistics | None = None):
         self.settings, self.size = settings, len(documents)
         lengths = np.array([len(d) for d in documents], dtype=np.float64)
         owner = np.repeat(np.arange(self.size, dtype=np.int64), lengths.astype(np.int64))
@@ -137,8 +142,9 @@ class LexicalIndex:
         terms, self.owner = np.divmod(pairs, self.size)
         self.terms, self.begins, found = np.unique(terms, return_index=True, return_counts=True)
         self.ends = self.begins + found
-        rarity = np.log1p((self.size - found + 0.5) / (found + 0.5))
-        norm = 1 - settings.length_weight + settings.length_weight * lengths / lengths.mean()
+        corpus = corpus or TermStatistics(self.size, lengths.mean(), np.bincount(terms))
+        rarity = corpus.rarity()[self.terms]
+        norm = 1 - settings.length_weight + settings.length_weight * lengths / corpus.mean_length
         self.weights = often * (settings.saturation + 1) / (often + settings.saturation * norm[self.owner])
         self.weights *= np.repeat(rarity, found)
         self.telling = np.where(found > 1, rarity, 0)
@@ -155,9 +161,11 @@ class LexicalIndex:
         return np.bincount(owners, weights=weights, minlength=self.size)
 
 
-def fill_windows(documents: list[np.ndarray], settings: Packing) -> Iterator[list[tuple[int, int, int]]]:
+def fill_windows(
+    documents: list[np.ndarray], settings: Packing, corpus: TermStatistics | None = None
+) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of one shard, each a list of pieces (document, first id, end)."""
-    index = LexicalIndex(documents, settings)
+    index = LexicalIndex(documents, settings, corpus)
     begun, free = np.zeros(len(documents), dtype=np.int64), np.ones(len(documents), dtype=bool)
     lengths = np.array([len(d) for d in documents])
     waiting = iter(np.argsort(-lengths, kind="stable").tolist())
@@ -187,6 +195,62 @@ def fill_windows(documents: list[np.ndarray], settings: Packing) -> Iterator[lis
         yield window
 
 
+def _ids_of(lengths: pa.Array, ids: pa.Array) -> list[np.ndarray]:
+    """Token ids of rows that ``token_rows`` made."""
+    return [np.frombuffer(b, "<u4" if len(b) == 4 * n else "<u2") for n, b in zip(lengths.to_pylist(), ids.to_pylist())]
+
+
+def term_statistics(rest: DataFrame, vocabulary: int) -> TermStatistics:
+    """Term statistics of all rows with ``length, ids``; their size is that of the vocabulary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(vocabulary, dtype=np.int64)
+        for batch in batches:
+            for ids in _ids_of(batch.column(0), batch.column(1)):
+                holders[np.unique(ids)] += 1
+        used = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(holders[used])], names=["term", "holders"])
+
+    documents, tokens = rest.agg(F.count("*"), F.sum("length")).first()
+    holders = np.zeros(vocabulary, dtype=np.int64)
+    for term, found in map_texts(rest.select("length", "ids"), count, "term long, holders long").groupBy("term").sum("holders").collect():
+        holders[term] = found
+    return TermStatistics(documents, (tokens or 0) / max(1, documents), holders)
+
+
+def _deal_out(rest: DataFrame, corpus: TermStatistics, settings: Packing) -> DataFrame:
+    """Append ``shard`` to rows of ``token_rows`` that have ids."""
+    shards = max(1, -(-corpus.documents // settings.shard_documents))
+    if shards == 1:
+        return rest.withColumn("shard", F.lit(0).cast("long"))
+    share = min(1.0, settings.sampled_documents / settings.shard_documents)
+    names = rest.columns
+    tie = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(1 << 20)) / (1 << 20)
+
+    def vectors(batch: pa.RecordBatch, directions: np.ndarray) -> np.ndarray:
+        documents = _ids_of(batch.column(names.index("length")), batch.column(names.index("ids")))
+        return document_vectors(documents, batch.column(len(names)).to_numpy(), directions)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = term_directions(corpus)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors(batch, directions)], pa.binary())], names=["vector"])
+
+    rows = rest.withColumn("tie", tie)
+    # Another hash than the one that breaks ties, which must be spread evenly in the sample.
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(1), "doc_id", "start"), F.lit(1 << 20)) < share * (1 << 20))
+    seen = [np.frombuffer(r.vector, np.float32) for r in map_texts(chosen, sample, "vector binary").collect()]
+    tree = ShardTree(np.array(seen, np.float32).reshape(len(seen), -1), shards) if seen else None
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = term_directions(corpus)
+        for batch in batches:
+            shard = tree.shards_of(vectors(batch, directions)) if tree else np.zeros(batch.num_rows, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shard)], names=[*names, "shard"])
+
+    return map_texts(rows, deal, rest.withColumn("shard", F.lit(0).cast("long")).schema)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Packing()) -> DataFrame:
     """Pack every token of ``docs`` (doc_id, text) into sequences of at most one window.
 
@@ -195,9 +259,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
     ``sequence_id`` and ``offset`` (place in the sequence, without gaps).  Rows that repeat a
     document are packed each; a null or empty text is its end-of-text id alone.
     """
-    shards = max(1, -(-docs.count() // settings.shard_documents))
-    rows = token_rows(docs, tokenizer_file, settings)
-    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).alias("shard")
+    from tokenizers import Tokenizer
+
+    # Stored, as tokenizing costs more than all that follows and the ids are read several times.
+    path = fresh_dir(docs.sparkSession, "token-ids")
+    token_rows(docs, tokenizer_file, settings).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    rest = rows.where("ids IS NOT NULL")
+    corpus = term_statistics(rest, Tokenizer.from_file(tokenizer_file).get_vocab_size() + 1)
+    # Full windows have no neighbours, so any shard will do.
+    shards = max(1, -(-corpus.documents // settings.shard_documents))
+    full = rows.where("ids IS NULL").withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
+    dealt = _deal_out(rest, corpus, settings).unionByName(full)
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
@@ -207,11 +280,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
         names = ["doc_id", "start", "length", "crc", "doc_tokens"]
         out = [full.select(names).append_column("sequence_id", pa.array(first + np.arange(full.num_rows))).append_column("offset", pa.array(np.zeros(full.num_rows, np.int64)))]
         if rest.num_rows:
-            kind = "<u4" if len(rest.column("ids")[0].as_py()) == 4 * rest.column("length")[0].as_py() else "<u2"
-            ids = [np.frombuffer(b, kind) for b in rest.column("ids").to_pylist()]
+            ids = _ids_of(rest.column("length"), rest.column("ids"))
             doc, start, tokens = (rest.column(n).to_pylist() for n in ("doc_id", "start", "doc_tokens"))
             pieces, number = [], first + full.num_rows
-            for window in fill_windows(ids, settings):
+            for window in fill_windows(ids, settings, corpus):
                 offset = 0
                 for d, s, e in window:
                     pieces.append((doc[d], start[d] + s, e - s, _crc(ids[d][s:e]), tokens[d], number, offset))
@@ -221,4 +293,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
         return pa.concat_tables(out).rename_columns(["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return rows.withColumn("shard", shard).groupBy("shard").applyInArrow(run, schema)
+    return dealt.groupBy("shard").applyInArrow(run, schema)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from strata.llm.lexical_shards import ShardTree, TermStatistics, document_vectors, term_directions
 from strata.llm.packing import Packing, fill_windows, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -55,3 +56,27 @@ def test_repeated_and_missing_rows(spark):
     docs = spark.createDataFrame([(1, "same"), (1, "same"), (None, "none")], "doc_id long, text string")
     assert sum(r.length for r in pack_documents(docs, TOKENIZER).collect()) == 6
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
+
+
+def test_neighbours_meet_however_many_shards(spark):
+    """Each topic has its own words; a window of two documents should hold one topic."""
+    rng = random.Random(5)
+    words = [w for w in Tokenizer.from_file(TOKENIZER).get_vocab() if w.isalpha() and len(w) > 3][:4800]
+    topics = [words[60 * k : 60 * k + 60] for k in range(80)]
+    rows = [(i, " ".join(rng.choices(topics[i % 80], k=60))) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = pack_documents(docs, TOKENIZER, Packing(window=256, shard_documents=50)).collect()
+    found = defaultdict(set)
+    for row in packed:
+        found[row.sequence_id].add(row.doc_id % 80)
+    assert len({row.sequence_id >> 32 for row in packed}) > 25
+    assert np.mean([len(topics) for topics in found.values()]) < 2
+
+
+def test_shards_stay_even_with_many_copies():
+    rng = np.random.default_rng(2)
+    documents = [np.arange(50)] * 3000 + [rng.integers(0, 900, 50) for _ in range(1000)]
+    corpus = TermStatistics(4000, 50, np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=900))
+    vectors = document_vectors(documents, rng.random(4000), term_directions(corpus))
+    sizes = np.bincount(ShardTree(vectors[::4], 10).shards_of(vectors), minlength=10)
+    assert sizes.min() > 250 and sizes.max() < 600
