@@ -149,10 +149,22 @@ class LexicalIndex:
         self.weights *= np.repeat(rarity, found)
         self.telling = np.where(found > 1, rarity, 0)
 
-    def neighbours(self, document: np.ndarray) -> np.ndarray:
-        """Similarity of every document of the shard to this one, by its most telling terms."""
+    def order(self, document: np.ndarray) -> Iterator[int]:
+        """All documents of the shard, the most similar to this one first.
+
+        The most telling terms rank the documents that they reach, all other terms the rest.
+        """
+        scores = self.scores(document, slice(self.settings.query_terms))
+        ranked = np.argsort(-scores, kind="stable")
+        reached = np.count_nonzero(scores)
+        yield from ranked[:reached].tolist()
+        others = self.scores(document, slice(self.settings.query_terms, None))[ranked[reached:]]
+        yield from ranked[reached:][np.argsort(-others, kind="stable")].tolist()
+
+    def scores(self, document: np.ndarray, chosen: slice) -> np.ndarray:
+        """Similarity of every document of the shard to this one, by some of its terms, the most telling first."""
         places = np.searchsorted(self.terms, np.unique(document))
-        places = places[np.argsort(-self.telling[places], kind="stable")[: self.settings.query_terms]]
+        places = places[np.argsort(-self.telling[places], kind="stable")[chosen]]
         places = places[self.telling[places] > 0]
         if not len(places):
             return np.zeros(self.size)
@@ -176,7 +188,7 @@ def fill_windows(
             room = 1 << (room.bit_length() - 1)
         if seed is None:
             seed = next(d for d in waiting if free[d])
-        window, scores = [], None
+        window, order = [], None
         while room:
             take = min(room, lengths[seed] - begun[seed])
             window.append((seed, int(begun[seed]), int(begun[seed] + take)))
@@ -185,9 +197,8 @@ def fill_windows(
             if begun[seed] < lengths[seed]:
                 break
             free[seed] = False
-            if scores is None:
-                scores = index.neighbours(documents[seed])
-                order = iter(np.argsort(-scores, kind="stable").tolist())
+            if order is None:
+                order = index.order(documents[seed])
             if left and room:
                 seed = next(d for d in order if free[d])
         if not free[seed]:

@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from strata.llm.lexical_shards import ShardTree, TermStatistics, document_vectors, term_directions
-from strata.llm.packing import Packing, fill_windows, pack_documents
+from strata.llm.packing import LexicalIndex, Packing, fill_windows, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -58,6 +58,15 @@ def test_repeated_and_missing_rows(spark):
     assert pack_documents(docs.limit(0), TOKENIZER).count() == 0
 
 
+def test_common_terms_rank_what_rare_terms_do_not_reach():
+    seed, twin = np.arange(100), np.arange(60)
+    others = [np.arange(200 + 60 * k, 260 + 60 * k) for k in range(5)]
+    related = np.arange(60, 100)
+    index = LexicalIndex([seed, *others, related, twin, twin], Packing(query_terms=40))
+    order = list(index.order(seed))
+    assert set(order[:2]) == {0, 6} and order[2:4] == [7, 8] and sorted(order) == list(range(9))
+
+
 def test_neighbours_meet_however_many_shards(spark):
     """Each topic has its own words; a window of two documents should hold one topic."""
     rng = random.Random(5)
