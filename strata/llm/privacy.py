@@ -117,20 +117,24 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
 
     ``found`` has ``text`` and ``base_spans`` for the whole corpus.  A term counts as near a value if it is
     among the ``near_words`` words on either side, in at least ``least_contexts`` different
-    surroundings, so copies of one text prove nothing.  How often a term occurs at all is counted
-    over all documents.
+    surroundings, so copies of one text prove nothing.  Terms, values and the total are all counted in
+    different texts.
     """
     width = settings.near_words
     spaced = F.translate("text", "\t\n\x0b\f\r", "     ")
-    hits = found.where(F.size("base_spans") > 0).select(spaced.alias("text"), F.explode("base_spans").alias("s"))
+    hits = found.where(F.size("base_spans") > 0).select(
+        spaced.alias("text"), F.xxhash64("text").alias("row"), F.explode("base_spans").alias("s")
+    )
     before = F.substring_index(F.substring("text", F.lit(1), F.col("s.start")), " ", -width - 1)
     after = F.substring_index(F.substring("text", F.col("s.end") + 1, F.length("text")), " ", width + 1)
-    near = hits.select(F.col("s.value").alias("value"), F.lower(F.concat(before, F.lit(" \n "), after)).alias("near"))
+    near = hits.select("row", F.col("s.value").alias("value"), F.lower(F.concat(before, F.lit(" \n "), after)).alias("near"))
     near = near.distinct()
     terms = F.array_distinct(F.regexp_extract_all("near", F.lit(f"[{_LETTERS}]{{3,}}"), F.lit(0)))
-    together = near.select("value", F.explode(terms).alias("term")).groupBy("value", "term").agg(F.count("*").alias("both"))
-    values = near.groupBy("value").agg(F.count("*").alias("with_value"))
-    together = together.where(F.col("both") >= settings.least_contexts).join(values, "value")
+    context = F.xxhash64("near").alias("context")
+    together = near.select("value", "row", context, F.explode(terms).alias("term")).groupBy("value", "term")
+    together = together.agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
+    values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
+    together = together.where(F.col("contexts") >= settings.least_contexts).join(values, "value")
     # Stored, so that Spark knows the size and picks the join with all documents' words by it.
     path = fresh_dir(found.sparkSession, "revealing-terms")
     together.write.parquet(path)
@@ -138,8 +142,8 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
 
     everything = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"[{_LETTERS}]{{3,}}"), F.lit(0)))
     wanted = together.select("term").distinct()
-    counts = found.select(F.explode(everything).alias("term")).join(wanted, "term", "left_semi").groupBy("term").count()
-    total = F.lit(found.count())
+    counts = found.select("text").distinct().select(F.explode(everything).alias("term")).join(wanted, "term", "left_semi").groupBy("term").count()
+    total = F.lit(found.select(F.xxhash64("text")).distinct().count())
     share = F.log(F.col("both") * total / (F.greatest("both", "count") * F.col("with_value")))
     content = F.log(total / F.col("with_value"))
     rated = together.join(counts, "term").where(total > F.col("with_value")).withColumn("disclosure", share / content)

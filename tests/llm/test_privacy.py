@@ -3,7 +3,7 @@
 import random
 import re
 
-from strata.llm.privacy import KINDS, find_personal_data, remove_personal_data, write_spans
+from strata.llm.privacy import KINDS, find_personal_data, remove_personal_data, revealing_terms, with_personal_data, write_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -56,3 +56,11 @@ def test_terms_that_reveal_a_value_are_found(spark):
     assert clean[0].text == rows[0][1].replace("Zorblatt", "[term]").replace("zor@made-up.example", "[email]")
     assert clean[0].n_chars == len(clean[0].text) and clean[200].text is None and clean[201].text == "Zorblattov"
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_copies_do_not_hide_a_revealing_term(spark):
+    texts = [f"{w} Zorblatt zor@made-up.example {w}" for w in ("alpha", "beta", "gamma")]
+    rows = texts + texts[:1] * 300 + [f"alpha beta gamma {i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = revealing_terms(with_personal_data(docs)).collect()
+    assert [(r.term, round(r.disclosure, 1)) for r in found if r.term == "zorblatt"] == [("zorblatt", 1.0)]
