@@ -39,7 +39,8 @@ class Disclosure:
     """Settings of the search for revealing terms."""
 
     near_words: int = 5
-    least_contexts: int = 3
+    #: Added to how often a term occurs, so that one meeting with a value proves less than many.
+    smoothing: float = 0.5
     threshold: float = 0.9
 
 
@@ -116,8 +117,7 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
     """Terms that give away a protected value: ``value, term, disclosure``.
 
     ``found`` has ``text`` and ``base_spans`` for the whole corpus.  A term counts as near a value if it is
-    among the ``near_words`` words on either side, in at least ``least_contexts`` different
-    surroundings, so copies of one text prove nothing.  Terms, values and the total are all counted in
+    among the ``near_words`` words on either side.  Values that occur once are rated too.  Terms, values and the total are all counted in
     different texts.
     """
     width = settings.near_words
@@ -130,11 +130,10 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
     near = hits.select("row", F.col("s.value").alias("value"), F.lower(F.concat(before, F.lit(" \n "), after)).alias("near"))
     near = near.distinct()
     terms = F.array_distinct(F.regexp_extract_all("near", F.lit(f"[{_LETTERS}]{{3,}}"), F.lit(0)))
-    context = F.xxhash64("near").alias("context")
-    together = near.select("value", "row", context, F.explode(terms).alias("term")).groupBy("value", "term")
-    together = together.agg(F.count_distinct("row").alias("both"), F.count_distinct("context").alias("contexts"))
+    together = near.select("value", "row", F.explode(terms).alias("term")).distinct()
+    together = together.groupBy("value", "term").agg(F.count("*").alias("both"))
     values = near.groupBy("value").agg(F.count_distinct("row").alias("with_value"))
-    together = together.where(F.col("contexts") >= settings.least_contexts).join(values, "value")
+    together = together.join(values, "value")
     # Stored, so that Spark knows the size and picks the join with all documents' words by it.
     path = fresh_dir(found.sparkSession, "revealing-terms")
     together.write.parquet(path)
@@ -144,7 +143,7 @@ def revealing_terms(found: DataFrame, settings: Disclosure = Disclosure()) -> Da
     wanted = together.select("term").distinct()
     counts = found.select("text").distinct().select(F.explode(everything).alias("term")).join(wanted, "term", "left_semi").groupBy("term").count()
     total = F.lit(found.select(F.xxhash64("text")).distinct().count())
-    share = F.log(F.col("both") * total / (F.greatest("both", "count") * F.col("with_value")))
+    share = F.log(F.col("both") * total / ((F.greatest("both", "count") + settings.smoothing) * F.col("with_value")))
     content = F.log(total / F.col("with_value"))
     rated = together.join(counts, "term").where(total > F.col("with_value")).withColumn("disclosure", share / content)
     return rated.where(F.col("disclosure") >= settings.threshold).select("value", "term", "disclosure")

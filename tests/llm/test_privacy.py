@@ -64,3 +64,9 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
     found = revealing_terms(with_personal_data(docs)).collect()
     assert [(r.term, round(r.disclosure, 1)) for r in found if r.term == "zorblatt"] == [("zorblatt", 1.0)]
+
+
+def test_values_that_occur_once_have_revealing_terms(spark):
+    rows = ["alpha Zorblatt zor@made-up.example beta"] + [f"alpha beta gamma {i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    assert remove_personal_data(docs).where("doc_id = 0").first().text == "alpha [term] [email] beta"
