@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.language import fit_language_model, identify_languages
 from strata.llm.minhash import NearDuplicates, near_duplicate_components
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_documents
@@ -42,6 +43,19 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document by a model that never sees the held-out third of :func:`quality_scores`.
+
+    ``accepted`` is false where the model is less sure than for nearly all documents it gets right.
+    """
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("best").alias("lang_pred"), "score", (F.col("lang") == F.col("best")).alias("accepted")
+    )
+
+
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule statistics and verdict of every document; documents labelled good are the trusted ones."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
