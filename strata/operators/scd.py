@@ -37,36 +37,46 @@ def scd1_upsert(
     ``stored`` is None on the first load (the table does not exist yet).  Columns come
     out as ``surrogate, key, <incoming attributes>, created, updated``.
     """
+    changed = scd1_changes(incoming, stored, key, surrogate, run_ts, created=created, updated=updated)
+    if stored is None:
+        return changed
+    untouched = stored.join(incoming.select(key), key, "left_anti").select(*changed.columns)
+    return untouched.unionByName(changed)
+
+
+def scd1_changes(
+    incoming: DataFrame,
+    stored: DataFrame | None,
+    key: str,
+    surrogate: str,
+    run_ts: dt.datetime,
+    highest: int | None = None,
+    newer: str | None = None,
+    created: str = "create_date",
+    updated: str = "update_date",
+) -> DataFrame:
+    """The rows that :func:`scd1_upsert` would add or replace, by one join with the stored ones.
+
+    ``highest`` is the highest surrogate key in use, looked up in ``stored`` if not given.  With ``newer``, a
+    column such as the delivery number, incoming rows whose stored value is greater are left out.
+    """
     ts = F.lit(run_ts).cast("timestamp")
     attrs = [c for c in incoming.columns if c not in (key, surrogate, created, updated)]
     out_cols = [surrogate, key, *attrs, created, updated]
     if stored is None:
         new = assign_dense_keys(incoming, [key], surrogate, 0)
         return new.withColumn(created, ts).withColumn(updated, ts).select(*out_cols)
-
-    known = stored.select(
-        F.col(key).alias("__old_key"),
-        F.col(surrogate).alias("__old_sk"),
-        F.col(created).alias("__old_created"),
-    )
+    carried = {key: "__old_key", surrogate: "__old_sk", created: "__old_created", **({newer: "__old_newer"} if newer else {})}
+    known = stored.select(*[F.col(c).alias(n) for c, n in carried.items()])
     joined = incoming.join(known, incoming[key] == known["__old_key"], "left")
+    if newer:
+        joined = joined.where(F.col("__old_newer").isNull() | (F.col("__old_newer") <= F.col(newer)))
     existing = joined.where(F.col("__old_sk").isNotNull()).select(
-        F.col("__old_sk").alias(surrogate),
-        key,
-        *attrs,
-        F.col("__old_created").alias(created),
-        ts.alias(updated),
-    )
-    start = max_key_value(stored, surrogate)
-    fresh = joined.where(F.col("__old_sk").isNull()).select(key, *attrs)
-    fresh = (
-        assign_dense_keys(fresh, [key], surrogate, start)
-        .withColumn(created, ts)
-        .withColumn(updated, ts)
-        .select(*out_cols)
+        F.col("__old_sk").alias(surrogate), key, *attrs, F.col("__old_created").alias(created), ts.alias(updated)
     )
-    untouched = stored.join(incoming.select(key), key, "left_anti").select(*out_cols)
-    return untouched.unionByName(existing).unionByName(fresh)
+    start = max_key_value(stored, surrogate) if highest is None else highest
+    fresh = assign_dense_keys(joined.where(F.col("__old_sk").isNull()).select(key, *attrs), [key], surrogate, start)
+    return existing.unionByName(fresh.withColumn(created, ts).withColumn(updated, ts).select(*out_cols))
 
 
 def one_change_per_sequence(

@@ -1,8 +1,9 @@
 """Gold layer: the customer dimension (type 1), the product history (type 2) and the order fact.
 
 Loads are incremental: one run per delivery, each reading the stored gold table by
-name and publishing its next version.  Which path a load takes -- create or merge --
-depends only on whether the table exists.
+name and adding the rows that it changes (see :mod:`strata.sources.keyed`), so a load costs in
+proportion to its delivery.  Which path a load takes -- create or merge -- depends only on whether the
+table exists.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from strata.operators.dedup import (
 )
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import PRODUCT_RULES, all_rules_pass
-from strata.operators.scd import current_versions, scd1_upsert, scd2_history
+from strata.operators.scd import current_versions, scd1_changes, scd2_history
 from strata.sources.feeds import PRODUCT_TRACKED, product_tie_order
-from strata.sources.tables import Lakehouse, merge_partitions, publish, read_table, table_exists
+from strata.sources.keyed import KeyedTable, TableState
+from strata.sources.tables import Lakehouse, publish, read_table
 
 CUSTOMER_DIM = "dimcustomers"
 PRODUCT_DIM = "dim_products"
@@ -40,17 +42,24 @@ PRODUCT_SK = "dim_product_id"
 # --- customer dimension (type 1) ---------------------------------------------------------
 
 
-def load_customer_dimension(
-    spark: SparkSession, lake: Lakehouse, silver_rows: DataFrame, run_ts: dt.datetime
-) -> str:
-    """One type 1 load: the latest row per customer of this run, merged on customer_id."""
-    name = lake.table("gold", CUSTOMER_DIM)
+def customer_table(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake.table("gold", CUSTOMER_DIM), lake.path("gold", CUSTOMER_DIM), ("customer_id",))
+
+
+def fact_table(lake: Lakehouse) -> KeyedTable:
+    return KeyedTable(lake.table("gold", FACT), lake.path("gold", FACT), tuple(ORDER_LINE_KEY), cluster="Year")
+
+
+def load_customer_dimension(spark: SparkSession, lake: Lakehouse, silver_rows: DataFrame, run_ts: dt.datetime) -> TableState:
+    """One type 1 load: the latest row per customer of this run, merged on customer_id.
+
+    Rows of an earlier delivery than the stored one change nothing.
+    """
+    table = customer_table(lake)
     incoming = latest_per_key(silver_rows, ["customer_id"], latest_version_order())
-    stored = read_table(spark, name) if table_exists(spark, name) else None
-    if stored is not None:
-        incoming = without_superseded(incoming, stored, ["customer_id"])
-    dim = scd1_upsert(incoming, stored, "customer_id", CUSTOMER_SK, run_ts)
-    return publish(spark, dim, name, lake.path("gold", CUSTOMER_DIM))
+    stored = table.read(spark) if table.exists(spark) else None
+    highest = None if stored is None else table.highest(spark, CUSTOMER_SK)
+    return table.upsert(scd1_changes(incoming, stored, "customer_id", CUSTOMER_SK, run_ts, highest, newer="batch_id"))
 
 
 # --- product history (type 2) ------------------------------------------------------------
@@ -118,38 +127,30 @@ def without_superseded(rows: DataFrame, stored: DataFrame, keys: list[str], keep
 
 def load_fact(
     spark: SparkSession, lake: Lakehouse, silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame
-) -> str:
+) -> TableState:
     """Create the fact on the first load, merge later deliveries into it (NULL-safe keys).
 
-    The fact is partitioned by order ``Year``: a delivery rewrites only the years it
-    carries rows for, plus any year holding a line it replaces.
+    All order years of a load become visible together; years without a changed line are left alone.
     """
+    table = fact_table(lake)
     rows = fact_rows(silver_orders, customer_dim, products)
-    name = lake.table("gold", FACT)
-    if table_exists(spark, name):
-        rows = without_superseded(rows, read_table(spark, name), ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
-    # fact_rows deduplicates on the merge key, so the source is unique by construction.
-    return merge_partitions(
-        spark, rows, name, lake.path("gold", FACT), ORDER_LINE_KEY, "Year", null_safe=True, check_keys=False
-    )
+    if table.exists(spark):
+        rows = without_superseded(rows, table.read(spark), ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
+    return table.upsert(rows)
 
 
 def read_fact(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    """The stored fact, with ``Year`` back in its place before the dimension keys."""
-    fact = read_table(spark, lake.table("gold", FACT))
-    cols = [c for c in fact.columns if c != "Year"]
-    at = cols.index(CUSTOMER_SK)
-    return fact.select(*cols[:at], "Year", *cols[at:])
+    return read_table(spark, lake.table("gold", FACT))
 
 
 def repair_fact_keys(spark: SparkSession, lake: Lakehouse, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
     """Fill the fact's missing keys whose customer or product has arrived since; return the rows that gained one.
 
-    Keys already held stay.  The repaired rows are stored first, and then merged into the years that hold
-    them; a second repair finds nothing.
+    Keys already held stay.  The repaired rows are stored first, and then merged into the
+    fact; a second repair finds nothing.
     """
-    name, repairs = lake.table("gold", FACT), lake.table("gold", "fact_repairs")
-    fact = read_table(spark, name)
+    table, repairs = fact_table(lake), lake.table("gold", "fact_repairs")
+    fact = table.read(spark)
     lacking = fact.where(F.col(CUSTOMER_SK).isNull() | F.col(PRODUCT_SK).isNull())
     held = {k: F.col(f"__{k}") for k in (CUSTOMER_SK, PRODUCT_SK)}
     found = lookup_keys(lacking.withColumnsRenamed({k: f"__{k}" for k in held}), customer_dim, products)
@@ -161,32 +162,31 @@ def repair_fact_keys(spark: SparkSession, lake: Lakehouse, customer_dim: DataFra
     repaired = flagged.withColumns({k: F.coalesce(old, k) for k, old in held.items()})
     publish(spark, repaired.select(*fact.columns, *gained), repairs, lake.path("gold", "fact_repairs"))
     stored = read_table(spark, repairs)
-    merge_partitions(
-        spark, stored.select(fact.columns), name, lake.path("gold", FACT), ORDER_LINE_KEY, "Year", null_safe=True, check_keys=False
-    )
+    table.upsert(stored.select(fact.columns))
     return stored.select(*ORDER_LINE_KEY, CUSTOMER_SK, PRODUCT_SK, *gained)
 
 
-def fact_years(spark: SparkSession, lake: Lakehouse, delivery: int) -> DataFrame:
-    """Each order year the fact holds now: its rows, those of one delivery, and the files' folder."""
-    fact = read_table(spark, lake.table("gold", FACT))
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    return fact.select("Year", "batch_id", folder.alias("folder")).groupBy("Year").agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("batch_id") == delivery).alias("delivered"), F.max("folder").alias("folder")
+def changed_years(spark: SparkSession, lake: Lakehouse, before: TableState, after: TableState, delivery: int) -> DataFrame:
+    """The order years in which a fact load placed or replaced a line, with their rows before and after it."""
+    table = fact_table(lake)
+    written, old, new = table.read_changes(spark, before, after), table.read(spark, before), table.read(spark, after)
+    keys = written.select(*[F.col(k).alias(f"__{k}") for k in ORDER_LINE_KEY])
+    replaced = old.join(keys, reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in ORDER_LINE_KEY]), "left_semi")
+    per_year = reduce(
+        DataFrame.unionByName,
+        [
+            rows.groupBy("Year").agg(*[(F.count("*") if kind == name else F.lit(0)).cast("long").alias(name) for name in _YEAR_COUNTS])
+            for kind, rows in (
+                ("rows_before", old), ("rows_after", new), ("rows_merged", new.where(F.col("batch_id") == delivery)),
+                ("touched", written), ("touched", replaced),
+            )
+        ],
     )
+    sums = per_year.groupBy("Year").agg(*[F.sum(name).alias(name) for name in _YEAR_COUNTS])
+    return sums.where("touched > 0").select(F.lit(delivery).alias("batch_id"), "Year", *_YEAR_COUNTS[:3])
 
 
-def rewritten_years(before: DataFrame, after: DataFrame, delivery: int) -> DataFrame:
-    """The order years that a merge wrote anew, told by their folders, with their rows before and after."""
-    old = before.select(F.col("Year").alias("__year"), F.col("row_count").alias("__rows"), F.col("folder").alias("__folder"))
-    both = after.join(old, F.col("Year").eqNullSafe(F.col("__year")), "full")
-    return both.where(~F.col("folder").eqNullSafe(F.col("__folder"))).select(
-        F.lit(delivery).alias("batch_id"),
-        F.coalesce("Year", "__year").alias("Year"),
-        F.coalesce("__rows", F.lit(0)).alias("rows_before"),
-        F.coalesce("row_count", F.lit(0)).alias("rows_after"),
-        F.coalesce("delivered", F.lit(0)).alias("rows_merged"),
-    )
+_YEAR_COUNTS = ["rows_before", "rows_after", "rows_merged", "touched"]
 
 
 # --- delivery replay ------------------------------------------------------------------

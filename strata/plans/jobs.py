@@ -26,6 +26,7 @@ from strata.operators.ranking import dense_rank_by, group_ranks, rank_by, row_nu
 from strata.plans import gold, reports, silver
 from strata.session import fresh_dir, fresh_namespace, use_utc
 from strata.sources import feeds
+from strata.sources.keyed import TableState
 from strata.sources.tables import Lakehouse, read_table, record_failures, save_as_table
 
 FREE_MAIL_HOSTS = ["quickmail.example", "postbox.example", "webmail.example"]
@@ -430,14 +431,14 @@ def fact_key_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_partitions_touched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order years that each delivery's fact merge rewrote, with their rows before and after."""
-    states: dict[int, DataFrame] = {}
+    states: dict[int, TableState] = {}
 
     def remember(lake: Lakehouse, delivery: int) -> None:
-        states[delivery] = gold.fact_years(spark, lake, delivery).checkpoint()
+        states[delivery] = gold.fact_table(lake).state(spark)
 
-    _replayed_star(spark, source_dir, "fact_partitions", after_load=remember)
+    lake = _replayed_star(spark, source_dir, "fact_partitions", after_load=remember)
     loads = sorted(states)
-    changes = [gold.rewritten_years(states[a], states[b], b) for a, b in zip(loads, loads[1:])]
+    changes = [gold.changed_years(spark, lake, states[a], states[b], b) for a, b in zip(loads, loads[1:])]
     return reduce(DataFrame.unionByName, changes)
 
 

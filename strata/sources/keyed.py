@@ -148,6 +148,11 @@ class KeyedTable:
             return self.read(spark, after).limit(0)
         return spark.sql(f"SELECT {_quoted([n for n, _ in after.columns])} FROM ({self._select(after, after.sets[-1:])})")
 
+    def highest(self, spark: SparkSession, column: str) -> int:
+        """The highest value of a column that rows keep for good, such as a surrogate key; 0 without rows."""
+        state = self.state(spark)
+        return spark.sql(f"SELECT coalesce(max(`{column}`), 0) FROM ({self._select(state, state.sets)})").first()[0]
+
     def rows_of(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
         """The stored rows whose first key column occurs in ``keys``; other buckets are not read."""
         first = self.keys[0]
