@@ -18,7 +18,6 @@ from strata.operators.ranking import dense_rank_by, group_ranks, rank_by, row_nu
 from strata.operators.scd import (
     attach_stored,
     current_versions,
-    replace_keys,
     scd1_upsert,
     scd2_history,
     split_new_existing,
@@ -57,7 +56,6 @@ __all__ = [
     "split_new_existing",
     "stamp_audit_times",
     "split_hot_keys",
-    "replace_keys",
     "scd1_upsert",
     "scd2_history",
 ]

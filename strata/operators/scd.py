@@ -145,6 +145,29 @@ def _history_by_window(
     ).withColumn(current, F.col(valid_to).isNull())
 
 
+def mark_versions(
+    one: DataFrame, keys: Sequence[str], sequence: str, tracked: Sequence[str], valid_to: str = "valid_to", current: str = "is_current"
+) -> DataFrame:
+    """Every change (one per key and sequence value) with ``_opens``: whether it opens a version.
+
+    Opening changes get ``valid_to``, the next version's sequence value, and ``current``; the others get
+    NULL and false.
+    """
+    by_seq = Window.partitionBy(*keys).orderBy(sequence)
+    same = F.lag(F.lit(True), 1, False).over(by_seq)
+    for c in tracked:
+        same = same & F.lag(c).over(by_seq).eqNullSafe(F.col(c))
+    marked = one.withColumn("_opens", ~same)
+    later = by_seq.rowsBetween(1, Window.unboundedFollowing)
+    following = F.min(F.when(F.col("_opens"), F.col(sequence))).over(later)
+    return marked.withColumn("__next", following).select(
+        *one.columns,
+        "_opens",
+        F.when(F.col("_opens"), F.col("__next")).alias(valid_to),
+        (F.col("_opens") & F.col("__next").isNull()).alias(current),
+    )
+
+
 def _neighbour_join(df: DataFrame, side: DataFrame, keys, number: str) -> DataFrame:
     cond = df[number] == side["__nb_n"]
     for i, k in enumerate(keys):
@@ -184,12 +207,6 @@ def current_versions(history: DataFrame, current: str = "is_current") -> DataFra
     return history.where(F.col(current))
 
 
-def replace_keys(history: DataFrame, rebuilt: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Swap the versions of the rebuilt keys into an existing history."""
-    untouched = history.join(rebuilt.select(*keys).distinct(), list(keys), "left_anti")
-    return untouched.unionByName(rebuilt.select(*history.columns))
-
-
 def attach_stored(
     incoming: DataFrame, stored: DataFrame, key: str, carried: Sequence[str], prefix: str = "old_"
 ) -> DataFrame:

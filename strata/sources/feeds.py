@@ -38,6 +38,9 @@ PRODUCT_TRACKED = ["product_name", "brand", "category", "price", "description",
 
 FEED_RANK = "feed_rank"
 
+# A product change that remembers which feed layout brought it.
+RANKED_CHANGE_SCHEMA = T.StructType([*PRODUCT_CHANGE_SCHEMA.fields, T.StructField(FEED_RANK, T.IntegerType())])
+
 
 def feed_path(source_dir: str, feed: str) -> str:
     return f"{source_dir.rstrip('/')}/{feed}.parquet"

@@ -4,7 +4,8 @@ from strata.streaming.changes import (
     ChangeTable,
     HistorySpec,
     apply_changes_scd2,
-    rebuild_history,
+    changed_history,
+    history_table,
     stage_stream,
     stream_view,
 )
@@ -15,7 +16,8 @@ __all__ = [
     "ChangeTable",
     "HistorySpec",
     "apply_changes_scd2",
-    "rebuild_history",
+    "changed_history",
+    "history_table",
     "stage_stream",
     "stream_view",
     "append_to_parquet",

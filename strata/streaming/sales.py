@@ -1,92 +1,107 @@
 """Daily sales kept current while order lines stream in.
 
-The stream keeps the state of every order line that counts at present.  A newer state of a line takes the
-old amount back and adds the new one, wherever they fall; an older state that arrives late changes nothing.
-Each micro-batch stores only the sums of these changes per day and currency, so its size follows what
-arrived, and the totals are the sums over all stored changes.
+The stream keeps the state of every order line that counts at present, as a keyed table.  A newer state of
+a line takes the old amount back and adds the new one, wherever they fall; an older state that arrives late
+changes nothing.  No line is too late to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.times import parse_order_time
+from strata.operators.dedup import latest_per_key
+from strata.session import ensure_checkpoint_dir
+from strata.sources.keyed import KeyedTable
+from strata.sources.tables import Lakehouse
 
+LINE = ["order_id", "line_no"]
+SEQUENCE = ["updated_at", "batch_id"]
 GROUP = ["order_day", "currency"]
-_CHANGE = "order_day date, currency string, order_lines long, amounts long, cents long"
-_STATE = "updated_at timestamp, batch_id int, order_day date, currency string, cents long"
+_SUMS = ["order_lines", "amounts", "cents"]
 
 
 def sales_lines(orders: DataFrame) -> DataFrame:
     """What daily sales need of raw order lines: key, sequence, UTC day, currency and amount in cents."""
     return orders.select(
-        "order_id",
-        "line_no",
-        "updated_at",
-        "batch_id",
+        *LINE,
+        *SEQUENCE,
         parse_order_time("order_date").cast("date").alias("order_day"),
         F.upper(F.trim("currency")).alias("currency"),
         F.round(F.col("total_amount") * 100).cast("long").alias("cents"),
     )
 
 
-def _replace_line(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest state of one order line; return what its day and currency lose and gain."""
-    old = latest = state.get if state.exists else None
-    for part in rows:
-        columns = (part[c].array for c in ("updated_at", "batch_id", "order_day", "currency", "cents"))
-        for updated_at, *values in zip(*columns):
-            row = (updated_at, *[None if pd.isna(v) else v for v in values])
-            if latest is None or row[:2] > (pd.Timestamp(latest[0]), latest[1]):
-                latest = row
-    if latest is old:
-        return
-    state.update((latest[0].to_pydatetime(), int(latest[1]), *latest[2:4], None if latest[4] is None else int(latest[4])))
-    changes = [(latest, 1)] if old is None else [(old, -1), (latest, 1)]
-    yield pd.DataFrame(
-        {
-            "order_day": [row[2] for row, _ in changes],
-            "currency": [row[3] for row, _ in changes],
-            "order_lines": [sign for _, sign in changes],
-            "amounts": [sign * (row[4] is not None) for row, sign in changes],
-            "cents": [sign * int(row[4] or 0) for row, sign in changes],
-        }
-    )
-
-
 @dataclass(frozen=True)
 class DailySales:
-    """Where the changes of the totals and the progress of the stream are kept."""
-
-    changes: str
-    checkpoint: str
+    """The totals, the lines behind them and the stream's progress, kept in one lakehouse."""
+
+    lake: Lakehouse
+
+    def _table(self, name: str, keys: list[str], cluster: str | None = None) -> KeyedTable:
+        return KeyedTable(self.lake.table("gold", name), self.lake.path("gold", name), tuple(keys), cluster=cluster)
+
+    @property
+    def lines(self) -> KeyedTable:
+        return self._table("sales_lines", LINE, cluster="order_id")
+
+    @property
+    def sums(self) -> KeyedTable:
+        return self._table("daily_sales", GROUP)
+
+    def newer_lines(self, batch: DataFrame) -> DataFrame:
+        """Lines of a batch in their latest state where it is newer than the stored one, kept in ``old``."""
+        spark = batch.sparkSession
+        latest = latest_per_key(sales_lines(batch), LINE, [F.col(c).desc_nulls_last() for c in SEQUENCE])
+        if not self.lines.exists(spark):
+            return latest.withColumn("old", F.lit(None).cast("struct<order_day: date, currency: string, cents: bigint>"))
+        # Orders come about in order, so the range of their ids lets the scan skip most stored lines.
+        low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        stored = self.lines.read(spark).where(F.col("order_id").between(low, high) | F.col("order_id").isNull())
+        old = stored.select(
+            *[F.col(c).alias(f"old_{c}") for c in (*LINE, *SEQUENCE)], F.struct("order_day", "currency", "cents").alias("old")
+        )
+        same = F.col("order_id").eqNullSafe(F.col("old_order_id")) & F.col("line_no").eqNullSafe(F.col("old_line_no"))
+        newer = F.struct(*SEQUENCE) > F.struct(*[F.col(f"old_{c}").alias(c) for c in SEQUENCE])
+        return latest.join(old, same, "left").where(F.col("old").isNull() | newer).select(*latest.columns, "old")
 
-    def update(self, orders: DataFrame) -> StreamingQuery:
-        """Take everything that the stream ``orders`` holds now, and return when it is counted.
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Count one micro-batch.
 
-        A run that was broken off continues from the checkpoint: the repeated micro-batch starts from the
-        line states before it and overwrites its own folder, so no line counts twice.
+        Both tables remember the number of their last batch.  The totals change first, so a batch that broke
+        off between them finds the old lines again, gets the same differences and leaves the totals alone.
         """
-        found = (
-            sales_lines(orders)
-            .groupBy("order_id", "line_no")
-            .applyInPandasWithState(_replace_line, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        lines = self.newer_lines(batch).checkpoint()
+        counted = lambda row, sign: F.struct(
+            row["order_day"].alias("order_day"),
+            row["currency"].alias("currency"),
+            F.lit(sign).alias("order_lines"),
+            F.when(row["cents"].isNull(), 0).otherwise(sign).alias("amounts"),
+            (sign * F.coalesce(row["cents"], F.lit(0))).alias("cents"),
         )
+        new = F.struct(*GROUP, "cents")
+        sides = F.when(F.col("old").isNull(), F.array(counted(new, 1))).otherwise(F.array(counted(new, 1), counted(F.col("old"), -1)))
+        parts = lines.select(F.inline(sides))
+        if self.sums.exists(spark):
+            changed = parts.select(*[F.col(c).alias(f"new_{c}") for c in GROUP]).distinct()
+            same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in GROUP]
+            parts = parts.unionByName(self.sums.read(spark).join(changed, same[0] & same[1], "left_semi"))
+        sums = parts.groupBy(*GROUP).agg(*[F.sum(c).cast("long").alias(c) for c in _SUMS])
+        self.sums.upsert(sums, load=str(number))
+        self.lines.upsert(lines.drop("old"), load=str(number))
 
-        def store(batch: DataFrame, number: int) -> None:
-            sums = batch.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("order_lines", "amounts", "cents")])
-            sums.write.mode("overwrite").parquet(f"{self.changes}/batch-{number:08d}")
-
+    def update(self, orders: DataFrame) -> StreamingQuery:
+        """Count everything that the stream ``orders`` holds now; a broken-off run continues where it was."""
+        self.lake.create_layers(orders.sparkSession, ["gold"])
         query = (
-            found.writeStream.foreachBatch(store)
-            .option("checkpointLocation", self.checkpoint)
+            orders.writeStream.foreachBatch(self.apply)
+            .option("checkpointLocation", self.lake.state("daily_sales"))
             .trigger(availableNow=True)
             .start()
         )
@@ -94,12 +109,10 @@ class DailySales:
         return query
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        """Order lines and revenue per UTC order day and currency as of the last finished micro-batch.
+        """Order lines and revenue per UTC order day and currency, as of the last finished micro-batch.
 
         ``revenue`` is null where no line has an amount.  Unreadable days and missing currencies are groups
         of their own.
         """
-        stored = spark.read.schema(_CHANGE).option("recursiveFileLookup", "true").parquet(self.changes)
-        sums = stored.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("order_lines", "amounts", "cents")])
         revenue = F.when(F.col("amounts") > 0, F.col("cents") / 100)
-        return sums.where("order_lines > 0").select(*GROUP, "order_lines", revenue.alias("revenue"))
+        return spark.table(self.sums.name).where("order_lines > 0").select(*GROUP, "order_lines", revenue.alias("revenue"))
