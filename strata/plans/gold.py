@@ -31,6 +31,7 @@ from strata.operators.scd import current_versions, scd1_changes, scd2_history
 from strata.sources.feeds import PRODUCT_TRACKED, product_tie_order
 from strata.sources.keyed import KeyedTable, TableState
 from strata.sources.tables import Lakehouse, publish, read_table
+from strata.streaming.changes import HistorySpec, changed_history, history_table
 
 CUSTOMER_DIM = "dimcustomers"
 PRODUCT_DIM = "dim_products"
@@ -73,6 +74,27 @@ def product_history(changes: DataFrame, with_feed_rank: bool = False) -> DataFra
     )
 
 
+def product_spec() -> HistorySpec:
+    """How product changes become the product history."""
+    return HistorySpec(
+        keys=["product_id"],
+        sequence="updated_at",
+        tracked=PRODUCT_TRACKED,
+        tie_order=product_tie_order(True),
+        derived={"discounted_price": F.col("price") * F.lit(0.90)},
+    )
+
+
+def product_table(lake: Lakehouse) -> KeyedTable:
+    return history_table(lake.table("gold", PRODUCT_DIM), lake.path("gold", PRODUCT_DIM), product_spec())
+
+
+def load_product_history(spark: SparkSession, lake: Lakehouse, changes: DataFrame) -> TableState:
+    """Apply product changes, in :data:`RANKED_CHANGE_SCHEMA`, to the stored history; rules first."""
+    table = product_table(lake)
+    return table.upsert(changed_history(spark, table, changes.where(all_rules_pass(PRODUCT_RULES)), product_spec()))
+
+
 def with_discount(history: DataFrame, discount: F.Column | None = None) -> DataFrame:
     """Add ``discounted_price`` (price times 0.90) before the validity columns."""
     price = discount if discount is not None else F.col("price") * F.lit(0.90)

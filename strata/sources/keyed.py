@@ -13,6 +13,8 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,10 +145,31 @@ class KeyedTable:
         return spark.sql(f"SELECT {_quoted([n for n, _ in state.columns])} FROM ({self._merged(state)})")
 
     def read_changes(self, spark: SparkSession, before: TableState, after: TableState) -> DataFrame:
-        """The rows that the last load between two states wrote."""
-        if after.load == before.load and after.sets == before.sets:
-            return self.read(spark, after).limit(0)
-        return spark.sql(f"SELECT {_quoted([n for n, _ in after.columns])} FROM ({self._select(after, after.sets[-1:])})")
+        """The rows, in their state ``after``, that loads since ``before`` wrote."""
+        columns = _quoted([n for n, _ in after.columns])
+        return spark.sql(f"SELECT {columns} FROM ({self._merged(after)}) WHERE `{LOAD}` > {before.number}")
+
+    def difference(self, spark: SparkSession, before: TableState, after: TableState) -> DataFrame:
+        """One row: offered rows ``inserted``, ``changed``, ``deleted`` and ``unchanged`` between two states.
+
+        Rows are told apart by key.  A column that ``before`` lacks was NULL.  Only rows written since are compared.
+        """
+        then = replace(before, columns=after.columns)
+        shown = F.coalesce(F.expr(self.shown), F.lit(False)) if self.shown else F.lit(True)
+        offered = [n for n, _ in after.columns if not n.startswith("_")]
+        side = lambda rows, name: rows.select(*[F.col(k).alias(f"{name}_{k}") for k in self.keys], shown.alias(f"{name}_shown"), F.struct(*offered).alias(name))
+        new = side(self.read_changes(spark, before, after), "new")
+        old = self.read(spark, then) if before.sets else self.read(spark, after).limit(0)
+        same = reduce(and_, [F.col(f"new_{k}").eqNullSafe(F.col(f"old_{k}")) for k in self.keys])
+        was, now = F.coalesce("old_shown", F.lit(False)), F.col("new_shown")
+        differs = ~F.col("new").eqNullSafe(F.col("old"))
+        counts = new.join(side(old, "old"), same, "left").agg(
+            F.count_if(now & ~was).alias("inserted"), F.count_if(now & was & differs).alias("changed"), F.count_if(was & ~now).alias("deleted")
+        )
+        total = old.where(shown).agg(F.count("*").alias("total"))
+        return counts.crossJoin(total).select(  # one row each
+            "inserted", "changed", "deleted", (F.col("total") - F.col("changed") - F.col("deleted")).alias("unchanged")
+        )
 
     def highest(self, spark: SparkSession, column: str) -> int:
         """The highest value of a column that rows keep for good, such as a surrogate key; 0 without rows."""
@@ -170,10 +193,10 @@ class KeyedTable:
 
     # --- writing ---
 
-    def _write(self, rows: DataFrame, names: Sequence[str], number: int) -> ChangeSet:
-        """Store rows as one set, clustered so that scans can skip row groups."""
+    def _write(self, rows: DataFrame, names: Sequence[str]) -> ChangeSet:
+        """Store rows, with the number of their load, as one set; clustered so that scans can skip row groups."""
         spark, folder = rows.sparkSession, f"s-{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*names, F.lit(number).alias(LOAD))
+        rows = rows.select(*names, LOAD)
         if self.buckets:
             rows = rows.withColumn(BUCKET, self._bucket(self.keys[0])).repartition(BUCKET)
         elif self.cluster:
@@ -197,7 +220,7 @@ class KeyedTable:
         given = {c.lower() for c in rows.columns}
         full = rows.select(*[(F.col(n) if n.lower() in given else F.lit(None)).cast(t).alias(n) for n, t in columns])
         number = state.number + 1
-        added = self._write(full, [n for n, _ in columns], number)
+        added = self._write(full.withColumn(LOAD, F.lit(number)), [n for n, _ in columns])
         state = replace(state, columns=columns, load=load, number=number, written=state.written + added.rows)
         if added.rows or not state.sets:
             state = self._fold(spark, replace(state, sets=(*state.sets, added)))
@@ -207,16 +230,14 @@ class KeyedTable:
     def _fold(self, spark: SparkSession, state: TableState) -> TableState:
         """Merge change sets where they have come to weigh as much as the base, or are too many."""
         base, changes = state.sets[0], state.sets[1:]
-        names = [n for n, _ in state.columns]
-        if changes and sum(s.rows for s in changes[:-1]) >= max(1, base.rows):
-            # The newest set stays apart, so that the rows of the last load can be told.
-            whole = self._write(self.read(spark, replace(state, sets=state.sets[:-1])), names, 0)
-            return replace(state, sets=(whole, changes[-1]), written=state.written + whole.rows)
-        if len(changes) > MOST_SETS:
-            older = changes[:-1]
-            count = newest_of_similar_size([s.rows for s in older])
-            # Later sets have higher numbers, and the last load's is the highest.
-            first = ChangeSet("", 0, len(names))
-            some = self._write(self.read(spark, replace(state, sets=(first, *older[-count:]))), names, state.number - 1)
-            return replace(state, sets=(base, *older[:-count], some, changes[-1]), written=state.written + some.rows)
-        return state
+        if sum(s.rows for s in changes) >= max(1, base.rows):
+            kept, merged = (), state.sets
+        elif len(changes) > MOST_SETS:
+            count = newest_of_similar_size([s.rows for s in changes])
+            # An empty base: only the change sets are merged with each other.
+            kept, merged = state.sets[:-count], (ChangeSet("", 0, len(state.columns)), *changes[-count:])
+        else:
+            return state
+        rows = spark.sql(self._merged(replace(state, sets=merged)))
+        whole = self._write(rows, [n for n, _ in state.columns])
+        return replace(state, sets=(*kept, whole), written=state.written + whole.rows)

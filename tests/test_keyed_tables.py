@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from strata.sources import keyed
-from strata.sources.keyed import KeyedTable, newest_of_similar_size
+from strata.sources.keyed import KeyedTable, TableState, newest_of_similar_size
 from strata.sources.tables import Lakehouse
 
 SCHEMA = "k long, v string, Year int"
@@ -54,6 +54,10 @@ def test_readers_see_whole_loads_only(spark, lake):
     assert sorted(spark.table(table.name).collect()) == [(1, "c", 2022), (2, "b", 2021)]
     assert table.read_changes(spark, before, after).collect() == [(1, "c", 2022)]
     assert sorted(table.read(spark, before).collect()) == [(1, "a", 2021), (2, "b", 2021)]
+    later = table.upsert(spark.createDataFrame([(2, "b", 2021, None), (3, "d", 2021, 1)], SCHEMA + ", extra int"))
+    assert table.difference(spark, before, later).collect() == [(1, 1, 0, 1)]
+    assert table.difference(spark, later, later).collect() == [(0, 0, 0, 3)]
+    assert table.difference(spark, TableState(), before).collect() == [(2, 0, 0, 0)]
 
 
 def test_small_loads_write_what_arrives(spark, lake):
