@@ -26,8 +26,8 @@ UNDETERMINED = "und"
 class Subwords:
     """Settings of the model and of its training.
 
-    Fitting takes ``documents`` texts of at most ``document_bytes``, evenly from all languages; this bounds
-    what the driver holds.  ``rejected`` is the share of right predictions that rejection may cost.
+    Fitting takes ``documents`` texts of at most ``document_bytes``, evenly from the ``languages`` most frequent
+    languages; this bounds what the driver holds.  ``rejected`` is the share of right predictions that rejection may cost.
     """
 
     sizes: tuple[int, ...] = (3, 4)
@@ -38,6 +38,7 @@ class Subwords:
     seed: int = 3
     documents: int = 3000
     document_bytes: int = 1 << 15
+    languages: int = 500
     rejected: float = 0.01
 
 
@@ -149,9 +150,13 @@ def fit_language_model(docs: DataFrame, settings: Subwords = Subwords()) -> Lang
         (F.octet_length("text") <= settings.document_bytes) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()
     )
     luck = F.xxhash64("doc_id")
+    # One row per language, of the most frequent ones.  A share of each, drawn by the hash, holds about twice
+    # the documents wanted, so that ranking them stays small however many there are.
+    counts = usable.groupBy("lang").agg(F.count("*").alias("rows")).orderBy(F.col("rows").desc(), "lang").limit(settings.languages)
+    drawn = (luck / 2.0**64 + 0.5) * F.col("rows") < 2 * settings.documents
+    ids = usable.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(drawn).select("doc_id", "lang", luck.alias("luck"))
     among = Window.partitionBy("lang").orderBy("luck", "doc_id")
-    ids = usable.select("doc_id", "lang", luck.alias("luck")).withColumn("n", F.row_number().over(among))
-    ids = ids.where(F.col("n") <= settings.documents).orderBy("n", "luck", "lang").limit(settings.documents)
+    ids = ids.withColumn("n", F.row_number().over(among)).orderBy("n", "luck", "lang").limit(settings.documents)
     rows = usable.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("doc_id", "text", "lang")
     # Repeated rows could be more than were chosen.
     chosen = sorted(tuple(r) for r in rows.dropDuplicates().limit(2 * settings.documents).collect())
