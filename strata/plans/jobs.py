@@ -462,3 +462,13 @@ def rejected_values(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     names = (feeds.ORDERS, feeds.PRODUCTS, feeds.PRODUCTS_V2, feeds.CUSTOMERS)
     return reports.rejected_values(*[feeds.read_feed(spark, source_dir, name) for name in names])
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines on which the finished fact and the source's latest state differ, with the cause."""
+    return reports.fact_differences(_silver_orders(spark, source_dir), _finished_lines(spark, source_dir))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order quarter and currency as it stood after every delivery, and why it changed."""
+    return reports.revenue_restatements(_silver_orders(spark, source_dir))

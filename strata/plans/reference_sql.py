@@ -498,3 +498,38 @@ WITH rejected AS (
 SELECT dataset, column_name, value, count(*) AS row_count, min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
 FROM rejected GROUP BY ALL
 """
+
+FACT_DIFFERENCES = f"""
+WITH source AS (
+  SELECT * FROM order_feed
+  QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY updated_at DESC, batch_id DESC) = 1),
+fact AS (SELECT * FROM ({FACT_AFTER_ALL_LOADS}))
+SELECT coalesce(s.order_id, f.order_id) AS order_id, coalesce(s.line_no, f.line_no) AS line_no,
+       coalesce(s.customer_id, f.customer_id) AS customer_id, coalesce(s.product_id, f.product_id) AS product_id,
+       CASE WHEN f.order_id IS NULL THEN 'missing' WHEN s.order_id IS NULL THEN 'leftover' ELSE 'outdated' END AS cause,
+       s.total_amount AS source_amount, f.total_amount AS fact_amount
+FROM source s FULL JOIN fact f
+  ON s.order_id = f.order_id AND s.line_no = f.line_no
+ AND s.customer_id IS NOT DISTINCT FROM f.customer_id AND s.product_id IS NOT DISTINCT FROM f.product_id
+WHERE f.order_id IS NULL OR s.order_id IS NULL OR s.updated_at <> f.updated_at"""
+
+REVENUE_PER_DELIVERY = f"""
+WITH lines AS (
+  SELECT order_id, line_no, batch_id, updated_at, CAST(date_trunc('quarter', order_date) AS DATE) AS q,
+         upper(trim(currency)) AS c, coalesce(CAST(round(total_amount * 100) AS BIGINT), 0) AS cents,
+         min(batch_id) OVER (PARTITION BY order_id, line_no) AS first_b
+  FROM ({ORDERS_WITH_PARSED_TIME})),
+deliveries AS (SELECT DISTINCT batch_id AS b FROM order_feed),
+states AS (
+  SELECT b, lines.* FROM deliveries JOIN lines ON batch_id <= b
+  QUALIFY row_number() OVER (PARTITION BY b, order_id, line_no ORDER BY updated_at DESC, batch_id DESC) = 1),
+held AS (SELECT q, c, min(b) AS first_held FROM states GROUP BY q, c),
+sums AS (
+  SELECT d.b, h.q, h.c, count(s.order_id) AS n, CAST(coalesce(sum(s.cents), 0) AS BIGINT) AS cents,
+         CAST(coalesce(sum(s.cents) FILTER (WHERE s.first_b = d.b), 0) AS BIGINT) AS fresh
+  FROM deliveries d JOIN held h ON h.first_held <= d.b
+  LEFT JOIN states s ON s.b = d.b AND s.q IS NOT DISTINCT FROM h.q AND s.c IS NOT DISTINCT FROM h.c
+  GROUP BY d.b, h.q, h.c)
+SELECT b AS batch_id, q AS order_quarter, c AS currency, n AS order_lines, cents / 100 AS revenue, fresh / 100 AS new_revenue,
+       (cents - fresh - coalesce(lag(cents) OVER (PARTITION BY q, c ORDER BY b), 0)) / 100 AS corrected_revenue
+FROM sums"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -229,3 +230,57 @@ def rejected_values(orders: DataFrame, products: DataFrame, later_products: Data
     return reduce(DataFrame.unionByName, parts).groupBy("dataset", "column_name", "value").agg(
         F.count("*").alias("row_count"), F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id")
     )
+
+
+def fact_differences(silver_orders: DataFrame, fact_lines: DataFrame) -> DataFrame:
+    """Why the fact's revenue differs from what the source delivered: one row per line that differs.
+
+    ``missing`` lines lost their place in the fact to another line of the order, ``leftover`` ones have since
+    changed customer or product, ``outdated`` ones are held in an older state.
+    """
+    key = ["order_id", "line_no", "customer_id", "product_id"]
+    source = latest_per_key(silver_orders, key[:2], [F.col("updated_at").desc(), F.col("batch_id").desc()])
+    side = lambda rows, name: rows.select(
+        *[F.col(k).alias(f"{name}_{k}") for k in key], F.col("updated_at").alias(f"{name}_time"), F.col("total_amount").alias(f"{name}_amount")
+    )
+    same = reduce(and_, [F.col(f"source_{k}").eqNullSafe(F.col(f"fact_{k}")) for k in key])
+    both = side(source, "source").join(side(fact_lines, "fact"), same, "full")
+    cause = F.when(F.col("fact_order_id").isNull(), "missing").when(F.col("source_order_id").isNull(), "leftover")
+    return (
+        both.withColumn("cause", cause.when(F.col("source_time") != F.col("fact_time"), "outdated"))
+        .where("cause IS NOT NULL")
+        .select(*[F.coalesce(f"source_{k}", f"fact_{k}").alias(k) for k in key], "cause", "source_amount", "fact_amount")
+    )
+
+
+def revenue_restatements(silver_orders: DataFrame) -> DataFrame:
+    """Each order quarter's revenue as reported after every delivery, with what new lines and corrections added.
+
+    A line's state changes only with a delivery that carries it, so deliveries are compared by these changes
+    alone; running sums over quarter and currency, a small table, give the reports.
+    """
+    cents = F.coalesce(F.round(F.col("total_amount") * 100).cast("long"), F.lit(0))
+    quarter = F.date_trunc("quarter", "order_date").cast("date")
+    state = F.struct("updated_at", "batch_id", quarter.alias("order_quarter"), F.upper(F.trim("currency")).alias("currency"), cents.alias("cents"))
+    per_delivery = silver_orders.groupBy("order_id", "line_no", "batch_id").agg(F.max(state).alias("state"))
+    so_far = Window.partitionBy("order_id", "line_no").orderBy("batch_id")
+    lines = per_delivery.select("batch_id", F.max("state").over(so_far).alias("new"), F.max("state").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("old"))
+    first = F.col("old").isNull()
+    part = lambda row, sign: F.struct(
+        row["order_quarter"].alias("order_quarter"), row["currency"].alias("currency"), F.lit(sign).alias("lines"),
+        (sign * row["cents"]).alias("cents"), F.when(first, row["cents"]).otherwise(0).alias("fresh"),
+    )
+    sides = F.when(first, F.array(part(F.col("new"), 1))).otherwise(F.array(part(F.col("new"), 1), part(F.col("old"), -1)))
+    sums = ["lines", "cents", "fresh"]
+    group = ["order_quarter", "currency"]
+    changes = lines.select("batch_id", F.inline(sides)).groupBy("batch_id", *group).agg(*[F.sum(c).alias(c) for c in sums])
+    # One number per delivery reaches the driver: a group is reported from its first delivery on.
+    deliveries = F.array(*[F.lit(r[0]) for r in silver_orders.select("batch_id").distinct().orderBy("batch_id").collect()])
+    begun = changes.groupBy(*group).agg(F.min("batch_id").alias("begun"))
+    reported = begun.select(F.explode(F.filter(deliveries, lambda b: b >= F.col("begun"))).alias("batch_id"), *group, *[F.lit(0).alias(c) for c in sums])
+    each = changes.unionByName(reported).groupBy("batch_id", *group).agg(*[F.sum(c).alias(c) for c in sums])
+    running = Window.partitionBy(*group).orderBy("batch_id")
+    return each.select(
+        "batch_id", *group, F.sum("lines").over(running).alias("order_lines"), (F.sum("cents").over(running) / 100).alias("revenue"),
+        (F.col("fresh") / 100).alias("new_revenue"), ((F.col("cents") - F.col("fresh")) / 100).alias("corrected_revenue"),
+    )

@@ -54,6 +54,8 @@ CASES = [
     (jobs.customer_retention, ref.RETENTION_PER_COHORT),
     (jobs.products_bought_together, ref.PRODUCT_PAIRS),
     (jobs.rejected_values, ref.REJECTED_SOURCE_VALUES),
+    (jobs.fact_reconciliation, ref.FACT_DIFFERENCES),
+    (jobs.revenue_restatements, ref.REVENUE_PER_DELIVERY),
 ]
 
 
