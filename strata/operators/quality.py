@@ -66,3 +66,10 @@ def rule_failure_counts(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     names = [*rules.keys(), "passed"]
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return counts.selectExpr(f"stack({len(names)}, {stack}) AS (rule, failed_rows)")
+
+
+def column_fill(table: DataFrame) -> DataFrame:
+    """Per column with a value: its name, its non-NULL values and the table's rows, from one aggregate."""
+    counts = table.agg(F.count("*").alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns])
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("filled")) for c in table.columns])
+    return counts.select(F.inline(columns), F.col("__rows").alias("row_count")).where("filled > 0")
