@@ -90,37 +90,33 @@ def assign_dense_keys(
     return joined.withColumn(key, number.cast("bigint")).drop(_ID, _PART, _OFF, "__strata_first", *names)
 
 
-def running_total_before(
-    df: DataFrame, order: Sequence[str | Column], weight: str, key: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Append ``key`` = the sum of ``weight`` over the rows before this one in ``order``.
+def sorted_ranges(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``df`` sorted by ``order`` and cut into ranges, for :func:`with_neighbour`.
 
-    The sum restarts in every ``group`` (NULL is a group); the first row gets 0.  Rows are
-    range-partitioned on the full sort key, so a large group spans many partitions: each
-    partition sums its own rows (a window over one range partition, bounded by its
-    size), and per-(partition, group) totals -- one row each -- become the offsets.
+    ``order`` should tell rows apart, so that a large group spans many ranges.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    sort = [F.col(g).asc_nulls_last() for g in group]
-    sort += [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    tagged = (
-        df.orderBy(*sort)
-        .withColumn(_ID, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_ID), _POSITION_BITS))
-        .checkpoint(eager=True)
-    )
-    local = Window.partitionBy(_PART, *group).orderBy(_ID).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("__strata_local", F.coalesce(F.sum(weight).over(local), F.lit(0)))
-    names = [f"__strata_g{i}" for i in range(len(group))]
-    stats = tagged.groupBy(F.col(_PART).alias("__strata_p"), *[F.col(g).alias(n) for g, n in zip(group, names)]).agg(
-        F.sum(weight).alias("__strata_w")
-    )
-    before = Window.partitionBy(*names).orderBy("__strata_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select("__strata_p", *names, F.coalesce(F.sum("__strata_w").over(before), F.lit(0)).alias(_OFF))
-    cond = tagged[_PART] == offsets["__strata_p"]
+    tagged = df.orderBy(*order).withColumn(_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    return tagged.withColumn(_PART, F.shiftright(F.col(_ID), _POSITION_BITS))
+
+
+def with_neighbour(ranges: DataFrame, group: Sequence[str], values: Sequence[str], name: str, following: bool = False) -> DataFrame:
+    """Append ``name``: the ``values`` of the row before (or after) this one in its group, as a struct.
+
+    ``ranges`` comes from :func:`sorted_ranges`, sorted by ``group`` first; rows may have been dropped since.
+    NULL is a group, and a row without a neighbour gets NULL.  Rows find their neighbour inside their own range;
+    only the row at a range's border takes it from the next range that has rows.  Those border rows,
+    one per range, are all that is broadcast.
+    """
+    step, outermost = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    names = [f"g{i}" for i in range(len(group))]
+    row = F.struct(*[F.col(g).alias(n) for g, n in zip(group, names)], F.struct(*values).alias("values"))
+    borders = ranges.groupBy(_PART).agg(outermost(row, _ID).alias("__border"))
+    # Every range is listed, as its neighbour may be any later or earlier one.
+    carried = borders.select(_PART, step("__border").over(Window.orderBy(_PART)).alias("__border"))
+    within = Window.partitionBy(_PART, *group).orderBy(_ID)
+    near = ranges.withColumn(name, step(F.struct(*values)).over(within)).join(F.broadcast(carried), _PART)
+    same = F.col("__border").isNotNull()
     for g, n in zip(group, names):
-        cond = cond & tagged[g].eqNullSafe(offsets[n])
-    joined = tagged.join(offsets, cond)
-    return joined.withColumn(key, (F.col(_OFF) + F.col("__strata_local")).cast("bigint")).drop(
-        _ID, _PART, _OFF, "__strata_local", "__strata_p", *names
-    )
+        same = same & F.col(g).eqNullSafe(F.col(f"__border.{n}"))
+    return near.withColumn(name, F.coalesce(name, F.when(same, F.col("__border.values")))).drop("__border")

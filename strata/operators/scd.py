@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.keys import assign_dense_keys, max_key_value
+from strata.operators.keys import assign_dense_keys, max_key_value, sorted_ranges, with_neighbour
 
 
 def scd1_upsert(
@@ -95,7 +95,6 @@ def scd2_history(
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
     current: str = "is_current",
-    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Type 2 history built from a full change log.
 
@@ -105,43 +104,19 @@ def scd2_history(
     a late change lands in its place by sequence, and applying the same changes twice
     gives the same history.
 
-    Most keys take one shuffle on the keys, with both windows sharing its sort.  Keys
-    holding more than ``hot_key_rows`` changes (see :mod:`strata.operators.skew`) take a
-    distributed path instead -- changes numbered per key by range partitioning, the
-    previous and next change found by equi-joins on (key, number) -- so one busy key
-    never lands in one task.
+    The changes are sorted by key and sequence and cut into ranges, so a busy key spans many tasks; only the
+    rows at the ranges' borders are carried over to find the change before and the version after.
 
     Output: ``keys``, ``tracked``, ``valid_from``, ``valid_to``, ``current``.
     """
-    from strata.operators.skew import HOT_KEY_ROWS, split_hot_keys
-
     order = list(tie_order) or [F.col(c).asc_nulls_last() for c in tracked]
-
-    def one(part: DataFrame) -> DataFrame:
-        return one_change_per_sequence(part, keys, sequence, order).select(*keys, *tracked, sequence)
-
-    # Raw change rows per key bound the deduplicated ones, and are cheaper to count.
-    hot, cold = split_hot_keys(changes, keys, HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows)
-    names = (valid_from, valid_to, current)
-    history = _history_by_window(one(cold), keys, sequence, tracked, *names)
-    if hot is not None:
-        history = history.unionByName(_history_by_numbering(one(hot), keys, sequence, tracked, *names))
-    return history
-
-
-def _history_by_window(
-    one: DataFrame, keys, sequence: str, tracked, valid_from: str, valid_to: str, current: str
-) -> DataFrame:
-    by_seq = Window.partitionBy(*keys).orderBy(sequence)
-    same_as_previous = F.lag(F.col(sequence)).over(by_seq).isNotNull()
-    for c in tracked:
-        same_as_previous = same_as_previous & F.lag(F.col(c)).over(by_seq).eqNullSafe(F.col(c))
-    versions = one.select(*keys, *tracked, sequence, same_as_previous.alias("__same")).where(~F.col("__same"))
+    one = one_change_per_sequence(changes, keys, sequence, order).select(*keys, *tracked, sequence)
+    compared = with_neighbour(sorted_ranges(one, [*keys, sequence]), keys, tracked, "__previous")
+    # A struct of NULLs is a change like any other; only a missing struct means that there is none before.
+    opens = ~F.col("__previous").eqNullSafe(F.struct(*tracked))
+    versions = with_neighbour(compared.where(opens).drop("__previous"), keys, [sequence], "__next", following=True)
     return versions.select(
-        *keys,
-        *tracked,
-        F.col(sequence).alias(valid_from),
-        F.lead(F.col(sequence)).over(by_seq).alias(valid_to),
+        *keys, *tracked, F.col(sequence).alias(valid_from), F.col(f"__next.{sequence}").alias(valid_to)
     ).withColumn(current, F.col(valid_to).isNull())
 
 
@@ -168,40 +143,6 @@ def mark_versions(
     )
 
 
-def _neighbour_join(df: DataFrame, side: DataFrame, keys, number: str) -> DataFrame:
-    cond = df[number] == side["__nb_n"]
-    for i, k in enumerate(keys):
-        cond = cond & df[k].eqNullSafe(side[f"__nb_k{i}"])
-    return df.join(side, cond, "left")
-
-
-def _history_by_numbering(
-    one: DataFrame, keys, sequence: str, tracked, valid_from: str, valid_to: str, current: str
-) -> DataFrame:
-    numbered = assign_dense_keys(one, [F.col(sequence).asc()], "__n", 0, group=list(keys))
-    previous = numbered.select(
-        *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(keys)],
-        (F.col("__n") + 1).alias("__nb_n"),
-        F.lit(True).alias("__nb_has"),
-        *[F.col(c).alias(f"__nb_{c}") for c in tracked],
-    )
-    marked = _neighbour_join(numbered, previous, keys, "__n")
-    same = F.col("__nb_has").isNotNull()
-    for c in tracked:
-        same = same & F.col(f"__nb_{c}").eqNullSafe(F.col(c))
-    versions = marked.where(~same).select(*keys, *tracked, sequence)
-    vnum = assign_dense_keys(versions, [F.col(sequence).asc()], "__v", 0, group=list(keys))
-    following = vnum.select(
-        *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(keys)],
-        (F.col("__v") - 1).alias("__nb_n"),
-        F.col(sequence).alias("__nb_seq"),
-    )
-    joined = _neighbour_join(vnum, following, keys, "__v")
-    return joined.select(
-        *keys, *tracked, F.col(sequence).alias(valid_from), F.col("__nb_seq").alias(valid_to)
-    ).withColumn(current, F.col(valid_to).isNull())
-
-
 def current_versions(history: DataFrame, current: str = "is_current") -> DataFrame:
     """The open version of every key in a type 2 history."""
     return history.where(F.col(current))

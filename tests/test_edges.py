@@ -60,21 +60,6 @@ def test_rescue_keeps_every_unfit_value_as_sent(spark):
     assert rescued == [None, {"qty": 'two "2"', "price": "n/a"}, {"price": "1\\2"}, None, None]
 
 
-def test_split_hot_keys_threshold_null_key_and_cap(spark):
-    from strata.operators import split_hot_keys
-
-    rows = [(1,)] * 5 + [(None,)] * 4 + [(2,)] * 1 + [(3,)] * 2
-    df = spark.createDataFrame(rows, "k long")
-    hot, cold = split_hot_keys(df, ["k"], threshold=3)
-    assert sorted({r.k for r in hot.collect()}, key=str) == sorted({1, None}, key=str)
-    assert sorted(r.k for r in cold.collect()) == [2, 3, 3]
-    none_hot, all_cold = split_hot_keys(df, ["k"], threshold=100)
-    assert none_hot is None and all_cold.count() == len(rows)
-    # more hot keys than the cap: every row counts as hot, nothing is lost
-    every, rest = split_hot_keys(df, ["k"], threshold=0, cap=1)
-    assert every.count() == len(rows) and rest.count() == 0
-
-
 def test_positions_break_count_ties_by_domain_with_null_last(spark):
     from strata.plans.reports import positioned
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.operators import assign_dense_keys, dense_rank_by, group_ranks, rank_by, row_number_by, scd2_history
+from strata.operators.keys import sorted_ranges, with_neighbour
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -83,30 +84,19 @@ def test_history_independent_of_batch_split_and_order(spark, changes, rnd):
 
 @SETTINGS
 @given(
-    st.lists(st.tuples(st.integers(1, 3), st.integers(0, 6), st.sampled_from(["a", "b", None])), min_size=1, max_size=15)
+    st.lists(st.tuples(st.sampled_from([1, 2, None]), st.booleans(), st.sampled_from(["a", None])), min_size=1, max_size=30),
 )
-def test_hot_key_history_path_equals_window_path(spark, changes):
-    seen = {}
-    for k, t, v in changes:
-        seen.setdefault((k, t), v)
-    rows = [(k, v, _t(t)) for (k, t), v in seen.items()]
-    df = spark.createDataFrame(rows, "product_id long, v string, updated_at timestamp")
-    by_window = scd2_history(df, ["product_id"], "updated_at", ["v"])
-    # a threshold of 0 rows makes every key hot, forcing the distributed path
-    by_numbering = scd2_history(df, ["product_id"], "updated_at", ["v"], hot_key_rows=0)
-    assert sorted(by_window.collect(), key=str) == sorted(by_numbering.collect(), key=str)
-
-
-@SETTINGS
-@given(
-    st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(1, 9)), min_size=1, max_size=30),
-    st.integers(1, 5),
-)
-def test_running_total_matches_brute_force(spark, rows, parts):
-    from strata.operators.keys import running_total_before
-
-    data = [(i, g, w) for i, (g, w) in enumerate(rows)]
-    df = spark.createDataFrame(data, "id long, g int, w long").repartition(parts)
-    got = {r.id: r.before for r in running_total_before(df, ["id"], "w", "before", group=["g"]).collect()}
-    for i, g, _ in data:
-        assert got[i] == sum(w for j, h, w in data if h == g and j < i)
+def test_neighbours_are_found_across_ranges(spark, rows):
+    data = [(i, *row) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, g int, kept boolean, v string")
+    # Ranges of a few rows each: groups span several, and some are empty once rows are dropped.
+    ranges = sorted_ranges(df, ["g", "id"]).where("kept")
+    both = with_neighbour(with_neighbour(ranges, ["g"], ["v"], "before"), ["g"], ["id"], "after", following=True)
+    got = {r.id: (r.before and (r.before.v,), r.after and r.after.id) for r in both.collect()}
+    expected = {}
+    for i, g, kept, _ in data:
+        same = [(j, v) for j, h, k, v in data if h == g and k]
+        before, after = [v for j, v in same if j < i], [j for j, _ in same if j > i]
+        if kept:
+            expected[i] = ((before[-1],) if before else None, after[0] if after else None)
+    assert got == expected
