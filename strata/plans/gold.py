@@ -9,7 +9,7 @@ table exists.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -28,7 +28,7 @@ from strata.operators.dedup import (
 from strata.operators.keys import assign_dense_keys
 from strata.operators.quality import PRODUCT_RULES, all_rules_pass
 from strata.operators.scd import current_versions, scd1_changes, scd2_history
-from strata.sources.feeds import PRODUCT_TRACKED, product_tie_order
+from strata.sources.feeds import FEED_RANK, PRODUCT_TRACKED, product_tie_order
 from strata.sources.keyed import KeyedTable, TableState
 from strata.sources.tables import Lakehouse, publish, read_table
 from strata.streaming.changes import HistorySpec, changed_history, history_table
@@ -291,36 +291,78 @@ def _load_ts(load: F.Column) -> F.Column:
     return F.add_months(F.lit("2021-01-01").cast("date"), load * 3).cast("timestamp")
 
 
-def rebuild_customer_dimension(silver_customers: DataFrame, schedule: Schedule) -> DataFrame:
-    """The customer dimension after every scheduled load, computed in one pass.
+def finished_customers(silver_customers: DataFrame, schedule: Schedule) -> DataFrame:
+    """The customers that the dimension holds after every scheduled load, without surrogate keys.
 
-    Equal to replaying the loads: a customer's key follows the order of (first load that
-    carried it, customer_id); its attributes are those of its latest row in the last load
-    that carried it; ``create_date`` and ``update_date`` are the run times of those two
-    loads.  One deduplication shuffle, one small aggregate and one numbering, instead
-    of one full merge per delivery -- the way to rebuild the table from history.
+    Attributes are those of a customer's latest row in the last load that carried it; ``create_date`` and
+    ``update_date`` are the run times of the first and the last such load.
     """
     rows = silver_customers.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
     picked = latest_per_key(rows, ["customer_id"], [F.col("__load").desc(), *latest_version_order()])
     first = rows.groupBy(F.col("customer_id").alias("__cid")).agg(F.min("__load").alias("__first"))
-    joined = picked.join(first, picked["customer_id"] == first["__cid"]).drop("__cid")
-    keyed = assign_dense_keys(joined, ["__first", "customer_id"], CUSTOMER_SK, 0)
     attrs = [c for c in silver_customers.columns if c != "customer_id"]
-    return keyed.select(
-        CUSTOMER_SK,
-        "customer_id",
-        *attrs,
-        _load_ts(F.col("__first")).alias("create_date"),
-        _load_ts(F.col("__load")).alias("update_date"),
+    return picked.join(first, picked["customer_id"] == first["__cid"]).select(
+        "customer_id", *attrs, _load_ts(F.col("__first")).alias("create_date"), _load_ts(F.col("__load")).alias("update_date")
     )
 
 
+def rebuild_customer_dimension(silver_customers: DataFrame, schedule: Schedule) -> DataFrame:
+    """The customer dimension after every scheduled load, computed in one pass.
+
+    Equal to replaying the loads: a customer's key follows the order of (first load that
+    carried it, customer_id).  One deduplication shuffle, one small aggregate and one numbering, instead
+    of one full merge per delivery -- the way to rebuild the table from history.
+    """
+    customers = finished_customers(silver_customers, schedule)
+    return assign_dense_keys(customers, ["create_date", "customer_id"], CUSTOMER_SK, 0).select(CUSTOMER_SK, *customers.columns)
+
+
+def finished_products(product_changes: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each product's current tracked values, with ``first_load``: the load from which the fact knows it.
+
+    The current version of a product holds the values of its latest change, so no history is built.
+    """
+    passing = product_changes.where(all_rules_pass(PRODUCT_RULES))
+    latest = latest_per_key(passing, ["product_id"], [F.col("updated_at").desc(), *product_tie_order(FEED_RANK in passing.columns)])
+    known = passing.where(F.col("batch_id") <= schedule.last)
+    first = known.groupBy(F.col("product_id").alias("__pid")).agg(F.min(_load_of(schedule)).alias("first_load"))
+    return latest.join(first, latest["product_id"] == first["__pid"]).select("product_id", *PRODUCT_TRACKED, "first_load")
+
+
 def finished_lines(silver_orders: DataFrame, schedule: Schedule) -> DataFrame:
     """The order lines that the fact holds after every scheduled load, with their load in ``__load``."""
     lines = silver_orders.where(F.col("batch_id") <= schedule.last).withColumn("__load", _load_of(schedule))
     return latest_per_key(lines, ORDER_LINE_KEY, [F.col("__load").desc(), *order_line_order()])
 
 
+def lines_with(
+    silver_orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    schedule: Schedule,
+    of_customer: Mapping[str, str],
+    of_product: Mapping[str, str],
+) -> DataFrame:
+    """The finished fact's lines with columns of their customer and product, each dimension joined once.
+
+    ``of_customer`` and ``of_product`` map new names to columns.  They are NULL where the fact has no key: for a customer
+    created after the line's load, or a product first delivered after it.
+    """
+    picked = finished_lines(silver_orders, schedule)
+    cust = customers.select(
+        F.col("customer_id").alias("__cid"), F.col("create_date").alias("__created"), *[F.col(c).alias(f"__{n}") for n, c in of_customer.items()]
+    )
+    prod = products.select(
+        F.col("product_id").alias("__pid"), F.col("first_load").alias("__pfirst"), *[F.col(c).alias(f"__{n}") for n, c in of_product.items()]
+    )
+    lines = picked.join(cust, picked["customer_id"] == cust["__cid"], "left").join(prod, picked["product_id"] == prod["__pid"], "left")
+    return lines.select(
+        *silver_orders.columns,
+        *[F.when(F.col("__created") <= _load_ts(F.col("__load")), F.col(f"__{n}")).alias(n) for n in of_customer],
+        *[F.when(F.col("__pfirst") <= F.col("__load"), F.col(f"__{n}")).alias(n) for n in of_product],
+    )
+
+
 def rebuild_fact(
     silver_orders: DataFrame, customer_dim: DataFrame, product_changes: DataFrame, schedule: Schedule
 ) -> DataFrame:
@@ -332,17 +374,6 @@ def rebuild_fact(
     dimension at or before that load's run, the product id once a rule-passing row of
     the product has been delivered.
     """
-    picked = finished_lines(silver_orders, schedule)
-    cust = customer_dim.select(
-        F.col("customer_id").alias("__cid"), F.col(CUSTOMER_SK).alias("__ck"), F.col("create_date").alias("__created")
-    )
     passing = product_changes.where(all_rules_pass(PRODUCT_RULES) & (F.col("batch_id") <= schedule.last))
-    prod = passing.groupBy(F.col("product_id").alias("__pid")).agg(F.min(_load_of(schedule)).alias("__pfirst"))
-    fact = picked.join(cust, picked["customer_id"] == cust["__cid"], "left").join(
-        prod, picked["product_id"] == prod["__pid"], "left"
-    )
-    return fact.select(
-        *silver_orders.columns,
-        F.when(F.col("__created") <= _load_ts(F.col("__load")), F.col("__ck")).alias(CUSTOMER_SK),
-        F.when(F.col("__pfirst") <= F.col("__load"), F.col("product_id")).alias(PRODUCT_SK),
-    )
+    first = passing.groupBy("product_id").agg(F.min(_load_of(schedule)).alias("first_load"))
+    return lines_with(silver_orders, customer_dim, first, schedule, {CUSTOMER_SK: CUSTOMER_SK}, {PRODUCT_SK: "product_id"})

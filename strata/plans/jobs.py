@@ -358,6 +358,16 @@ def _rebuilt_star(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
     return dim, fact
 
 
+def _described_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The finished fact's lines with their customer's ``domain`` and ``region_id`` and their product's ``brand``."""
+    use_utc(spark)
+    schedule = gold.Schedule()
+    customers = gold.finished_customers(_silver_customers(spark, source_dir), schedule)
+    products = gold.finished_products(feeds.product_changes(spark, source_dir, with_feed_rank=True), schedule)
+    of_customer = {"domain": "domain", "region_id": "region_id"}
+    return gold.lines_with(_silver_orders(spark, source_dir), customers, products, schedule, of_customer, {"brand": "brand"})
+
+
 def dim_customers_per_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers of the finished dimension per mail domain, largest first."""
     dim, _ = _rebuilt_star(spark, source_dir)
@@ -379,8 +389,7 @@ def fact_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and revenue by year, mail domain and brand over the finished star."""
-    dim, fact = _rebuilt_star(spark, source_dir)
-    return reports.star_revenue(fact, dim, scd2_apply_changes(spark, source_dir))
+    return reports.revenue_per(_described_lines(spark, source_dir), "Year", "domain", "brand")
 
 
 def fact_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,8 +406,7 @@ def delivery_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines and revenue by order year and sales region over the finished star."""
-    dim, fact = _rebuilt_star(spark, source_dir)
-    return reports.region_revenue(fact, dim, feeds.read_feed(spark, source_dir, feeds.REGIONS))
+    return reports.region_revenue(_described_lines(spark, source_dir), feeds.read_feed(spark, source_dir, feeds.REGIONS))
 
 
 CUSTOMER_TRACKED = ["email", "phone", "segment", "region_id", "city", "address", "signup_date", "domain", "fullname"]

@@ -38,42 +38,24 @@ def exact_sum(amount: F.Column) -> F.Column:
     return F.sum(amount.cast("decimal(18,2)")).cast("double")
 
 
-def star_revenue(fact: DataFrame, customer_dim: DataFrame, product_versions: DataFrame) -> DataFrame:
-    """Order lines and revenue by order year, customer mail domain and product brand.
+def revenue_per(lines: DataFrame, *groups: str) -> DataFrame:
+    """Order lines and revenue per group; NULLs form their own groups.
 
-    Each fact row takes ``domain`` from its customer key and ``brand`` from the current
-    version of its product; a NULL or unknown key gives NULL, which forms its own group.
     The aggregate is partial before the shuffle, so a hot group costs one row per task.
     """
-    cust = customer_dim.select(F.col(CUSTOMER_SK).alias("__ck"), "domain")
-    prod = product_versions.where(F.col("is_current")).select(F.col("product_id").alias("__pk"), "brand")
-    joined = (
-        fact.select("Year", CUSTOMER_SK, PRODUCT_SK, "total_amount")
-        .join(cust, F.col(CUSTOMER_SK) == F.col("__ck"), "left")
-        .join(prod, F.col(PRODUCT_SK) == F.col("__pk"), "left")
-    )
-    return joined.groupBy("Year", "domain", "brand").agg(
-        F.count(F.lit(1)).alias("order_lines"), exact_sum(F.col("total_amount")).alias("revenue")
-    )
+    return lines.groupBy(*groups).agg(F.count("*").alias("order_lines"), exact_sum(F.col("total_amount")).alias("revenue"))
 
 
-def region_revenue(fact: DataFrame, customer_dim: DataFrame, regions: DataFrame) -> DataFrame:
+def region_revenue(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """Order lines and revenue by order year and the customer's sales region.
 
-    Fact rows reach their region through the customer key; a NULL or unknown customer key,
-    a customer without a region and a region id missing from ``regions`` all give a NULL
-    region name (the id is kept when known).  ``regions`` is a short fixed list.
+    A line without a known customer, a customer without a region and a region id missing from ``regions`` all give a
+    NULL region name (the id is kept when known).  Names are looked up for the finished sums.
     """
-    cust = customer_dim.select(F.col(CUSTOMER_SK).alias("__ck"), "region_id")
+    sums = revenue_per(lines, "Year", "region_id")
     names = regions.select(F.col("region_id").alias("__rid"), "region_name")
-    joined = (
-        fact.select("Year", CUSTOMER_SK, "total_amount")
-        .join(cust, F.col(CUSTOMER_SK) == F.col("__ck"), "left")
-        .join(names, F.col("region_id") == F.col("__rid"), "left")
-    )
-    return joined.groupBy("Year", "region_id", "region_name").agg(
-        F.count(F.lit(1)).alias("order_lines"), exact_sum(F.col("total_amount")).alias("revenue")
-    )
+    named = sums.join(names, F.col("region_id") == F.col("__rid"), "left")
+    return named.select("Year", "region_id", "region_name", "order_lines", "revenue")
 
 
 def delivery_quality(order_lines: DataFrame, first_year: int = 2021) -> DataFrame:
@@ -86,18 +68,12 @@ def delivery_quality(order_lines: DataFrame, first_year: int = 2021) -> DataFram
       (delivery 1 is the first quarter of ``first_year``);
     * ``unreadable_order_time``: rows whose order time is missing or not a time.
 
-    Aggregates only: exact-content groups are counted map-side first, and the content
-    comparison is an equi-join on the distinct (content, delivery) pairs.
+    Exact repeats are counted before the shuffle; the earliest delivery of the same content is then found in
+    the shuffle that groups it, which holds at most one row per delivery.
     """
     content = [c for c in order_lines.columns if c != "batch_id"]
     per_copy = order_lines.groupBy(*content, "batch_id").agg(F.count(F.lit(1)).alias("__n"))
-    first = per_copy.groupBy(*content).agg(F.min("batch_id").alias("__first"))
-    first = first.select(*[F.col(c).alias(f"__c{i}") for i, c in enumerate(content)], "__first")
-    cond = None
-    for i, c in enumerate(content):
-        cc = per_copy[c].eqNullSafe(first[f"__c{i}"])
-        cond = cc if cond is None else cond & cc
-    marked = per_copy.join(first, cond).select(*content, "batch_id", "__n", "__first")
+    marked = per_copy.withColumn("__first", F.min("batch_id").over(Window.partitionBy(*content)))
     ts = parse_order_time("order_date")
     quarter_start = F.add_months(F.lit(f"{first_year}-01-01").cast("date"), (F.col("batch_id") - 1) * 3).cast("timestamp")
     return marked.groupBy("batch_id").agg(
