@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.sources.tables import Lakehouse
 from strata.streaming import ChangeTable, IngestTarget, ingest, read_bronze
@@ -52,17 +54,24 @@ def test_ingest_widens_schema_and_rescues_bad_values(spark, scratch_dir):
     }
 
 
-def test_change_table_stream_skips_rewrites(spark, scratch_dir):
-    schema = "id long, v string"
-    from pyspark.sql import types as T
-
-    table = ChangeTable("ct_test", os.path.join(scratch_dir, "ct"), T._parse_datatype_string(schema))
-    table.append(spark, spark.createDataFrame([(1, "a"), (1, "a")], schema))
-    table.rewrite(spark, spark.createDataFrame([(1, "A")], schema))
-    table.append(spark, spark.createDataFrame([(2, "b")], schema))
+def test_rewritten_rows_are_read_once_and_not_streamed(spark, scratch_dir):
+    # The folder's name looks like that of a commit's, which must not matter.
+    table = ChangeTable("ct_test", os.path.join(scratch_dir, "rewritten"), T._parse_datatype_string("id long, v string"))
+    rows = lambda *data: spark.createDataFrame(data, table.schema)
+    read = lambda: sorted(map(tuple, spark.table("ct_test").collect()), key=str)
+    table.append(spark, rows((1, "a"), (1, "a"), (None, None)))
+    table.append(spark, rows((2, "b")))
+    table.rewrite(spark, F.col("id") == 1, {"v": F.upper("v")})
+    assert read() == [(1, "A"), (1, "A"), (2, "b"), (None, None)]
+    table.append(spark, rows((1, "c")))
+    table.rewrite(spark, F.col("id") < 3, {"v": F.concat("v", F.lit("!"))})
+    table.rewrite(spark, F.col("id") == 9, {"v": F.lit("nobody")})
+    assert read() == [(1, "A!"), (1, "A!"), (1, "c!"), (2, "b!"), (None, None)]
     out = os.path.join(scratch_dir, "out")
     append_to_parquet(table.stream_appends(spark), out, os.path.join(scratch_dir, "ck"))
-    assert sorted(spark.read.parquet(out).collect()) == [(1, "a"), (1, "a"), (2, "b")]
+    streamed = [(1, "a"), (1, "a"), (1, "c"), (2, "b"), (None, None)]
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == streamed
+    assert sorted(map(tuple, table.appended(spark).collect()), key=str) == streamed
 
 
 def _change(pid, name, price, day, batch):
