@@ -245,13 +245,14 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = full.groupBy("k1", "k2", "n_shingles").agg(F.min("doc_id").alias("b"))
     copies = full.select("k1", "k2", "n_shingles", F.col("doc_id").alias("a")).join(leaders, ["k1", "k2", "n_shingles"])
-    same = copies.where("a > b").select("a", "b").distinct().checkpoint()
-    nodes = full.join(same.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    same = copies.where("a > b").select("a", "b", "k1").distinct().checkpoint()
+    # A repeated doc_id may hold several sets, so a set is told apart by its hash as well.
+    nodes = full.join(same.select(F.col("a").alias("doc_id"), "k1"), ["doc_id", "k1"], "left_anti")
     nodes = nodes.withColumnRenamed("doc_id", "node")
 
-    banded = nodes.select("node", F.explode("keys").alias("key")).distinct()
+    banded = nodes.select("node", "k1", F.explode("keys").alias("key")).distinct()
     buckets = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = banded.join(buckets, "key").join(nodes.select("node", "signature").dropDuplicates(["node"]), "node")
+    members = banded.join(buckets, "key").join(nodes.select("node", "k1", "signature").dropDuplicates(["node", "k1"]), ["node", "k1"])
     likely = _in_blocks(members, "key", "signature", settings).mapInArrow(_likely_edges(settings), "a long, b long")
 
     clusters = connected_components(likely).withColumnRenamed("component", "cluster")
@@ -261,7 +262,7 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     held = _in_blocks(clusters.join(texts, "node"), "cluster", "text", settings)
     links = held.mapInArrow(_true_edges(settings), "a long, b long")
 
-    whole = connected_components(links.unionByName(same))
+    whole = connected_components(links.unionByName(same.select("a", "b")))
     out = sets.select("doc_id", "n_shingles").join(whole, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
     return out.select(

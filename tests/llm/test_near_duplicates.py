@@ -70,3 +70,12 @@ def test_odd_rows(spark):
     kept = keep_one_per_component(docs)
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 9, None]
     assert near_duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_every_text_of_a_repeated_id_links(spark):
+    texts = {name: [f"{name}{i}" for i in range(60)] for name in "abc"}
+    near = lambda name: " ".join([*texts[name][:-1], "other"])
+    rows = [(1, "a"), (5, "a"), (5, "b"), (5, "c")]
+    rows = [(i, " ".join(texts[name])) for i, name in rows] + [(9, near("b")), (8, near("c")), (7, "on its own")]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (5, 1), (9, 1), (8, 1), (7, 7)}
