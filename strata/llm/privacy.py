@@ -197,9 +197,14 @@ def remove_personal_data(docs: DataFrame, settings: Disclosure = Disclosure()) -
                 ELSE concat(a.out, array(substring(text, a.at + 1, s.start - a.at), get(array({names}), s.kind))) END),
             a -> concat(array_join(a.out, ''), substring(text, a.at + 1)))"""
     )
-    rows = find_personal_data(docs, settings)
-    rows = rows.withColumn("text", F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        counted = F.when(F.size("spans") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-        rows = rows.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    # Searched apart from the other columns, which may have any name.
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("text", (F.struct(*others) if others else F.lit(None)).alias("others"))
+    rows = find_personal_data(packed, settings)
+    rows = rows.withColumn("changed", F.size("spans") > 0).withColumn("text", F.when(F.size("spans") > 0, rewritten).otherwise(F.col("text")))
+    column = lambda c: F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c)
+    values = {c: column(c) for c in docs.columns}
+    if "n_chars" in values:
+        counted = F.when(F.col("changed"), F.char_length("text")).otherwise(values["n_chars"])
+        values["n_chars"] = counted.cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return rows.select(*values.values())

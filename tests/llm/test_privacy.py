@@ -70,3 +70,8 @@ def test_values_that_occur_once_have_revealing_terms(spark):
     rows = ["alpha Zorblatt zor@made-up.example beta"] + [f"alpha beta gamma {i}" for i in range(600)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
     assert remove_personal_data(docs).where("doc_id = 0").first().text == "alpha [term] [email] beta"
+
+
+def test_other_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "mail a@b.c now", "mine", 7, None)], "doc_id long, text string, spans string, base_spans int, value string")
+    assert [tuple(r) for r in remove_personal_data(docs).collect()] == [(1, "mail [email] now", "mine", 7, None)]
