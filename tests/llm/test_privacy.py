@@ -75,3 +75,11 @@ def test_values_that_occur_once_have_revealing_terms(spark):
 def test_other_columns_keep_their_values(spark):
     docs = spark.createDataFrame([(1, "mail a@b.c now", "mine", 7, None)], "doc_id long, text string, spans string, base_spans int, value string")
     assert [tuple(r) for r in remove_personal_data(docs).collect()] == [(1, "mail [email] now", "mine", 7, None)]
+
+
+def test_a_text_with_very_many_addresses(spark):
+    """Work for a text grows with its length: 100,000 addresses, with and without spaces between them."""
+    listed = [f"m{i}@made-up.example" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, " and ".join(listed)), (2, ";".join(listed)), (3, "nothing")], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in remove_personal_data(docs).collect()}
+    assert clean == {1: " and ".join(["[email]"] * 100_000), 2: ";".join(["[email]"] * 100_000), 3: "nothing"}
