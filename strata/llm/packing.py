@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.lexical_shards import ShardTree, TermStatistics, document_vectors, term_directions
-from strata.llm.text import map_texts, string_buffers
+from strata.llm.text import map_texts, word_hashes, words_of
 from strata.session import fresh_dir
 
 
@@ -47,46 +48,96 @@ class Packing:
 _PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(path: str, remembered_words: int) -> Callable[[bytes], bytes]:
-    """Token ids (unsigned 16 or 32 bits) of a text, put together word by word.
+class WordIds:
+    """Token ids of whole batches of texts, put together from the ids of their words.
 
-    Holds for tokenizers that drop white space, as their tokens never span two words.  Words that
-    differ only in what the tokenizer ignores (case) or splits off (punctuation after letters) share
-    their work; a sample word tells whether it does.  The memory of words lives as long as the Python
-    worker and serves all its tasks.
+    Holds for tokenizers that drop white space, as their tokens never span two words.  Words are known by
+    their 64-bit hashes: a table has one place for each value of a hash's last bits, and words whose place
+    is taken stand in a sorted list.  Words that differ only in what the tokenizer ignores (case) share
+    their ids, and those that it splits after their letters (punctuation) share the work; a sample word
+    tells whether it does.
     """
-    from tokenizers import Tokenizer
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    kind = _id_type(tokenizer.get_vocab_size())
-    plain = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-    folds, splits = plain("Word") == plain("word"), plain("word.,") == plain("word") + plain(".,")
-    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: set[bytes]) -> None:
-        parts = {w: m.groups() for w in words if (m := _PUNCTUATED.fullmatch(w))} if splits else {}
-        whole = words.difference(parts).union(*parts.values()) if parts else words
-        missing = [w for w in whole if w not in known]
-        found = tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(missing, found))
-        known.update((w, known[a] + known[b]) for w, (a, b) in parts.items())
-
-    def encode(text: bytes) -> bytes:
-        # Lower-casing bytes changes A-Z only.  It must not turn ordinary text into a special token.
-        lowered = text.lower() if folds else text
-        words = (text if any(token in lowered for token in special) else lowered).split()
-        missing = set(words).difference(known)
-        if missing:
-            if len(known) > remembered_words:
-                known.clear()
-                missing = set(words)
-            learn(missing)
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+    def __init__(self, path: str, settings: Packing):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.kind = _id_type(self.tokenizer.get_vocab_size())
+        plain = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.folds = plain("Word") == plain("word")
+        self.splits = plain("word.,") == plain("word") + plain(".,")
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.settings = settings
+        self._forget()
+
+    def _forget(self) -> None:
+        places = 1 << max(10, (2 * self.settings.remembered_words).bit_length())
+        self.hashes, self.numbers = np.zeros(places, np.uint64), np.full(places, -1, np.int32)
+        self.more_hashes, self.more_numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.parts: dict[bytes, bytes] = {}
+        # Word 0 is the end of a text.
+        self.ids, self.begins = np.array([self.settings.end_of_text], self.kind), np.array([0, 1], np.int64)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 if it is not known."""
+        place = (hashes & np.uint64(len(self.hashes) - 1)).astype(np.int64)
+        found = np.where(self.hashes[place] == hashes, self.numbers[place], -1)
+        if len(self.more_hashes):
+            rest = np.flatnonzero(found < 0)
+            at = np.minimum(np.searchsorted(self.more_hashes, hashes[rest]), len(self.more_hashes) - 1)
+            found[rest] = np.where(self.more_hashes[at] == hashes[rest], self.more_numbers[at], -1)
+        return found
+
+    def _learn(self, words: list[bytes], hashes: np.ndarray) -> None:
+        cut = [m.groups() if self.splits and (m := _PUNCTUATED.fullmatch(w)) else (w,) for w in words]
+        missing = list({p for parts in cut for p in parts if p not in self.parts})
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in missing], add_special_tokens=False)
+        self.parts.update((p, array(self.kind.char, e.ids).tobytes()) for p, e in zip(missing, found))
+        ids = [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
+        numbers = np.arange(len(self.begins) - 1, len(self.begins) - 1 + len(words), dtype=np.int32)
+        ends = np.cumsum([len(i) // self.kind.itemsize for i in ids], dtype=np.int64) + len(self.ids)
+        self.begins, self.ids = np.append(self.begins, ends), np.append(self.ids, np.frombuffer(b"".join(ids), self.kind))
+        place = (hashes & np.uint64(len(self.hashes) - 1)).astype(np.int64)
+        # Of words that want the same free place the first gets it.
+        first = np.zeros(len(words), bool)
+        first[np.unique(place, return_index=True)[1]] = True
+        first &= self.numbers[place] < 0
+        self.hashes[place[first]], self.numbers[place[first]] = hashes[first], numbers[first]
+        more = np.append(self.more_hashes, hashes[~first])
+        order = np.argsort(more)
+        self.more_hashes, self.more_numbers = more[order], np.append(self.more_numbers, numbers[~first])[order]
+
+    def of(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, with the end of the text."""
+        for words in words_of(texts):
+            data = words.data.tobytes()
+            # Folding A-Z must not turn ordinary text into a special token.
+            folds = self.folds and not any(token in data.lower() for token in self.special)
+            hashes = word_hashes(words, fold_case=folds)
+            numbers = self._find(hashes)
+            if (numbers < 0).any():
+                if len(self.begins) > self.settings.remembered_words:
+                    self._forget()
+                    numbers = self._find(hashes)
+                unknown = np.flatnonzero(numbers < 0)
+                new, at = np.unique(hashes[unknown], return_index=True)
+                spelled = [data[words.starts[i] : words.ends[i]] for i in unknown[at]]
+                self._learn([w.lower() for w in spelled] if folds else spelled, new)
+                numbers[unknown] = self._find(hashes[unknown])
+            numbers = np.insert(numbers, words.rows[1:], 0)
+            begins = self.begins[numbers]
+            ends = np.cumsum(self.begins[numbers + 1] - begins)
+            lengths = np.diff(ends, prepend=0)
+            ids = self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
+            last = ends[words.rows[1:] + np.arange(len(words))]
+            yield from np.split(ids, last[:-1])
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str, settings: Packing) -> WordIds:
+    """Lives as long as the Python worker and serves all its tasks."""
+    return WordIds(path, settings)
 
 
 def _id_type(vocabulary: int) -> np.dtype:
@@ -102,21 +153,15 @@ def token_rows(docs: DataFrame, tokenizer_file: str, settings: Packing = Packing
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        kind = _id_type(Tokenizer.from_file(tokenizer_file).get_vocab_size())
-        encode = _word_encoder(tokenizer_file, settings.remembered_words)
-        last = np.array([settings.end_of_text], kind).tobytes()
+        known = _word_ids(tokenizer_file, settings)
         for batch in batches:
-            data, offsets = string_buffers(batch.column(1))
-            text, rows = data.tobytes(), []
-            for doc, s, e in zip(batch.column(0).to_pylist(), offsets[:-1], offsets[1:]):
-                ids = np.frombuffer(encode(text[s:e]) + last, kind)
+            rows = []
+            for doc, ids in zip(batch.column(0).to_pylist(), known.of(batch.column(1))):
                 whole = len(ids) - len(ids) % settings.window
                 for at in range(0, whole, settings.window):
                     rows.append((doc, at, settings.window, len(ids), _crc(ids[at : at + settings.window]), None))
                 if whole < len(ids):
-                    rows.append((doc, whole, len(ids) - whole, len(ids), None, ids[whole:].astype("<u4" if kind.itemsize == 4 else "<u2").tobytes()))
+                    rows.append((doc, whole, len(ids) - whole, len(ids), None, ids[whole:].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _ROW.types)] if rows else [pa.array([], t) for t in _ROW.types], schema=_ROW)
 
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from strata.llm.lexical_shards import ShardTree, TermStatistics, document_vectors, term_directions
-from strata.llm.packing import LexicalIndex, Packing, fill_windows, pack_documents
+from strata.llm.packing import LexicalIndex, Packing, WordIds, fill_windows, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -89,3 +90,19 @@ def test_shards_stay_even_with_many_copies():
     vectors = document_vectors(documents, rng.random(4000), term_directions(corpus))
     sizes = np.bincount(ShardTree(vectors[::4], 10).shards_of(vectors), minlength=10)
     assert sizes.min() > 250 and sizes.max() < 600
+
+
+def test_word_ids_equal_the_tokenizer():
+    """Also while words are forgotten, and where a special token forbids folding case."""
+    rng = random.Random(8)
+    words = ["The", "the", "THE,", "end.", "x́", "<|endoftext|>", "<|EndOfText|>", "a<|endoftext|>b", "12,5", "\u00a0y", "Ünï"]
+    words += ["".join(rng.choices("abcXYZ.,'9", k=rng.randint(1, 9))) for _ in range(3000)]
+    texts = [None, "", "\t\n"] + [rng.choice(" \n\t").join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(600)]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for remembered in (100, 100_000):
+        known = WordIds(TOKENIZER, Packing(remembered_words=remembered))
+        for first in range(0, len(texts), 50):
+            part = texts[first : first + 50]
+            found = [ids.tolist() for ids in known.of(pa.array(part, pa.string()))]
+            assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in part]
+    assert list(known.of(pa.array([], pa.string()))) == []
