@@ -1,9 +1,10 @@
-"""Deal documents to shards of about equal size, so that lexically similar ones meet.
+"""Put documents into an order in which lexically similar ones are close.
 
 A document is the sum of its terms' random directions, rarer terms counting more.  A tree splits a
 sample of all documents again and again along the direction in which they differ most, at the place
-that gives each side its share.  Equal documents are told apart by a hash, so a group of copies that is
-larger than a shard fills several.
+that gives each side its share.  Equal documents are told apart by a hash, so a large group of copies
+spreads over several leaves.  Inside a leaf the sides of fixed planes through its middle order the
+documents, so tree and sample need not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _DIRECTIONS = 32
+#: Planes that order the documents of one leaf.
+_PLANES = 16
 #: Weight of the hash: it decides only between documents that are all but equal.
 _TIE = 1e-4
 
@@ -54,12 +57,14 @@ class ShardTree:
         self.borders = np.zeros(len(self.directions), dtype=np.float32)
         # Where each side of a split leads: to another split, or to shard -1 - x.
         self.sides = np.full((len(self.directions), 2), -1, dtype=np.int64)
+        self.middles = np.zeros((shards, _DIRECTIONS), dtype=np.float32)
         waiting, splits = [(sample, 0, shards, None)], 0
         while waiting:
             rows, first, count, parent = waiting.pop()
             if parent is not None:
                 self.sides[parent] = splits if count > 1 else -1 - first
             if count == 1:
+                self.middles[first] = rows[:, :-1].mean(axis=0) if len(rows) else 0
                 continue
             self.directions[splits] = _widest(rows)
             places, low = rows @ self.directions[splits], count // 2
@@ -78,6 +83,13 @@ class ShardTree:
             node[inner] = self.sides[at, right.astype(np.int64)]
         return -1 - node
 
+    def places_of(self, vectors: np.ndarray) -> np.ndarray:
+        """A number for each document; similar documents have close numbers."""
+        leaf = self.shards_of(vectors)
+        planes = np.random.default_rng(19).standard_normal((_DIRECTIONS, _PLANES), dtype=np.float32)
+        sides = (vectors[:, :-1] - self.middles[leaf]) @ planes > 0
+        return (leaf << _PLANES) + sides @ (1 << np.arange(_PLANES)[::-1])
+
 
 def _widest(rows: np.ndarray) -> np.ndarray:
     """The direction in which the rows differ most, with the hash added."""

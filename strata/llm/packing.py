@@ -1,7 +1,7 @@
 """Pack documents into fixed token windows next to lexically similar ones.
 
-Documents are dealt to shards by lexical similarity, so that neighbours meet however many shards
-there are.  Each shard builds a BM25 inverted index over the token ids of its documents, with the
+Documents are sorted so that lexically similar ones are close, and each run of ``shard_documents`` of them
+is a shard; so neighbours meet however many shards there are.  Each shard builds a BM25 inverted index over the token ids of its documents, with the
 term statistics of the whole corpus.  A seed document opens a window, its most telling terms query the index, and
 the best unused neighbours fill what is left; the last one is cut at the border and its rest opens
 the next window.  Every token lies in exactly one piece, and only a shard's last tokens fail to
@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,8 @@ class Packing:
     window: int = 4096
     end_of_text: int = 2
     shard_documents: int = 2048
-    #: Documents for each shard in the sample that decides where shards begin and end.
+    #: The tree that sorts documents has at most so many leaves, each made from so many sampled documents.
+    leaves: int = 1024
     sampled_documents: int = 32
     query_terms: int = 48
     saturation: float = 1.2
@@ -274,12 +275,9 @@ def term_statistics(rest: DataFrame, vocabulary: int) -> TermStatistics:
     return TermStatistics(documents, (tokens or 0) / max(1, documents), holders)
 
 
-def _deal_out(rest: DataFrame, corpus: TermStatistics, settings: Packing) -> DataFrame:
-    """Append ``shard`` to rows of ``token_rows`` that have ids."""
-    shards = max(1, -(-corpus.documents // settings.shard_documents))
-    if shards == 1:
-        return rest.withColumn("shard", F.lit(0).cast("long"))
-    share = min(1.0, settings.sampled_documents / settings.shard_documents)
+def _with_places(rest: DataFrame, corpus: TermStatistics, settings: Packing) -> DataFrame:
+    """Append ``place`` to rows of ``token_rows`` that have ids: similar documents have close places."""
+    leaves = min(settings.leaves, -(-corpus.documents // settings.shard_documents))
     names = rest.columns
     tie = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(1 << 20)) / (1 << 20)
 
@@ -294,17 +292,32 @@ def _deal_out(rest: DataFrame, corpus: TermStatistics, settings: Packing) -> Dat
 
     rows = rest.withColumn("tie", tie)
     # Another hash than the one that breaks ties, which must be spread evenly in the sample.
-    chosen = rows.where(F.pmod(F.xxhash64(F.lit(1), "doc_id", "start"), F.lit(1 << 20)) < share * (1 << 20))
+    share = min(1.0, leaves * settings.sampled_documents / max(1, corpus.documents))
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(1), "doc_id", "start"), F.lit(1 << 40)) < share * (1 << 40))
     seen = [np.frombuffer(r.vector, np.float32) for r in map_texts(chosen, sample, "vector binary").collect()]
-    tree = ShardTree(np.array(seen, np.float32).reshape(len(seen), -1), shards) if seen else None
+    tree = ShardTree(np.array(seen, np.float32).reshape(len(seen), -1), leaves) if seen else None
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = term_directions(corpus)
         for batch in batches:
-            shard = tree.shards_of(vectors(batch, directions)) if tree else np.zeros(batch.num_rows, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shard)], names=[*names, "shard"])
+            places = tree.places_of(vectors(batch, directions)) if tree else np.zeros(batch.num_rows, np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(places)], names=[*names, "place"])
 
-    return map_texts(rows, deal, rest.withColumn("shard", F.lit(0).cast("long")).schema)
+    return map_texts(rows, place, rest.withColumn("place", F.lit(0).cast("long")).schema)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows in runs of ``size``; the last run is shorter."""
+    waiting, rows = [], 0
+    for batch in batches:
+        while rows + batch.num_rows >= size:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, size - rows)])
+            batch, waiting, rows = batch.slice(size - rows), [], 0
+        if batch.num_rows:
+            waiting.append(batch)
+            rows += batch.num_rows
+    if rows:
+        yield pa.Table.from_batches(waiting)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Packing()) -> DataFrame:
@@ -323,30 +336,31 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: Packing = Pac
     rows = docs.sparkSession.read.parquet(path)
     rest = rows.where("ids IS NOT NULL")
     corpus = term_statistics(rest, Tokenizer.from_file(tokenizer_file).get_vocab_size() + 1)
-    # Full windows have no neighbours, so any shard will do.
-    shards = max(1, -(-corpus.documents // settings.shard_documents))
-    full = rows.where("ids IS NULL").withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
-    dealt = _deal_out(rest, corpus, settings).unionByName(full)
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
-        first = table.column("shard")[0].as_py() << 32
-        full = table.filter(pa.compute.is_null(table.column("ids")))
-        rest = table.filter(pa.compute.is_valid(table.column("ids")))
-        names = ["doc_id", "start", "length", "crc", "doc_tokens"]
-        out = [full.select(names).append_column("sequence_id", pa.array(first + np.arange(full.num_rows))).append_column("offset", pa.array(np.zeros(full.num_rows, np.int64)))]
-        if rest.num_rows:
-            ids = _ids_of(rest.column("length"), rest.column("ids"))
-            doc, start, tokens = (rest.column(n).to_pylist() for n in ("doc_id", "start", "doc_tokens"))
-            pieces, number = [], first + full.num_rows
-            for window in fill_windows(ids, settings, corpus):
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << _SHARD_BITS
+        for number, shard in enumerate(_shards(batches, settings.shard_documents)):
+            if number >> _SHARD_BITS:
+                raise ValueError("Too many documents in one partition; raise spark.sql.shuffle.partitions")
+            ids = _ids_of(shard.column("length"), shard.column("ids"))
+            doc, start, tokens = (shard.column(n).to_pylist() for n in ("doc_id", "start", "doc_tokens"))
+            pieces = []
+            for sequence, window in enumerate(fill_windows(ids, settings, corpus), task + number << 32):
                 offset = 0
                 for d, s, e in window:
-                    pieces.append((doc[d], start[d] + s, e - s, _crc(ids[d][s:e]), tokens[d], number, offset))
+                    pieces.append((doc[d], start[d] + s, e - s, _crc(ids[d][s:e]), tokens[d], sequence, offset))
                     offset += e - s
-                number += 1
-            out.append(pa.Table.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], names=out[0].column_names))
-        return pa.concat_tables(out).rename_columns(["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], names=_PIECE)
+
+    order = ["place", "doc_id", "start", "length"]
+    placed = _with_places(rest, corpus, settings).repartitionByRange(*order).sortWithinPartitions(*order)
+    packed = map_texts(placed, run, ", ".join(f"{name} long" for name in _PIECE))
+    # Full windows are sequences of their own, numbered after all others.
+    alone = F.lit(1 << 62) + F.monotonically_increasing_id()
+    full = rows.where("ids IS NULL").withColumn("sequence_id", alone).withColumn("offset", F.lit(0).cast("long"))
+    return packed.unionByName(full.withColumnRenamed("crc", "ids_crc32").select(*_PIECE))
+
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return dealt.groupBy("shard").applyInArrow(run, schema)
+_PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+#: A sequence's number holds those of its task, of the shard in the task, and of the sequence in the shard.
+_SHARD_BITS = 13

@@ -106,3 +106,34 @@ def test_word_ids_equal_the_tokenizer():
             found = [ids.tolist() for ids in known.of(pa.array(part, pa.string()))]
             assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in part]
     assert list(known.of(pa.array([], pa.string()))) == []
+
+
+def test_scores_equal_a_plain_computation():
+    rng = np.random.default_rng(3)
+    documents = [rng.integers(0, 40, rng.integers(1, 60)) for _ in range(30)]
+    settings, mean = Packing(query_terms=1000), np.mean([len(d) for d in documents])
+    index = LexicalIndex(documents, settings)
+    for seed in documents[:5]:
+        for found, document in zip(index.scores(seed, slice(None)), documents):
+            score = 0
+            for term in set(seed.tolist()):
+                holders = sum(term in d for d in documents)
+                often = int((document == term).sum())
+                norm = 1 - settings.length_weight + settings.length_weight * len(document) / mean
+                rarity = np.log(1 + (30 - holders + 0.5) / (holders + 0.5))
+                if holders > 1:
+                    score += rarity * often * (settings.saturation + 1) / (often + settings.saturation * norm)
+            assert np.isclose(found, score)
+
+
+def test_few_leaves_still_bring_neighbours_together():
+    """The tree stays small while the corpus grows; the order inside its leaves does part of the rest."""
+    rng = np.random.default_rng(4)
+    topic = np.arange(4000) % 80
+    documents = [rng.integers(60 * k, 60 * k + 60, 60) for k in topic]
+    corpus = TermStatistics(4000, 60, np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=4800))
+    vectors = document_vectors(documents, rng.random(4000), term_directions(corpus))
+    tree = ShardTree(vectors[rng.permutation(4000)[:400]], 4)
+    topics = lambda order: np.mean([len(set(topic[order[first : first + 50]])) for first in range(0, 4000, 50)])
+    leaves_alone = topics(np.lexsort((rng.random(4000), tree.shards_of(vectors))))
+    assert topics(np.argsort(tree.places_of(vectors), kind="stable")) < 0.75 * leaves_alone
