@@ -224,9 +224,8 @@ def _rated_terms(texts: DataFrame, holders: DataFrame, settings: Disclosure) ->
     together.write.parquet(path)
     together = texts.sparkSession.read.parquet(path)
 
-    wanted = together.select("term").distinct()
-    words = texts.distinct().select(F.explode(_terms(F.col("text"))).alias("term"))
-    counts = words.join(wanted, "term", "left_semi").groupBy("term").count()
+    # Counted before the join, so that each task passes on a word once.
+    counts = texts.distinct().select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     total = F.lit(texts.select(F.xxhash64("text")).distinct().count())
     share = F.log(F.col("both") * total / ((F.greatest("both", "count") + settings.smoothing) * F.col("with_value")))
     content = F.log(total / F.col("with_value"))
