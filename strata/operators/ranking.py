@@ -52,15 +52,19 @@ def group_ranks(
             total("values").alias("__strata_values"),
         )
         own = Window.partitionBy(_RANGE, *partition)
+        numbered = own.orderBy(value, *[F.col(c).asc_nulls_last() for c in tie_break])
         ranked = {
+            number: F.row_number().over(numbered) + F.col("__strata_rows"),
             dense: F.dense_rank().over(own.orderBy(value)) + F.col("__strata_values"),
             rank: F.rank().over(own.orderBy(value)) + F.col("__strata_rows"),
-            number: F.row_number().over(own.orderBy(value, *[F.col(c).asc_nulls_last() for c in tie_break]))
-            + F.col("__strata_rows"),
         }
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__strata_{i}")) for i, c in enumerate((_RANGE, *partition))])
-        ranked = {name: column.cast("int") for name, column in ranked.items() if name}
-        return ranges.join(offsets, same).withColumns(ranked).select(*df.columns, *ranked)
+        placed = ranges.join(offsets, same)
+        # The row number first: its order also serves the ranks, so each task sorts, and holds, its rows once.
+        for name, column in ranked.items():
+            if name:
+                placed = placed.withColumn(name, column.cast("int"))
+        return placed.select(*df.columns, *[name for name in (dense, rank, number) if name])
 
     return apply
 

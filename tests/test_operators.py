@@ -10,6 +10,7 @@ from strata.operators import (
     PRODUCT_RULES,
     assign_dense_keys,
     dense_rank_by,
+    group_ranks,
     drop_columns,
     expect_all_or_drop,
     latest_per_key,
@@ -65,6 +66,13 @@ def test_count_per_domain_counts_non_null_ids(spark):
     assert got == {"d": 2, None: 1}
 
 
+def test_all_ranks_share_one_sort(spark, capsys):
+    df = spark.createDataFrame([(1, 1, None, 1, 2024, 5.0)], "order_id long, line_no int, updated_at timestamp, batch_id int, Year int, total_amount double")
+    df.transform(group_ranks()).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line and "total_amount" in line]
+    assert len(sorts) == 1
+
+
 def test_ranks_on_ties_and_nulls(spark):
     df = spark.createDataFrame(
         [(1, 1, 30.0), (2, 1, 30.0), (3, 1, 20.0), (4, 1, None)],
