@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import quarter_start_after
@@ -129,8 +129,11 @@ def lookup_keys(lines: DataFrame, customer_dim: DataFrame, products: DataFrame)
 
 
 def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
-    """One fact row per order line key (deduplicated first) with both dimension keys."""
-    return lookup_keys(dedup_order_lines(silver_orders), customer_dim, products)
+    """One fact row per order line key with both dimension keys.
+
+    Lines are deduplicated last, which leaves them grouped by key, as the fact stores them.
+    """
+    return dedup_order_lines(lookup_keys(silver_orders, customer_dim, products))
 
 
 def without_superseded(rows: DataFrame, stored: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -152,12 +155,16 @@ def load_fact(
 ) -> TableState:
     """Create the fact on the first load, merge later deliveries into it (NULL-safe keys).
 
-    All order years of a load become visible together; years without a changed line are left alone.
+    All order years of a load become visible together; years without a changed line are left alone.  Stored lines
+    matter only if they came with the same or a later delivery, so a new delivery is not compared with any.
     """
     table = fact_table(lake)
     rows = fact_rows(silver_orders, customer_dim, products)
-    if table.exists(spark):
-        rows = without_superseded(rows, table.read(spark), ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
+    earliest = silver_orders.agg(F.min("batch_id")).first()[0]
+    if earliest is not None and table.exists(spark):
+        stored = table.read_since(spark, "batch_id", earliest)
+        if not stored.isEmpty():
+            rows = without_superseded(rows, stored, ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
     return table.upsert(rows)
 
 
@@ -192,8 +199,10 @@ def changed_years(spark: SparkSession, lake: Lakehouse, before: TableState, afte
     """The order years in which a fact load placed or replaced a line, with their rows before and after it."""
     table = fact_table(lake)
     written, old, new = table.read_changes(spark, before, after), table.read(spark, before), table.read(spark, after)
-    keys = written.select(*[F.col(k).alias(f"__{k}") for k in ORDER_LINE_KEY])
-    replaced = old.join(keys, reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in ORDER_LINE_KEY]), "left_semi")
+    # Grouped by key, as both are stored, instead of joined: that moves no row.
+    sides = [rows.select(*ORDER_LINE_KEY, "Year", F.lit(new).alias("__new")) for rows, new in ((old, False), (written, True))]
+    again = F.max("__new").over(Window.partitionBy(*ORDER_LINE_KEY))
+    replaced = sides[0].unionByName(sides[1]).withColumn("__again", again).where("__again AND NOT __new")
     per_year = reduce(
         DataFrame.unionByName,
         [

@@ -1,10 +1,13 @@
 """Keyed tables that grow by what changes: a base and change sets, merged when read.
 
-Every load writes only its new and replaced rows, as one folder of Parquet files, and then swaps the
+Every load writes only its new and replaced rows, as one partition of a Parquet table, and then swaps the
 table's catalog view for one that includes it.  The swap is a single catalog operation: a reader sees all
 rows of a load or none, a load that breaks off leaves the table as it was, and a read that has begun keeps
-its files.  When the change sets hold as many rows as the base, the next load folds everything into a new
+its files.  When the change sets hold twice as many rows as the base, the next load folds everything into a new
 base; a load therefore costs, on average, in proportion to its own rows.
+
+Stored rows are bucketed by key.  Spark merges the sets, groups by key, and joins on equal keys bucket by bucket,
+so stored rows do not cross the network however often they are read.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET, LOAD = "_bucket", "_load"
+from strata.sources.tables import widen_table
+
+BUCKET, LOAD, SET = "_bucket", "_load", "_set"
 _PROPERTY = "strata.state"
 #: With more change sets than this, the newest ones of similar size are combined.
 MOST_SETS = 24
@@ -27,11 +32,10 @@ MOST_SETS = 24
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """One load's rows: its folder, their number, and how many of the table's columns it has."""
+    """One load's rows: the name of their partition, and their number."""
 
-    folder: str
+    name: str
     rows: int
-    columns: int
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,12 @@ class TableState:
     number: int = 0
     #: Rows written to storage so far, by loads and by folding.
     written: int = 0
+    #: Buckets that the stored rows are dealt to; fixed by the first load.
+    dealt: int = 0
 
     def dump(self) -> str:
-        sets = [(s.folder, s.rows, s.columns) for s in self.sets]
-        return json.dumps([self.columns, sets, self.load, self.number, self.written], separators=(",", ":"))
+        sets = [(s.name, s.rows) for s in self.sets]
+        return json.dumps([self.columns, sets, self.load, self.number, self.written, self.dealt], separators=(",", ":"))
 
     @staticmethod
     def parse(text: str) -> TableState:
@@ -75,8 +81,8 @@ def newest_of_similar_size(rows: Sequence[int]) -> int:
 class KeyedTable:
     """A table with one row per key, read by its catalog name.
 
-    ``cluster`` names a column to sort stored rows by, such as an order year.  ``buckets`` instead deals rows
-    out to files by a hash of the first key column, so that looking up a few keys reads a few buckets.  ``shown`` is an
+    ``cluster`` names a column to sort stored rows by, such as an order year.  Rows are dealt out to files by a hash
+    of their key; with ``buckets``, by one of the first key column, so that looking up a few keys reads a few buckets.  ``shown`` is an
     SQL condition on the rows that the catalog name offers; columns whose names begin with ``_`` are never
     offered.  Null keys are keys like any other.  One writer at a time.
     """
@@ -100,34 +106,33 @@ class KeyedTable:
         found = spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_PROPERTY}')").first()
         return TableState.parse(found["value"])
 
-    def _select(self, state: TableState, sets: Sequence[ChangeSet]) -> str:
-        """SQL for all rows of some sets; sets with the same columns are one scan."""
-        stored = [*state.columns, *self._extra]
-        parts = []
-        for known in sorted({s.columns for s in sets if s.rows}):
-            lacking = {n for n, _ in state.columns[known:]}
-            values = [f"CAST({'NULL' if n in lacking else f'`{n}`'} AS {t}) AS `{n}`" for n, t in stored]
-            folders = ",".join(s.folder for s in sets if s.rows and s.columns == known)
-            parts.append(f"SELECT {', '.join(values)} FROM parquet.`{self.base}/{{{folders}}}`")
-        return " UNION ALL ".join(parts) or f"SELECT {', '.join(f'CAST(NULL AS {t}) AS `{n}`' for n, t in stored)} WHERE false"
+    @property
+    def _stored(self) -> str:
+        """The catalog table that holds the rows of all sets."""
+        return f"{self.name}_rows"
+
+    @property
+    def _dealt_by(self) -> list[str]:
+        return list(self.keys[:1] if self.buckets else self.keys)
 
     @property
     def _extra(self) -> list[tuple[str, str]]:
         return [(LOAD, "int"), *([(BUCKET, "int")] if self.buckets else [])]
 
-    def _merged(self, state: TableState) -> str:
-        """SQL for the latest row of every key: changed rows, and the base's rows without a change."""
-        base, changes = self._select(state, state.sets[:1]), state.sets[1:]
-        if not any(s.rows for s in changes):
-            return base
-        changed = self._select(state, changes)
+    def _select(self, state: TableState, sets: Sequence[ChangeSet]) -> str:
+        """SQL for all rows of some sets."""
+        names = _quoted([n for n, _ in (*state.columns, *self._extra)])
+        among = ", ".join(f"'{s.name}'" for s in sets if s.rows)
+        return f"SELECT {names} FROM {self._stored} WHERE " + (f"`{SET}` IN ({among})" if among else "false")
+
+    def _merged(self, state: TableState, where: str = "true") -> str:
+        """SQL for the latest row of every key, among the stored rows that meet ``where``."""
+        rows = f"{self._select(state, state.sets)} AND {where}"
+        if sum(s.rows > 0 for s in state.sets) < 2:
+            return rows
         keys = [*self.keys, *([BUCKET] if self.buckets else [])]
-        same = " AND ".join(f"b.`{k}` <=> c.`{k}`" for k in keys)
-        latest = changed
-        if len(changes) > 1:
-            place = f"row_number() OVER (PARTITION BY {_quoted(keys)} ORDER BY `{LOAD}` DESC)"
-            latest = f"SELECT * EXCEPT (`_place`) FROM (SELECT *, {place} AS `_place` FROM ({changed})) WHERE `_place` = 1"
-        return f"SELECT b.* FROM ({base}) b LEFT ANTI JOIN (SELECT {_quoted(keys)} FROM ({changed})) c ON {same} UNION ALL {latest}"
+        place = f"row_number() OVER (PARTITION BY {_quoted(keys)} ORDER BY `{LOAD}` DESC)"
+        return f"SELECT * EXCEPT (`_place`) FROM (SELECT *, {place} AS `_place` FROM ({rows})) WHERE `_place` = 1"
 
     def _publish(self, spark: SparkSession, state: TableState) -> None:
         offered = [n for n, _ in state.columns if not n.startswith("_")]
@@ -144,6 +149,14 @@ class KeyedTable:
         state = state or self.state(spark)
         return spark.sql(f"SELECT {_quoted([n for n, _ in state.columns])} FROM ({self._merged(state)})")
 
+    def read_since(self, spark: SparkSession, column: str, value: int) -> DataFrame:
+        """The rows whose ``column`` is at least ``value``, for a column that never falls when a row is replaced.
+
+        A delivery number is such a column.  Files with smaller values only are skipped.
+        """
+        state = self.state(spark)
+        return spark.sql(f"SELECT {_quoted([n for n, _ in state.columns])} FROM ({self._merged(state, f'`{column}` >= {value}')})")
+
     def read_changes(self, spark: SparkSession, before: TableState, after: TableState) -> DataFrame:
         """The rows, in their state ``after``, that loads since ``before`` wrote."""
         columns = _quoted([n for n, _ in after.columns])
@@ -193,17 +206,27 @@ class KeyedTable:
 
     # --- writing ---
 
-    def _write(self, rows: DataFrame, names: Sequence[str]) -> ChangeSet:
-        """Store rows, with the number of their load, as one set; clustered so that scans can skip row groups."""
-        spark, folder = rows.sparkSession, f"s-{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*names, LOAD)
+    def _prepare(self, spark: SparkSession, state: TableState) -> None:
+        """Create the table of stored rows, or add the columns that are new."""
+        columns = [*state.columns, *self._extra]
+        if spark.catalog.tableExists(self._stored):
+            widen_table(spark, self._stored, spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in columns)).schema)
+            return
+        order = f" SORTED BY (`{self.cluster}`)" if self.cluster else ""
+        spark.sql(
+            f"CREATE TABLE {self._stored} ({', '.join(f'`{n}` {t}' for n, t in columns)}, `{SET}` string) USING parquet "
+            f"PARTITIONED BY (`{SET}`) CLUSTERED BY ({_quoted(self._dealt_by)}){order} INTO {state.dealt} BUCKETS LOCATION '{self.base}'"
+        )
+
+    def _write(self, rows: DataFrame, dealt: int) -> ChangeSet:
+        """Store rows, with the number of their load, as one set; sorted so that scans can skip row groups."""
+        spark, name = rows.sparkSession, f"s-{uuid.uuid4().hex[:12]}"
         if self.buckets:
-            rows = rows.withColumn(BUCKET, self._bucket(self.keys[0])).repartition(BUCKET)
-        elif self.cluster:
-            rows = rows.sortWithinPartitions(self.cluster)
-        rows.write.mode("errorifexists").parquet(f"{self.base}/{folder}")
+            rows = rows.withColumn(BUCKET, self._bucket(self.keys[0]))
+        rows = rows.repartition(dealt, *self._dealt_by).withColumn(SET, F.lit(name))
+        rows.select(spark.table(self._stored).columns).write.insertInto(self._stored)
         # Counted in what was stored; Parquet footers answer this.
-        return ChangeSet(folder, spark.read.schema(rows.schema).parquet(f"{self.base}/{folder}").count(), len(names))
+        return ChangeSet(name, spark.table(self._stored).where(F.col(SET) == name).count())
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> TableState:
         """Add ``rows``, one per key, replacing stored rows of the same keys.
@@ -219,25 +242,26 @@ class KeyedTable:
         columns = state.columns + tuple((f.name, f.dataType.simpleString()) for f in rows.schema.fields if f.name.lower() not in known)
         given = {c.lower() for c in rows.columns}
         full = rows.select(*[(F.col(n) if n.lower() in given else F.lit(None)).cast(t).alias(n) for n, t in columns])
-        number = state.number + 1
-        added = self._write(full.withColumn(LOAD, F.lit(number)), [n for n, _ in columns])
-        state = replace(state, columns=columns, load=load, number=number, written=state.written + added.rows)
+        number, dealt = state.number + 1, state.dealt or self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        state = replace(state, columns=columns, load=load, number=number, dealt=dealt)
+        self._prepare(spark, state)
+        added = self._write(full.withColumn(LOAD, F.lit(number)), dealt)
+        state = replace(state, written=state.written + added.rows)
         if added.rows or not state.sets:
             state = self._fold(spark, replace(state, sets=(*state.sets, added)))
         self._publish(spark, state)
         return state
 
     def _fold(self, spark: SparkSession, state: TableState) -> TableState:
-        """Merge change sets where they have come to weigh as much as the base, or are too many."""
+        """Merge change sets where they have come to weigh twice as much as the base, or are too many."""
         base, changes = state.sets[0], state.sets[1:]
-        if sum(s.rows for s in changes) >= max(1, base.rows):
+        if sum(s.rows for s in changes) >= 2 * max(1, base.rows):
             kept, merged = (), state.sets
         elif len(changes) > MOST_SETS:
             count = newest_of_similar_size([s.rows for s in changes])
-            # An empty base: only the change sets are merged with each other.
-            kept, merged = state.sets[:-count], (ChangeSet("", 0, len(state.columns)), *changes[-count:])
+            kept, merged = state.sets[:-count], changes[-count:]
         else:
             return state
         rows = spark.sql(self._merged(replace(state, sets=merged)))
-        whole = self._write(rows, [n for n, _ in state.columns])
+        whole = self._write(rows, state.dealt)
         return replace(state, sets=(*kept, whole), written=state.written + whole.rows)

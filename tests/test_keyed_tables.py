@@ -77,3 +77,13 @@ def test_many_small_loads_are_combined(spark, lake, monkeypatch):
     assert len(state.sets) <= 6 and spark.table(table.name).count() == 1000
     assert {r.k: r.v for r in spark.table(table.name).where("v >= 0").collect()} == {0: 5, 1: 6, 2: 7, 3: 3, 4: 4}
     assert newest_of_similar_size([100, 3, 1, 1]) == 3 and newest_of_similar_size([5]) == 1
+
+
+def test_reading_moves_no_stored_row(spark, lake):
+    table = KeyedTable(lake.table("gold", "t"), lake.path("gold", "t"), ("a", "b"))
+    for load in range(3):
+        table.upsert(spark.range(50 * (3 - load)).selectExpr("id AS a", "IF(id % 3 = 0, NULL, id) AS b", f"{load} AS v"))
+    counts = spark.table(table.name).groupBy("a", "b").count()
+    assert counts.count() == 150 and "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {r.v: r.n for r in spark.table(table.name).groupBy("v").agg({"*": "count"}).toDF("v", "n").collect()} == {0: 50, 1: 50, 2: 50}
+    assert {r.v for r in table.read_since(spark, "v", 1).collect()} == {1, 2}
