@@ -65,9 +65,15 @@ class DailySales:
         old = stored.select(
             *[F.col(c).alias(f"old_{c}") for c in (*LINE, *SEQUENCE)], F.struct("order_day", "currency", "cents").alias("old")
         )
-        same = F.col("order_id").eqNullSafe(F.col("old_order_id")) & F.col("line_no").eqNullSafe(F.col("old_line_no"))
+        # Plain equality joins stored lines where they are; lines that lack a part of their key are matched apart.
+        whole, stored_whole = [F.col(f"{p}order_id").isNotNull() & F.col(f"{p}line_no").isNotNull() for p in ("", "old_")]
+        equal = [F.col(k) == F.col(f"old_{k}") for k in LINE]
+        alike = [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in LINE]
+        joined = latest.where(whole).join(old.where(stored_whole), equal, "left").unionByName(
+            latest.where(~whole).join(old.where(~stored_whole), alike, "left")
+        )
         newer = F.struct(*SEQUENCE) > F.struct(*[F.col(f"old_{c}").alias(c) for c in SEQUENCE])
-        return latest.join(old, same, "left").where(F.col("old").isNull() | newer).select(*latest.columns, "old")
+        return joined.where(F.col("old").isNull() | newer).select(*latest.columns, "old")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Count one micro-batch.

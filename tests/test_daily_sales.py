@@ -61,3 +61,20 @@ def test_any_split_of_deliveries(spark, monkeypatch, seed):
         sales.update(orders)
         got = {(r.order_day, r.currency): (r.order_lines, r.revenue) for r in sales.totals(spark).collect()}
         assert got == plain_totals(rows[:last])
+
+
+def test_stored_lines_are_joined_in_place(spark):
+    """Made-up lines, some without an order id."""
+    sales = DailySales(Lakehouse(fresh_dir(spark, "sales"), fresh_namespace("sales")))
+    sales.lake.create_layers(spark, ["gold"])
+    at = dt.datetime(2024, 1, 1)
+    batch = lambda number, orders: spark.createDataFrame([(o, 1, "2024-01-01", "EUR", 1.0, at, number) for o in orders], SCHEMA)
+    sales.apply(batch(1, [None, *range(9)]), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        newer = sales.newer_lines(batch(2, [None, 3, 20]))
+        assert {r.order_id: r.old is not None for r in newer.collect()} == {None: True, 3: True, 20: False}
+        assert "Bucketed: true" in newer._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
