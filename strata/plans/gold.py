@@ -48,7 +48,7 @@ def customer_table(lake: Lakehouse) -> KeyedTable:
 
 
 def fact_table(lake: Lakehouse) -> KeyedTable:
-    return KeyedTable(lake.table("gold", FACT), lake.path("gold", FACT), tuple(ORDER_LINE_KEY), cluster="Year")
+    return KeyedTable(lake.table("gold", FACT), lake.path("gold", FACT), tuple(ORDER_LINE_KEY), cluster="Year", together=2)
 
 
 def load_customer_dimension(spark: SparkSession, lake: Lakehouse, silver_rows: DataFrame, run_ts: dt.datetime) -> TableState:
@@ -129,11 +129,24 @@ def lookup_keys(lines: DataFrame, customer_dim: DataFrame, products: DataFrame)
 
 
 def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
-    """One fact row per order line key with both dimension keys.
+    """One fact row per order line key with both dimension keys, as :func:`lookup_keys` would attach them.
 
-    Lines are deduplicated last, which leaves them grouped by key, as the fact stores them.
+    Only ids meet the dimensions: each order's customer once, and the products of lines.  What they find, the
+    customer keys and the few unknown products, joins the whole lines by order, as the fact stores them, so
+    whole lines are moved once.
     """
-    return dedup_order_lines(lookup_keys(silver_orders, customer_dim, products))
+    order = ["order_id", "customer_id"]
+    customers = silver_orders.select(*order).distinct().join(customer_dim.select("customer_id", CUSTOMER_SK), "customer_id")
+    ids = silver_orders.select(*ORDER_LINE_KEY).where("product_id IS NOT NULL")
+    unknown = ids.join(products, ids["product_id"] == products[PRODUCT_SK], "left_anti").withColumnRenamed("product_id", "__unknown")
+    lines = silver_orders.withColumn("__line", F.lit(True))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [lines, customers, unknown])
+    of_order = Window.partitionBy(*order)
+    keys = {
+        CUSTOMER_SK: F.max(CUSTOMER_SK).over(of_order),
+        PRODUCT_SK: F.when(~F.array_contains(F.collect_set("__unknown").over(of_order), F.col("product_id")), F.col("product_id")),
+    }
+    return dedup_order_lines(found.withColumns(keys).where("__line").select(*silver_orders.columns, *keys))
 
 
 def without_superseded(rows: DataFrame, stored: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:

@@ -82,7 +82,8 @@ class KeyedTable:
     """A table with one row per key, read by its catalog name.
 
     ``cluster`` names a column to sort stored rows by, such as an order year.  Rows are dealt out to files by a hash
-    of their key; with ``buckets``, by one of the first key column, so that looking up a few keys reads a few buckets.  ``shown`` is an
+    of their key; with ``buckets``, by one of the first key column, so that looking up a few keys reads a few buckets; with
+    ``together``, by one of so many leading key columns, so that rows that share these lie together.  ``shown`` is an
     SQL condition on the rows that the catalog name offers; columns whose names begin with ``_`` are never
     offered.  Null keys are keys like any other.  One writer at a time.
     """
@@ -93,6 +94,7 @@ class KeyedTable:
     cluster: str | None = None
     buckets: int | None = None
     shown: str | None = None
+    together: int | None = None
 
     # --- state ---
 
@@ -113,7 +115,7 @@ class KeyedTable:
 
     @property
     def _dealt_by(self) -> list[str]:
-        return list(self.keys[:1] if self.buckets else self.keys)
+        return list(self.keys[: 1 if self.buckets else self.together])
 
     @property
     def _extra(self) -> list[tuple[str, str]]:

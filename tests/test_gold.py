@@ -1,5 +1,7 @@
 """The gold loads: incremental replay against the one-pass rebuild, and load laws."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,27 @@ def test_rebuilt_fact_equals_replayed(spark, replayed):
     assert _rows(rebuilt) == _rows(stored)
 
 
+def test_fact_rows_move_whole_lines_once(spark, capsys):
+    lines = spark.createDataFrame(
+        [(o, n, c, p, 1.0 * n, 1) for o, c in [(1, 7), (2, 8), (3, None), (None, 7)] for n, p in enumerate([5, 6, None, 5])],
+        "order_id long, line_no int, customer_id long, product_id long, total_amount double, batch_id int",
+    ).withColumns({"updated_at": F.lit("2024-01-01").cast("timestamp"), "quantity": F.lit(1)})
+    customers = spark.createDataFrame([(7, 1), (9, 2)], f"customer_id long, {gold.CUSTOMER_SK} long")
+    products = spark.createDataFrame([(5,), (4,)], f"{gold.PRODUCT_SK} long")
+    rows = gold.fact_rows(lines, customers, products)
+    expected = gold.dedup_order_lines(gold.lookup_keys(lines, customers, products))
+    assert rows.columns == expected.columns and _rows(rows) == _rows(expected)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        gold.fact_rows(lines, customers, products).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) > 1 and sum("total_amount" in columns for columns in moved) == 1
+
+
 def test_dimension_keys_are_dense_and_unique(spark, replayed):
     lake = replayed[0]
     dim = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
