@@ -68,20 +68,22 @@ def delivery_quality(order_lines: DataFrame, first_year: int = 2021) -> DataFram
       (delivery 1 is the first quarter of ``first_year``);
     * ``unreadable_order_time``: rows whose order time is missing or not a time.
 
-    Exact repeats are counted before the shuffle; the earliest delivery of the same content is then found in
-    the shuffle that groups it, which holds at most one row per delivery.
+    Most lines occur once, so they are not counted per task first, which would hold them all in memory.  One sort
+    puts equal content in order of delivery; each line is then judged by the first one and the one before it.
     """
     content = [c for c in order_lines.columns if c != "batch_id"]
-    per_copy = order_lines.groupBy(*content, "batch_id").agg(F.count(F.lit(1)).alias("__n"))
-    marked = per_copy.withColumn("__first", F.min("batch_id").over(Window.partitionBy(*content)))
+    copies = Window.partitionBy(*content).orderBy("batch_id")
+    place = {"__first": F.min("batch_id").over(copies), "__nth": F.row_number().over(copies), "__before": F.lag("batch_id").over(copies)}
+    marked = order_lines.withColumns(place)
+    again = (F.col("__nth") > 1) & F.col("__before").eqNullSafe(F.col("batch_id"))
     ts = parse_order_time("order_date")
     quarter_start = F.add_months(F.lit(f"{first_year}-01-01").cast("date"), (F.col("batch_id") - 1) * 3).cast("timestamp")
     return marked.groupBy("batch_id").agg(
-        F.sum("__n").alias("lines"),
-        F.sum(F.col("__n") - 1).alias("repeated_in_delivery"),
-        F.sum(F.when(F.col("__first") < F.col("batch_id"), F.col("__n")).otherwise(0)).alias("resent_unchanged"),
-        F.sum(F.when(ts < quarter_start, F.col("__n")).otherwise(0)).alias("late_lines"),
-        F.sum(F.when(ts.isNull(), F.col("__n")).otherwise(0)).alias("unreadable_order_time"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(again).alias("repeated_in_delivery"),
+        F.count_if(F.col("__first") < F.col("batch_id")).alias("resent_unchanged"),
+        F.count_if(ts < quarter_start).alias("late_lines"),
+        F.count_if(ts.isNull()).alias("unreadable_order_time"),
     )
 
 

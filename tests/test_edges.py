@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import as_of_lookup, conform
 from strata.operators.dedup import latest_version_order
+from strata.plans.reports import delivery_quality
 from strata.sources.rescue import fit_to_schema, widen_schema
 
 
@@ -85,3 +87,11 @@ def test_values_that_a_cast_would_change_are_rescued(spark):
     lost, kept = fit_to_schema(landed, bronze).orderBy("n").collect()
     assert (lost.n, lost.day, lost.price) == (None, None, None) and all(k in lost[RESCUED] for k in ("3.7", "10:00", "12.5"))
     assert (kept.n, str(kept.day), kept.price, kept[RESCUED]) == (3, "2024-01-02", 12.5, None)
+
+
+def test_delivery_quality_counts_repeats_without_grouping_whole_lines(spark, capsys):
+    rows = [("a", "2021-02-01 10:00:00", b) for b in (1, 1, 2, 2, 3)] + [("b", None, 2), (None, "2020-12-31 10:00:00", 1), (None, "2020-12-31 10:00:00", 2)]
+    quality = delivery_quality(spark.createDataFrame(rows, "line string, order_date string, batch_id int"))
+    assert sorted(map(tuple, quality.collect())) == [(1, 3, 1, 0, 1, 0), (2, 4, 1, 3, 3, 1), (3, 1, 0, 1, 1, 0)]
+    quality.explain("formatted")
+    assert not re.search(r"Aggregate\nInput.*\nKeys.*: \[.*line#", capsys.readouterr().out)
