@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 # The product rules of the history load: a product row needs an id and a name.
@@ -73,3 +73,13 @@ def column_fill(table: DataFrame) -> DataFrame:
     counts = table.agg(F.count("*").alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns])
     columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("filled")) for c in table.columns])
     return counts.select(F.inline(columns), F.col("__rows").alias("row_count")).where("filled > 0")
+
+
+def row_kinds(table: DataFrame) -> DataFrame:
+    """One row: ``row_count``, and ``distinct_rows`` that differ in some column, NULLs being equal.
+
+    Made for tables whose rows nearly all differ: grouping them per task first would hold them all in memory, so
+    they are sorted once instead.
+    """
+    nth = F.row_number().over(Window.partitionBy(*table.columns).orderBy(table.columns[0]))
+    return table.select(nth.alias("nth")).agg(F.count("*").alias("row_count"), F.count_if(F.col("nth") == 1).alias("distinct_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from strata.operators import as_of_lookup, conform
 from strata.operators.dedup import latest_version_order
+from strata.operators.quality import row_kinds
 from strata.plans.reports import delivery_quality
 from strata.sources.rescue import fit_to_schema, widen_schema
 
@@ -95,3 +96,10 @@ def test_delivery_quality_counts_repeats_without_grouping_whole_lines(spark, cap
     assert sorted(map(tuple, quality.collect())) == [(1, 3, 1, 0, 1, 0), (2, 4, 1, 3, 3, 1), (3, 1, 0, 1, 1, 0)]
     quality.explain("formatted")
     assert not re.search(r"Aggregate\nInput.*\nKeys.*: \[.*line#", capsys.readouterr().out)
+
+
+def test_row_kinds_counts_different_rows_without_grouping_them(spark, capsys):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (1, "A"), (None, "a"), (None, "a"), (None, None)], "k long, v string")
+    assert row_kinds(table).collect() == [(6, 4)] and row_kinds(table.limit(0)).collect() == [(0, 0)]
+    row_kinds(table).explain("formatted")
+    assert not re.search(r"Aggregate\nInput.*\nKeys.*: \[.*v#", capsys.readouterr().out)
