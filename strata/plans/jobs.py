@@ -446,7 +446,8 @@ def fact_partitions_touched(spark: SparkSession, source_dir: str) -> DataFrame:
 
     lake = _replayed_star(spark, source_dir, "fact_partitions", after_load=remember)
     loads = sorted(states)
-    changes = [gold.changed_years(spark, lake, states[a], states[b], b) for a, b in zip(loads, loads[1:])]
+    # One delivery after the other: together, each task would hold buffers for all of them.
+    changes = [gold.changed_years(spark, lake, states[a], states[b], b).checkpoint() for a, b in zip(loads, loads[1:])]
     return reduce(DataFrame.unionByName, changes)
 
 
