@@ -51,6 +51,6 @@ def order_line_order() -> list[Column]:
     ]
 
 
-def dedup_order_lines(df: DataFrame) -> DataFrame:
-    """One order line per (order_id, customer_id, product_id), NULL ids equal."""
-    return latest_per_key(df, ORDER_LINE_KEY, order_line_order())
+def dedup_order_lines(df: DataFrame, *more: str) -> DataFrame:
+    """One order line per (order_id, customer_id, product_id) and value of ``more`` columns, NULLs equal."""
+    return latest_per_key(df, [*ORDER_LINE_KEY, *more], order_line_order())

@@ -128,25 +128,28 @@ def lookup_keys(lines: DataFrame, customer_dim: DataFrame, products: DataFrame)
     return keyed.join(products, keyed["product_id"] == products[PRODUCT_SK], "left")
 
 
-def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame) -> DataFrame:
+def fact_rows(silver_orders: DataFrame, customer_dim: DataFrame, products: DataFrame, parts: int | None = None) -> DataFrame:
     """One fact row per order line key with both dimension keys, as :func:`lookup_keys` would attach them.
 
     Only ids meet the dimensions: each order's customer once, and the products of lines.  What they find, the
     customer keys and the few unknown products, joins the whole lines by order, as the fact stores them, so
-    whole lines are moved once.
+    whole lines are moved once, into ``parts`` partitions if given, and sorted once.
     """
     order = ["order_id", "customer_id"]
     customers = silver_orders.select(*order).distinct().join(customer_dim.select("customer_id", CUSTOMER_SK), "customer_id")
     ids = silver_orders.select(*ORDER_LINE_KEY).where("product_id IS NOT NULL")
-    unknown = ids.join(products, ids["product_id"] == products[PRODUCT_SK], "left_anti").withColumnRenamed("product_id", "__unknown")
+    unknown = ids.join(products, ids["product_id"] == products[PRODUCT_SK], "left_anti").withColumn("__unknown", F.col("product_id"))
     lines = silver_orders.withColumn("__line", F.lit(True))
     found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [lines, customers, unknown])
+    together = found.repartition(*([parts] if parts else []), *order)
+    # What was found has no line, so it is set apart from the lines of its product.  The keys need no further sort.
+    picked = dedup_order_lines(together, "__line")
     of_order = Window.partitionBy(*order)
     keys = {
         CUSTOMER_SK: F.max(CUSTOMER_SK).over(of_order),
         PRODUCT_SK: F.when(~F.array_contains(F.collect_set("__unknown").over(of_order), F.col("product_id")), F.col("product_id")),
     }
-    return dedup_order_lines(found.withColumns(keys).where("__line").select(*silver_orders.columns, *keys))
+    return picked.withColumns(keys).where("__line").select(*silver_orders.columns, *keys)
 
 
 def without_superseded(rows: DataFrame, stored: DataFrame, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -172,13 +175,13 @@ def load_fact(
     matter only if they came with the same or a later delivery, so a new delivery is not compared with any.
     """
     table = fact_table(lake)
-    rows = fact_rows(silver_orders, customer_dim, products)
-    earliest = silver_orders.agg(F.min("batch_id")).first()[0]
+    earliest, count = silver_orders.agg(F.min("batch_id"), F.count("*")).first()
+    rows = fact_rows(silver_orders, customer_dim, products, table.dealt(spark, count))
     if earliest is not None and table.exists(spark):
         stored = table.read_since(spark, "batch_id", earliest)
         if not stored.isEmpty():
             rows = without_superseded(rows, stored, ORDER_LINE_KEY, keep=(CUSTOMER_SK, PRODUCT_SK))
-    return table.upsert(rows)
+    return table.upsert(rows, expected=count)
 
 
 def read_fact(spark: SparkSession, lake: Lakehouse) -> DataFrame:

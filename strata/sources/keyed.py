@@ -13,6 +13,7 @@ so stored rows do not cross the network however often they are read.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ BUCKET, LOAD, SET = "_bucket", "_load", "_set"
 _PROPERTY = "strata.state"
 #: With more change sets than this, the newest ones of similar size are combined.
 MOST_SETS = 24
+#: Rows of a large first load that share a bucket.  One task sorts a bucket, so this bounds its memory.
+ROWS_PER_BUCKET = 250_000
 
 
 @dataclass(frozen=True)
@@ -230,11 +233,20 @@ class KeyedTable:
         # Counted in what was stored; Parquet footers answer this.
         return ChangeSet(name, spark.table(self._stored).where(F.col(SET) == name).count())
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> TableState:
+    def dealt(self, spark: SparkSession, expected: int = 0) -> int:
+        """How many buckets the stored rows are dealt to, or will be by a first load of ``expected`` rows."""
+        return self._dealt(spark, self.state(spark), expected)
+
+    def _dealt(self, spark: SparkSession, state: TableState, expected: int) -> int:
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return state.dealt or self.buckets or max(usual, math.ceil(expected / ROWS_PER_BUCKET))
+
+    def upsert(self, rows: DataFrame, load: str | None = None, expected: int = 0) -> TableState:
         """Add ``rows``, one per key, replacing stored rows of the same keys.
 
         Creates the table on the first load; new columns come last.  A load that names itself is done once:
-        repeating the last ``load`` changes nothing.  Returns the new state.
+        repeating the last ``load`` changes nothing.  If the caller knows about how many rows come, ``expected``
+        gives a new table enough buckets for them.  Returns the new state.
         """
         spark = rows.sparkSession
         state = self.state(spark)
@@ -244,7 +256,7 @@ class KeyedTable:
         columns = state.columns + tuple((f.name, f.dataType.simpleString()) for f in rows.schema.fields if f.name.lower() not in known)
         given = {c.lower() for c in rows.columns}
         full = rows.select(*[(F.col(n) if n.lower() in given else F.lit(None)).cast(t).alias(n) for n, t in columns])
-        number, dealt = state.number + 1, state.dealt or self.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        number, dealt = state.number + 1, self._dealt(spark, state, expected)
         state = replace(state, columns=columns, load=load, number=number, dealt=dealt)
         self._prepare(spark, state)
         added = self._write(full.withColumn(LOAD, F.lit(number)), dealt)

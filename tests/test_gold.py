@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import gold, silver
 from strata.session import fresh_dir, fresh_namespace, use_utc
-from strata.sources import feeds
+from strata.sources import feeds, keyed
 from strata.sources.tables import Lakehouse, read_table
 from tests.conftest import data_dir
 
@@ -66,6 +66,37 @@ def test_fact_rows_move_whole_lines_once(spark, capsys):
     assert len(moved) > 1 and sum("total_amount" in columns for columns in moved) == 1
 
 
+def test_fact_rows_sort_whole_lines_once(spark, capsys):
+    lines = spark.createDataFrame(
+        [(1, 1, 7, 5, 1.0, 1, 1)],
+        "order_id long, line_no int, customer_id long, product_id long, total_amount double, quantity int, batch_id int",
+    ).withColumn("updated_at", F.lit("2024-01-01").cast("timestamp"))
+    customers = spark.createDataFrame([(7, 1)], f"customer_id long, {gold.CUSTOMER_SK} long")
+    products = spark.createDataFrame([(5,)], f"{gold.PRODUCT_SK} long")
+    gold.fact_rows(lines, customers, products).explain("formatted")
+    sorts = re.findall(r"\) Sort\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("total_amount" in columns for columns in sorts) == 1
+
+
+def test_large_first_fact_load_gets_more_buckets(spark, monkeypatch):
+    use_utc(spark)
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 10)
+    lake = Lakehouse(fresh_dir(spark, "gold_test"), fresh_namespace("gold_test"))
+    lake.create_layers(spark, ["gold"])
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = 10 * usual + 1
+    lines = spark.range(rows).selectExpr(
+        "id AS order_id", "1 AS line_no", "7L AS customer_id", "5L AS product_id", "1.0D AS total_amount", "1 AS quantity",
+        "timestamp '2024-01-01' AS updated_at", "1 AS batch_id", "2024 AS Year",
+    )
+    customers = spark.createDataFrame([(7, 1)], f"customer_id long, {gold.CUSTOMER_SK} long")
+    products = spark.createDataFrame([(5,)], f"{gold.PRODUCT_SK} long")
+    state = gold.load_fact(spark, lake, lines, customers, products)
+    assert state.dealt == usual + 1 and gold.read_fact(spark, lake).count() == rows
+    later = lines.selectExpr("* EXCEPT (batch_id)", "2 AS batch_id").limit(3)
+    assert gold.load_fact(spark, lake, later, customers, products).dealt == usual + 1
+
+
 def test_dimension_keys_are_dense_and_unique(spark, replayed):
     lake = replayed[0]
     dim = read_table(spark, lake.table("gold", gold.CUSTOMER_DIM))
